@@ -90,3 +90,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (file streams pick up new files in this order)."""
+    fs, jpath = _fs(spark, path)
+    fs.setTimes(jpath, millis, -1)

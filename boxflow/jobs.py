@@ -310,3 +310,59 @@ def dataset_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_refreshed(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed_rows(spark, table_path(folder, "published_events"))
+
+
+# --- jobs that write (into fresh folders below the session's shared folder) ---------
+
+def write_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the built fact as a month-partitioned dataset and read it back."""
+    from boxflow.plans.store import write_fact as write_rows
+    from boxflow.session import new_work_path
+
+    target = new_work_path(spark, "fact")
+    write_rows(build_fact(spark, folder), target)
+    return read_fact(spark, target)
+
+
+def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the event dataset from all export rows into a dataset folder and read it back."""
+    from boxflow.plans.store import build_dataset as build_rows
+    from boxflow.session import new_work_path
+
+    target = new_work_path(spark, "dataset")
+    build_rows(spark, raw_events(spark, folder), rules(spark, folder), target, FIXED_INGESTED_AT)
+    return read_fact(spark, target)
+
+
+def _report_location(spark: SparkSession, folder: str):
+    from boxflow.plans.report import write_branch_report
+    from boxflow.session import new_work_path
+
+    fact = published(spark, folder)
+    start, end = metrics.window_of(fact)
+    return write_branch_report(spark, fact, None, start, end, new_work_path(spark, "report"))
+
+
+def branch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the overview and the per-branch detail of the whole table; return the overview."""
+    from boxflow.plans.report import read_overview
+
+    return read_overview(spark, _report_location(spark, folder).overview)
+
+
+def report_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the branch report and return its detail table, read back from the branch folders."""
+    from boxflow.plans.report import read_detail
+
+    return read_detail(spark, _report_location(spark, folder).detail)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Every dashboard panel for a port set and month range (default: the whole table)."""
+    from boxflow.plans.dashboard import dashboard_refresh as refresh
+
+    fact = published(spark, folder)
+    if start is None:
+        first, last = metrics.window_of(fact)
+        start, end = comparison_window(first, last)
+    return refresh(spark, fact, ports, start, end)
