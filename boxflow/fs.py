@@ -26,14 +26,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one data file (hidden files ignored)."""
+    """True when ``path`` exists and holds at least one data file.
+
+    Files and folders whose names start with ``_`` or ``.`` are hidden, as for
+    Spark's own file index.
+    """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return False
+    root = fs.makeQualified(jpath).toUri().getPath().rstrip("/")
     files = fs.listFiles(jpath, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        relative = files.next().getPath().toUri().getPath()[len(root):]
+        if not any(part.startswith(("_", ".")) for part in relative.split("/") if part):
             return True
     return False
 

@@ -9,7 +9,13 @@ Parquet reader. Changes are staged first and made visible by renames:
   folder is renamed into place -- readers see a month entirely or not at all;
 * a whole store is replaced by writing a complete copy next to it and swapping
   the two folders; if anything fails before the swap the old store is untouched;
-* a job never writes into the folder it is reading from.
+* a job never writes into the folder it is reading from;
+* nothing a caller handed in is ever removed: a replaced store is kept as a
+  hidden sibling folder (``.<name>.replaced-<id>``) and a deleted or reloaded
+  month is moved to a hidden folder inside the store (``_deleted-<id>``,
+  ``_replaced-<id>``). Readers skip both; a retention job of the operator's
+  choosing may remove them. Only staging folders a job made itself in the
+  same run are deleted by it.
 
 Writes go through Spark's commit protocol, so a lost executor only re-runs its
 tasks. Staging folders left by a stopped run are never visible to readers.
@@ -63,7 +69,15 @@ def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> int:
         .option("compression", "zstd")
         .parquet(path)
     )
-    return int(counter.get["rows"])
+    return _observed_rows(counter, fact.sparkSession, path)
+
+
+def _observed_rows(counter: Observation, spark: SparkSession, path: str) -> int:
+    """Rows counted while writing; a write of no rows reports no metrics, so count what landed."""
+    try:
+        return int(counter.get["rows"])
+    except Exception:
+        return scan_fact(spark, path).count() if fs.has_data_files(spark, path) else 0
 
 
 def check_written(spark: SparkSession, path: str, expected_rows: int) -> None:
@@ -77,7 +91,10 @@ def check_written(spark: SparkSession, path: str, expected_rows: int) -> None:
 
 
 def swap_in(spark: SparkSession, staged: str, live: str) -> None:
-    """Make a complete staged dataset the live one; the old one stays on any failure."""
+    """Make a complete staged dataset the live one; the old one stays on any failure.
+
+    The previous live dataset is kept in a hidden sibling folder, not removed.
+    """
     backup = _sibling(live, "replaced")
     had_live = fs.exists(spark, live)
     if had_live:
@@ -88,8 +105,6 @@ def swap_in(spark: SparkSession, staged: str, live: str) -> None:
         if had_live:
             fs.rename(spark, backup, live)
         raise
-    if had_live:
-        fs.delete_created(spark, backup)
 
 
 def replace_dataset(spark: SparkSession, rows: DataFrame, path: str) -> int:
@@ -212,9 +227,7 @@ class MonthStore:
         if not fs.exists(self.spark, folder):
             raise ValueError(f"month {month} is not stored")
         events = self.events().where(F.col(MONTH_COLUMN) == month).count()
-        trash = _hidden(self.managed, "deleted")
-        fs.rename(self.spark, folder, month_folder(trash, month))
-        fs.delete_created(self.spark, trash)
+        fs.rename(self.spark, folder, month_folder(_hidden(self.managed, "deleted"), month))
         return events
 
     def reload_month(
@@ -248,7 +261,6 @@ class MonthStore:
                 raise
         finally:
             fs.delete_created(self.spark, staging)
-            fs.delete_created(self.spark, trash)
         return ImportSummary(month, format_month(month), written, containers, file_name)
 
     # -- whole store -------------------------------------------------------------
