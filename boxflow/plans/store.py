@@ -344,6 +344,13 @@ class MonthStore:
                 source = month_folder(staging, month)
                 if fs.exists(self.spark, source):
                     fs.rename(self.spark, source, month_folder(self.managed, month))
-        summary = self.publish() if self.published else {}
-        total = self.events().count()
-        return {"added_events": plan["added"], "total_events": total, "months": plan["months"], "mode": mode, **summary}
+        published = self.publish() if self.published else None
+        return {
+            "added_events": plan["added"],
+            "total_events": self.events().count(),
+            "months": plan["months"],
+            "mode": mode,
+            "managed_output": self.managed,
+            "dashboard_output": self.published,
+            "published_events": published["events"] if published else None,
+        }

@@ -25,18 +25,21 @@ def dataset_version(spark: SparkSession, path: str) -> DataFrame:
     """Fingerprint of a dataset: one row per data file with modification time and size.
 
     Two fingerprints differ exactly when a file was added, removed or rewritten,
-    which is when readers should reload.
+    which is when readers should reload. The files are listed by Spark's
+    ``binaryFile`` source without their content, so no data row is read and the
+    cost follows the number of files, not their size.
     """
     if not fs.has_data_files(spark, path):
         return spark.createDataFrame([], "file_path string, modified_at timestamp, file_size bigint")
     return (
-        spark.read.parquet(path)
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .load(path)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_size").alias("file_size"),
+            F.col("path").alias("file_path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("file_size"),
         )
-        .distinct()
     )
 
 
