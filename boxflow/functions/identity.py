@@ -23,14 +23,30 @@ def _key_part_missing(stripped: Column) -> Column:
     return stripped.isNull() | stripped.isin("", *NULL_TOKENS)
 
 
+def key_complete(container: Column, state: Column, stamp: Column, date: Column) -> Column:
+    """Whether stripped container and state and parsed update time and event date make a full key."""
+    return ~(_key_part_missing(container) | _key_part_missing(state) | stamp.isNull() | date.isNull())
+
+
+def synthetic_id_of(container: Column, state: Column, stamp: Column, date: Column) -> Column:
+    """The synthetic id from already stripped container and state and parsed times.
+
+    Jobs that parse the times anyway pass the parsed columns here, so every
+    value is parsed once per row.
+    """
+    key = F.concat_ws(
+        KEY_SEPARATOR,
+        F.upper(container),
+        F.upper(state),
+        F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.date_format(date, "yyyy-MM-dd"),
+    )
+    return F.when(key_complete(container, state, stamp, date), F.concat(F.lit("SYN-"), F.sha2(key, 256)))
+
+
 def synthetic_key_valid(container: Column, state: Column, stamp: Column, date: Column) -> Column:
     """Whether an id-less row has everything its synthetic key is built from."""
-    return ~(
-        _key_part_missing(strip_text(container))
-        | _key_part_missing(strip_text(state))
-        | parse_event_time(stamp).isNull()
-        | parse_event_time(date).isNull()
-    )
+    return key_complete(strip_text(container), strip_text(state), parse_event_time(stamp), parse_event_time(date))
 
 
 def synthetic_event_id(container: Column, state: Column, stamp: Column, date: Column) -> Column:
@@ -40,12 +56,4 @@ def synthetic_event_id(container: Column, state: Column, stamp: Column, date: Co
     variants of one event share an id; previous state and date are not part of
     it. Null when the key is incomplete (see :func:`synthetic_key_valid`).
     """
-    key = F.concat_ws(
-        KEY_SEPARATOR,
-        F.upper(strip_text(container)),
-        F.upper(strip_text(state)),
-        F.date_format(parse_event_time(stamp), "yyyy-MM-dd'T'HH:mm:ss"),
-        F.date_format(parse_event_time(date), "yyyy-MM-dd"),
-    )
-    valid = synthetic_key_valid(container, state, stamp, date)
-    return F.when(valid, F.concat(F.lit("SYN-"), F.sha2(key, 256)))
+    return synthetic_id_of(strip_text(container), strip_text(state), parse_event_time(stamp), parse_event_time(date))

@@ -32,7 +32,7 @@ from boxflow.sources.fact import dataset_version as version_rows
 from boxflow.sources.fact import last_refreshed as refreshed_rows
 from boxflow.sources.fact import scan_fact as read_fact
 from boxflow.sources.raw import scan_raw_events as raw_rows
-from boxflow.sources.tables import read_table, table_path
+from boxflow.sources.tables import read_table, spread_over_cores, table_path
 
 # Ingestion time stamped on facts built by the table jobs; a fixed value keeps
 # their output reproducible run to run.
@@ -40,7 +40,7 @@ FIXED_INGESTED_AT = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_rows(read_table(spark, folder, "status_log"))
+    return raw_rows(spread_over_cores(read_table(spark, folder, "status_log")))
 
 
 def rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxflow.functions.labels import month_label
-from boxflow.operators.clean import cleaned_columns, time_columns
-from boxflow.operators.identity import file_violations, keep_identified, prepare_rows
+from boxflow.operators.clean import cleaned_columns
+from boxflow.operators.identity import file_violations, keep_identified, parsed_time_columns, prepare_rows
 from boxflow.schema import LEGACY_SOURCE, PUBLISHED_STATUS, UNPUBLISHED_STATUS
 
 
@@ -144,7 +144,7 @@ def import_stats(raw: DataFrame) -> DataFrame:
 
     A file rejected by the identity rules keeps no events and removes nothing.
     """
-    payload = {"container_no": cleaned_columns()["container_no"], "activity_month": time_columns()["activity_month"]}
+    payload = {"container_no": cleaned_columns()["container_no"], "activity_month": parsed_time_columns()["activity_month"]}
     prepared = prepare_rows(raw, payload)
     rejected = file_violations(prepared).where(F.col("check_id").isin("V3", "V4")).select("source_file").distinct()
     kept = keep_identified(prepared, rejected, ["container_no"])

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxflow.operators.classify import attach_activity
-from boxflow.operators.clean import cleaned_columns, size_columns, time_columns
-from boxflow.operators.identity import file_violations, keep_identified, prepare_rows
+from boxflow.operators.clean import cleaned_columns, size_columns
+from boxflow.operators.identity import file_violations, keep_identified, parsed_time_columns, prepare_rows
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA
 
 
@@ -34,7 +34,7 @@ def build_fact(raw: DataFrame, rules: DataFrame, ingested_at: dt.datetime | None
     classify through a broadcast of the rule table, project to the fact schema.
     """
     stamp = ingestion_time(ingested_at)
-    payload = {**cleaned_columns(), **time_columns(), **size_columns()}
+    payload = {**cleaned_columns(), **parsed_time_columns(), **size_columns()}
     prepared = prepare_rows(raw, payload)
     rejected = file_violations(prepared).select("source_file").distinct()
     kept = keep_identified(prepared, rejected, list(payload))

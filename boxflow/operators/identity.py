@@ -17,32 +17,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxflow.functions.dates import parse_event_time
-from boxflow.functions.identity import is_missing_id, synthetic_event_id, synthetic_key_valid
+from boxflow.functions.dates import month_key, parse_event_time
+from boxflow.functions.identity import key_complete, synthetic_id_of
 from boxflow.functions.text import strip_text
-from boxflow.schema import UNKNOWN
+from boxflow.schema import NULL_TOKENS, UNKNOWN
 
 LINEAGE = ("source_file", "source_line")
 
 
+# Parsed and stripped values every identity rule reads, computed once per row.
+PARSED = {
+    "_supplied": lambda: strip_text("NO_HISTORY"),
+    "_container_key": lambda: strip_text("NO_CONTAINER"),
+    "_state_key": lambda: strip_text("CURRSTATE"),
+    "_event_time": lambda: parse_event_time("CTGLSTATUS"),
+    "_update_time": lambda: parse_event_time("CTSTAMP"),
+    "_previous_time": lambda: parse_event_time("PREV_TGLSTATUS"),
+}
+
+
 def identity_columns() -> dict[str, Column]:
-    """Columns the identity rules need, computed once per export row."""
-    states = (F.col("NO_CONTAINER"), F.col("CURRSTATE"), F.col("CTSTAMP"), F.col("CTGLSTATUS"))
+    """Columns the identity rules need, from the parsed values of :data:`PARSED`."""
+    parts = (F.col("_container_key"), F.col("_state_key"), F.col("_update_time"), F.col("_event_time"))
+    return {
+        "_missing": F.col("_supplied").isNull() | F.col("_supplied").isin("", *NULL_TOKENS),
+        "_supplied": F.col("_supplied"),
+        "_synthetic": synthetic_id_of(*parts),
+        "_key_valid": key_complete(*parts),
+        "_event_time": F.col("_event_time"),
+        "_update_time": F.col("_update_time"),
+        "_previous_time": F.col("_previous_time"),
+    }
+
+
+def parsed_time_columns() -> dict[str, Column]:
+    """The fact's time columns taken from the parsed values (no second parse)."""
     return {
-        "_missing": is_missing_id("NO_HISTORY"),
-        "_supplied": strip_text("NO_HISTORY"),
-        "_synthetic": synthetic_event_id(*states),
-        "_key_valid": synthetic_key_valid(*states),
-        "_event_time": parse_event_time("CTGLSTATUS"),
-        "_update_time": parse_event_time("CTSTAMP"),
-        "_previous_time": parse_event_time("PREV_TGLSTATUS"),
+        "activity_date": F.col("_event_time"),
+        "updated_at": F.col("_update_time"),
+        "previous_date": F.col("_previous_time"),
+        "activity_month": month_key(F.col("_event_time")),
     }
 
 
 def prepare_rows(raw: DataFrame, payload: dict[str, Column] | None = None) -> DataFrame:
-    """Lineage, identity helper columns and any payload columns of each export row."""
+    """Lineage, identity helper columns and any payload columns of each export row.
+
+    Two projections: the first strips and parses the key values once, the
+    second derives ids and payload from them. Payload expressions may use the
+    raw columns and the parsed ones (see :func:`parsed_time_columns`).
+    """
+    parsed = raw.select("*", *[make().alias(name) for name, make in PARSED.items()])
     columns = {**identity_columns(), **(payload or {})}
-    return raw.select(*LINEAGE, *[expr.alias(name) for name, expr in columns.items()])
+    return parsed.select(*LINEAGE, *[expr.alias(name) for name, expr in columns.items()])
 
 
 def file_violations(prepared: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 
 from boxflow.functions.text import strip_text
 from boxflow.operators.catalogue import single_month
-from boxflow.operators.clean import time_columns
-from boxflow.operators.identity import file_violations, keep_identified, prepare_rows
+from boxflow.operators.identity import parsed_time_columns, prepare_rows
 from boxflow.schema import MAX_UPLOAD_BYTES, UNKNOWN, UPLOAD_EXTENSIONS
 
 
@@ -67,14 +66,20 @@ def schema_check(spark: SparkSession, stored: T.StructType, batch: T.StructType)
 
 
 def duplicate_event_ids(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """Event ids of a batch that repeat inside it or already exist in the store."""
+    """Event ids of a batch that repeat inside it or already exist in the store.
+
+    The batch is aggregated once by id; the store's ids are semi-joined against
+    those aggregated ids (the same exchange is reused, so the batch is not
+    derived twice), and adaptive execution broadcasts the batch side when it is
+    small, leaving the store's ids unshuffled.
+    """
     in_batch = batch.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("batch_rows"),
         F.array_join(F.sort_array(F.collect_set("source_file")), ", ").alias("files"),
     )
     stored = (
         store.select("event_id")
-        .join(batch.select("event_id").distinct(), "event_id", "left_semi")
+        .join(in_batch.select("event_id"), "event_id", "left_semi")
         .groupBy("event_id")
         .agg(F.count(F.lit(1)).alias("stored_rows"))
     )
@@ -105,22 +110,40 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     Checks in order: unsupported (not .csv), empty, invalid_rows (row checks),
     several_months, month_stored, bad_event_id ('UNKNOWN' or blank id),
     id_stored (an id already in the store), month_repeated (two otherwise
-    good files of one month: all of them), else ok. Everything is computed as
-    per-file aggregates and joins on the file name; only the id check touches
-    the store's ids, through a semi-join.
+    good files of one month: all of them), else ok.
+
+    The export rows are reduced by two partially aggregated passes: one row
+    per file (row count, months, row-level validity, unusable ids) and one row
+    per (file, id) -- which gives both the repeated supplied ids and the set of
+    ids the file would store, whichever duplicate row identity resolution
+    keeps. Only that id set meets the store, through a semi-join; everything
+    after is joins of one small row per file.
     """
-    prepared = prepare_rows(raw, {"activity_month": time_columns()["activity_month"]})
-    violations = file_violations(prepared)
-    invalid = violations.select("source_file").distinct().withColumn("_invalid", F.lit(True))
-    kept = keep_identified(prepared, violations.select("source_file").distinct(), [])
+    prepared = prepare_rows(raw, {"activity_month": parsed_time_columns()["activity_month"]})
+    missing, supplied = F.col("_missing"), F.col("_supplied")
+    row_invalid = (
+        F.col("_event_time").isNull() | F.col("_update_time").isNull() | (missing & ~F.col("_key_valid"))
+    )
+    stored_id = F.when(supplied == "-", F.lit(UNKNOWN)).otherwise(supplied)
     per_file = prepared.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("activity_month").alias("_months")
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set("activity_month").alias("_months"),
+        F.max(row_invalid).alias("_row_invalid"),
+        F.max(~missing & ((stored_id == UNKNOWN) | (stored_id == ""))).alias("_bad_id"),
     )
-    bad_ids = kept.groupBy("source_file").agg(
-        F.max((F.col("event_id") == UNKNOWN) | (strip_text("event_id") == "")).alias("_bad_id")
+    per_id = prepared.groupBy(
+        "source_file", missing.alias("_id_missing"), F.when(missing, F.col("_synthetic")).otherwise(supplied).alias("_id")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        per_id.where(~F.col("_id_missing") & (F.col("_n") > 1)).select("source_file").distinct()
+        .withColumn("_repeated_id", F.lit(True))
+    )
+    file_ids = per_id.where(F.col("_id").isNotNull()).select(
+        "source_file",
+        F.when(~F.col("_id_missing") & (F.col("_id") == "-"), F.lit(UNKNOWN)).otherwise(F.col("_id")).alias("event_id"),
     )
     stored_ids = (
-        kept.join(store.select("event_id").distinct(), "event_id", "left_semi")
+        file_ids.join(store.select("event_id"), "event_id", "left_semi")
         .select("source_file")
         .distinct()
         .withColumn("_id_stored", F.lit(True))
@@ -128,14 +151,15 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     stored_months = store.select(F.col("activity_month").alias("month")).distinct().withColumn("_month_stored", F.lit(True))
     names = (
         deliveries.select(F.col("file_name").alias("source_file"))
-        .unionByName(raw.select("source_file"))
+        .unionByName(per_file.select("source_file"))
         .distinct()
     )
+    invalid = F.coalesce(F.col("_row_invalid"), F.lit(False)) | F.coalesce(F.col("_repeated_id"), F.lit(False))
     files = (
         names.join(per_file, "source_file", "left")
-        .join(invalid, "source_file", "left")
-        .join(bad_ids, "source_file", "left")
+        .join(repeated, "source_file", "left")
         .join(stored_ids, "source_file", "left")
+        .withColumn("_invalid", invalid)
         .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint"))
         .withColumn("month", single_month(F.coalesce(F.col("_months"), F.array())))
     )
@@ -144,7 +168,7 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     early = (
         F.when(~F.lower("source_file").endswith(".csv"), "unsupported")
         .when(F.col("rows") == 0, "empty")
-        .when(F.coalesce(F.col("_invalid"), F.lit(False)), "invalid_rows")
+        .when(F.col("_invalid"), "invalid_rows")
         .when(distinct_months > 1, "several_months")
         .when(F.coalesce(F.col("_month_stored"), F.lit(False)), "month_stored")
         .when(F.coalesce(F.col("_bad_id"), F.lit(False)), "bad_event_id")
@@ -152,13 +176,13 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     )
     judged = files.select("source_file", "rows", "month", early.alias("_early"))
     candidates = judged.where(F.col("_early").isNull())
-    repeated = (
+    shared_months = (
         candidates.groupBy("month")
         .agg(F.count(F.lit(1)).alias("_files"))
         .where(F.col("_files") > 1)
         .select("month", F.lit(True).alias("_repeated"))
     )
-    final = judged.join(repeated, "month", "left")
+    final = judged.join(shared_months, "month", "left")
     verdict = F.coalesce(
         F.col("_early"), F.when(F.coalesce(F.col("_repeated"), F.lit(False)), "month_repeated"), F.lit("ok")
     )
