@@ -38,7 +38,7 @@ def write_branch_report(
 ) -> ReportLocation:
     """Write the overview table and the detail table partitioned by branch (``cabang=``)."""
     location = ReportLocation(f"{output.rstrip('/')}/overview", f"{output.rstrip('/')}/detail")
-    report_overview(spark, fact, ports, start, end).coalesce(1).write.mode("errorifexists").parquet(location.overview)
+    report_overview(spark, fact, ports, start, end).repartition(1).write.mode("errorifexists").parquet(location.overview)
     detail = report_detail(fact, ports, start, end)
     detail.hint("rebalance", "cabang").write.mode("errorifexists").partitionBy("cabang").parquet(location.detail)
     return location
