@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxflow.operators import metrics
 from boxflow.operators.filters import Ports, filter_events, month_range
+from boxflow.session import shared_folder
 
 PANEL_SCHEMA = "panel string, item string, series string, value bigint, previous bigint, change_pct double"
 
@@ -23,16 +24,51 @@ def _panel(frame: DataFrame, panel: str, item: Column, series: Column, value: Co
     )
 
 
+# Event columns the dashboard panels group or filter on; every panel only sums
+# TEU and boxes or counts distinct values of these, so it gives the same result
+# over one row per distinct combination as over the events themselves.
+PANEL_KEYS = (
+    "activity_month",
+    "port",
+    "vessel_voyage",
+    "activity_name",
+    "activity_group",
+    "load_condition",
+    "is_transshipment",
+    "is_vessel_arrival",
+    "curr_state",
+    "grade",
+    "size_group",
+    "size_ft",
+    "cargo",
+)
+
+
+def panel_cells(events: DataFrame) -> DataFrame:
+    """Events reduced to one row per distinct panel key, with summed TEU and boxes."""
+    return events.groupBy(*PANEL_KEYS).agg(
+        F.sum("teu").cast("bigint").alias("teu"), F.sum("quantity").cast("bigint").alias("quantity")
+    )
+
+
 def dashboard_refresh(spark: SparkSession, fact: DataFrame, ports: Ports, start: str, end: str | None = None) -> DataFrame:
     """KPIs with comparison, both trends, both cargo rankings, both compositions,
     the stuffing balance and the vessel detail, as one long table of panel values.
 
-    Each panel is its own aggregation over the same pruned scan (months become
-    partition filters, ports a pushed filter); nothing is collected.
+    The selected events (chosen ports, the range and the equally long range
+    before it, pruned at the scan) are read once and reduced to panel cells,
+    which are checkpointed to the session's shared folder; every panel is then
+    an aggregation over those cells. One scan of the fact instead of one per
+    panel, and the panels survive a lost executor without re-reading it.
     """
     start, end = month_range(start, end)
-    selected = filter_events(fact, ports, start, end)
-    comparison = metrics.kpi_comparison(fact, ports, start, end)
+    if start is None:
+        raise ValueError("dashboard_refresh needs a start month")
+    shared_folder(spark)
+    prev_start, _ = metrics.previous_window(start, end)
+    cells = panel_cells(filter_events(fact, ports, prev_start, end)).checkpoint(eager=True)
+    selected = cells.where(F.col("activity_month") >= start)
+    comparison = metrics.kpi_comparison(cells, None, start, end)
     panels = [
         _panel(comparison, "kpi", F.col("kpi"), F.col("change_state"), F.col("current_value"),
                F.col("previous_value"), F.col("change_pct")),

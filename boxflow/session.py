@@ -35,13 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     On a cluster this must be shared storage (HDFS, object store); it is read from
     the session. Only when it is unset, as in local runs and tests, a folder of
-    our own is created and recorded in the session so later calls agree.
+    our own is created. The folder is also made the context's checkpoint folder
+    (when none is set) so ``DataFrame.checkpoint`` writes there.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="boxflow-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="boxflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -217,3 +217,36 @@ def test_approximate_counts_stay_close_to_exact(spark):
     assert abs(arrivals["kedatangan_vessel"] - 300) <= 0.05 * 300
     heavy = approx.approx_cargo_heavy_hitters(fact_frame(spark, [{"cargo": "A", **MUAT_FULL}] * 99 + [{"cargo": "B", **MUAT_FULL}]))
     assert [(r["cargo"], r["teu"]) for r in heavy.collect()] == [("A", 99)]
+
+
+def test_dashboard_panels_equal_metrics_over_the_events(spark, small_folder):
+    from boxflow.sources.fact import scan_fact
+
+    fact = scan_fact(spark, f"{small_folder}/published_events.parquet")
+    months = [r[0] for r in fact.select("activity_month").distinct().orderBy("activity_month").collect()]
+    start, end = months[len(months) // 2], months[-1]
+    ports = [r[0] for r in fact.groupBy("port").count().orderBy(F.desc("count"), "port").limit(3).collect()]
+    panels = dashboard_refresh(spark, fact, ports, start, end).cache()
+    events = filter_events(fact, ports, start, end)
+
+    def panel(name):
+        return {(r["item"], r["series"]): (r["value"], r["previous"], r["change_pct"]) for r in panels.where(F.col("panel") == name).collect()}
+
+    comparison = metrics.kpi_comparison(fact, ports, start, end).collect()
+    assert panel("kpi") == {(r["kpi"], r["change_state"]): (r["current_value"], r["previous_value"], r["change_pct"]) for r in comparison}
+    for mode in ("Muat", "Bongkar"):
+        trend = metrics.trend(events, spark, mode, start, end).collect()
+        assert panel(f"trend_{mode.lower()}") == {(r["activity_month"], r["series"]): (r["teu"], None, None) for r in trend}
+        ranking = metrics.cargo_ranking(events, mode).collect()
+        assert panel(f"cargo_{mode.lower()}") == {(r["cargo"], str(r["rank"])): (r["teu"], None, None) for r in ranking}
+    grade = metrics.composition_grade(events).collect()
+    assert panel("composition_grade") == {(r["curr_state"], r["bucket_label"]): (r["teu"], None, None) for r in grade}
+    size = metrics.composition_size(events).collect()
+    assert panel("composition_size") == {(r["curr_state"], r["bucket_label"]): (r["teu"], None, None) for r in size}
+    stuffing = metrics.stuffing_stripping(events).collect()
+    assert panel("stuffing_inside") == {(r["activity_group"], "inside"): (r["inside_teu"], None, None) for r in stuffing}
+    detail = metrics.vessel_detail(events).collect()
+    want = {("|".join([r["port"], r["vessel_voyage"], r["activity_month"]]), c): (r[c], None, None)
+            for r in detail for c in metrics.vessel_detail_columns() + ["total"]}
+    assert panel("vessel_detail") == want
+    panels.unpersist()
