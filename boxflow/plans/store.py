@@ -36,7 +36,7 @@ from boxflow.functions.labels import format_month
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, UNKNOWN
-from boxflow.sources.fact import scan_fact
+from boxflow.sources.fact import dataset_version, scan_fact
 
 
 def month_folder(store: str, month: str) -> str:
@@ -127,6 +127,7 @@ class BuildSummary:
     rows: int
     first_date: dt.datetime | None
     last_date: dt.datetime | None
+    stored_bytes: int
 
 
 def build_dataset(
@@ -140,7 +141,8 @@ def build_dataset(
     fact = build_fact(raw, rules, ingestion_time(ingested_at))
     written = replace_dataset(spark, fact, output)
     bounds = scan_fact(spark, output).agg(F.min("activity_date"), F.max("activity_date")).first()
-    return BuildSummary(written, bounds[0], bounds[1])
+    stored = dataset_version(spark, output).agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
+    return BuildSummary(written, bounds[0], bounds[1], int(stored))
 
 
 def stored_months(spark: SparkSession, store: str) -> list[str]:

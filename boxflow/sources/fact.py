@@ -47,3 +47,32 @@ def last_refreshed(spark: SparkSession, path: str) -> DataFrame:
     """One row: the newest modification time among the dataset's files (null when empty)."""
     files = dataset_version(spark, path)
     return files.agg(F.max("modified_at").alias("last_refreshed"), F.count("*").alias("files"))
+
+
+class FactReader:
+    """A stored dataset read by dashboards, reloaded only after its files change.
+
+    The fingerprint is the set of (file, modification time, size) of the
+    dataset's data files -- metadata whose size follows the number of files,
+    not the rows. ``reload_if_changed`` compares it with the one taken at the
+    last load and, when it differs, refreshes Spark's cached file listing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.version = self._fingerprint()
+
+    def _fingerprint(self) -> frozenset:
+        return frozenset(tuple(r) for r in dataset_version(self.spark, self.path).collect())
+
+    def frame(self) -> DataFrame:
+        return scan_fact(self.spark, self.path)
+
+    def reload_if_changed(self) -> bool:
+        current = self._fingerprint()
+        if current == self.version:
+            return False
+        self.spark.catalog.refreshByPath(self.path)
+        self.version = current
+        return True

@@ -1,4 +1,4 @@
-"""Every table job that has a reference SQL statement returns the same rows as DuckDB running it.
+"""Every table job that has an expected-result SQL statement returns the same rows as DuckDB running it.
 
 The statements live next to the jobs (``boxflow.jobs.<NAME>_SQL``); they are
 written independently of the DataFrame code, over the same tables, and compared

@@ -206,3 +206,24 @@ def test_streaming_ingest_applies_each_file_once(spark, small_folder, workdir):
     kpi = spark.read.parquet(targets.kpi)
     assert rows_of(kpi.select(*sorted(kpi.columns))) == rows_of(kpi_matrix(scan_fact(spark, store_path)).select(*sorted(kpi.columns)))
     assert fs.exists(spark, targets.checkpoint)
+
+
+def test_reader_reloads_only_after_a_change(spark, workdir):
+    from boxflow.sources.fact import FactReader
+
+    path = f"{workdir}/fact"
+    write_fact(fact_frame(spark, [{"activity_month": "2026-05"}]), path)
+    reader = FactReader(spark, path)
+    assert reader.frame().count() == 1 and reader.reload_if_changed() is False
+    replace_dataset(spark, fact_frame(spark, [{"activity_month": "2026-06", "event_id": f"N{i}"} for i in range(4)]), path)
+    assert reader.reload_if_changed() is True
+    assert reader.frame().count() == 4 and reader.reload_if_changed() is False
+
+
+def test_build_dataset_summary(spark, small_folder, workdir):
+    from boxflow.plans.store import build_dataset
+
+    raw = raw_frame(spark, month_rows(5, 3, "A"), "2026-05.csv")
+    summary = build_dataset(spark, raw, rules_frame(spark, small_folder), f"{workdir}/built", STAMP)
+    assert summary.rows == 3 and summary.stored_bytes > 0
+    assert summary.first_date == dt.datetime(2026, 5, 1) and summary.last_date == dt.datetime(2026, 5, 3)
