@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow.functions import duckdb_sql as q
-from boxflow.operators import approx, catalogue, matrix, metrics, report, validate
+from boxflow.operators import approx, catalogue, matrix, metrics, quality, report, validate
 from boxflow.operators.classify import classify_activity as classify_rows
 from boxflow.operators.clean import clean_events as clean_rows
 from boxflow.operators.clean import container_size as size_rows
@@ -181,6 +181,33 @@ FROM f LEFT JOIN e USING (source_file)
 """
 
 
+def export_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: rows and counts of missing, unparseable and unclassifiable values."""
+    return quality.export_quality(raw_events(spark, folder), rules(spark, folder))
+
+
+EXPORT_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT source_file,
+    {q.missing(q.strip('NO_CONTAINER'))} AS missing_container, {q.missing(q.strip('CURRPORT'))} AS missing_port,
+    {q.missing(q.strip('VVOY_'))} AS missing_voyage, {q.missing(q.strip('CARGOALIAS'))} AS missing_cargo,
+    {q.missing(q.strip('CONTGRADE'))} AS missing_grade,
+    NOT {q.missing(q.strip('PREV_TGLSTATUS'))} AND {q.parse_time('PREV_TGLSTATUS')} IS NULL AS bad_previous_date,
+    coalesce({q.parse_time('PREV_TGLSTATUS')} > {q.parse_time('CTGLSTATUS')}, false) AS previous_after_event,
+    {q.size_ft('CONT_TYPE')} IS NULL AS no_size,
+    {q.clean('PREV_STATE')} AS prev_state, {q.clean('CURRSTATE')} AS curr_state
+  FROM status_log)
+SELECT source_file, count(*) AS rows,
+  count_if(missing_container) AS missing_container, count_if(missing_port) AS missing_port,
+  count_if(missing_voyage) AS missing_voyage, count_if(missing_cargo) AS missing_cargo,
+  count_if(missing_grade) AS missing_grade, count_if(bad_previous_date) AS bad_previous_date,
+  count_if(previous_after_event) AS previous_after_event, count_if(no_size) AS no_size,
+  count_if(a.activity_name IS NULL) AS unmapped_transitions
+FROM r LEFT JOIN activity_rules a ON r.prev_state = a.prev_state AND r.curr_state = a.curr_state
+GROUP BY source_file
+"""
+
+
 # --- checks --------------------------------------------------------------------
 
 def import_check(spark: SparkSession, folder: str) -> DataFrame:
