@@ -116,8 +116,10 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     per file (row count, months, row-level validity, unusable ids) and one row
     per (file, id) -- which gives both the repeated supplied ids and the set of
     ids the file would store, whichever duplicate row identity resolution
-    keeps. Only that id set meets the store, through a semi-join; everything
-    after is joins of one small row per file.
+    keeps. Only that id set meets the store, through a semi-join against the
+    store's distinct ids (a much repeated stored id collapses map-side, so it
+    cannot pile up in one join task); everything after is joins of one small
+    row per file.
     """
     prepared = prepare_rows(raw, {"activity_month": parsed_time_columns()["activity_month"]})
     missing, supplied = F.col("_missing"), F.col("_supplied")
@@ -143,7 +145,7 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
         F.when(~F.col("_id_missing") & (F.col("_id") == "-"), F.lit(UNKNOWN)).otherwise(F.col("_id")).alias("event_id"),
     )
     stored_ids = (
-        file_ids.join(store.select("event_id"), "event_id", "left_semi")
+        file_ids.join(store.select("event_id").distinct(), "event_id", "left_semi")
         .select("source_file")
         .distinct()
         .withColumn("_id_stored", F.lit(True))

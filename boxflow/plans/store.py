@@ -156,7 +156,7 @@ def _check_batch_ids(batch: DataFrame, store: DataFrame) -> None:
     raise_if_any(bad.select("source_file", "event_id"), "event ids missing or UNKNOWN")
     repeated = batch.groupBy("event_id").count().where(F.col("count") > 1)
     raise_if_any(repeated, "event ids repeated in the batch")
-    clash = batch.select("event_id").join(store.select("event_id"), "event_id", "left_semi")
+    clash = batch.select("event_id").join(store.select("event_id").distinct(), "event_id", "left_semi")
     raise_if_any(clash, "event ids already stored")
 
 
