@@ -63,3 +63,20 @@ def scan_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         (F.col("_row") - F.col("_first") + F.col("_offset") + 2).alias("source_line"),
         *RAW_COLUMNS,
     )
+
+
+def deliveries_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A delivery list built from export files themselves: name, modification time, size.
+
+    For folders of exports that arrive without a delivery list. Files are listed
+    by Spark's ``binaryFile`` source without reading their content; hidden files
+    (names starting with ``_`` or ``.``) are skipped as by every Spark reader.
+    ``sender`` is unknown (null).
+    """
+    listed = spark.read.format("binaryFile").load(paths)
+    return listed.select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("length").alias("byte_size"),
+        F.lit(None).cast("string").alias("sender"),
+    )

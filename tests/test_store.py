@@ -227,3 +227,24 @@ def test_build_dataset_summary(spark, small_folder, workdir):
     summary = build_dataset(spark, raw, rules_frame(spark, small_folder), f"{workdir}/built", STAMP)
     assert summary.rows == 3 and summary.stored_bytes > 0
     assert summary.first_date == dt.datetime(2026, 5, 1) and summary.last_date == dt.datetime(2026, 5, 3)
+
+
+def test_csv_exports_import_with_a_listed_delivery_list(spark, small_folder, workdir):
+    from boxflow.sources.raw import deliveries_from_files
+
+    folder = f"{workdir}/exports"
+    os.makedirs(folder)
+    for name, month, prefix in (("2026-05.csv", 5, "A"), ("2026-06.csv", 6, "B"), ("notes.txt", 6, "C")):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as handle:
+            writer = csv.writer(handle)
+            writer.writerow(list(RAW_COLUMNS))
+            for row in month_rows(month, 4, prefix):
+                writer.writerow([row[c] for c in RAW_COLUMNS])
+    deliveries = deliveries_from_files(spark, folder)
+    assert sorted(r["file_name"] for r in deliveries.collect()) == ["2026-05.csv", "2026-06.csv", "notes.txt"]
+    raw = scan_raw_csv(spark, [f"{folder}/2026-05.csv", f"{folder}/2026-06.csv"])
+    store = MonthStore(spark, f"{workdir}/managed")
+    verdicts = {r["source_file"]: r["verdict"] for r in store.verdicts(raw, deliveries).collect()}
+    assert verdicts == {"2026-05.csv": "ok", "2026-06.csv": "ok", "notes.txt": "unsupported"}
+    result = store.import_months(raw, deliveries, rules_frame(spark, small_folder), files=["2026-05.csv", "2026-06.csv"], ingested_at=STAMP)
+    assert result["total_events"] == 8 and store.months() == ["2026-05", "2026-06"]
