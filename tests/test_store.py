@@ -248,3 +248,24 @@ def test_csv_exports_import_with_a_listed_delivery_list(spark, small_folder, wor
     assert verdicts == {"2026-05.csv": "ok", "2026-06.csv": "ok", "notes.txt": "unsupported"}
     result = store.import_months(raw, deliveries, rules_frame(spark, small_folder), files=["2026-05.csv", "2026-06.csv"], ingested_at=STAMP)
     assert result["total_events"] == 8 and store.months() == ["2026-05", "2026-06"]
+
+
+def test_command_line_build_import_publish_delete(spark, small_folder, workdir):
+    from boxflow.cli import run
+
+    folder = f"{workdir}/exports"
+    os.makedirs(folder)
+    for name, month, prefix in (("2026-05.csv", 5, "A"), ("2026-06.csv", 6, "B")):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as handle:
+            writer = csv.writer(handle)
+            writer.writerow(list(RAW_COLUMNS))
+            for row in month_rows(month, 3, prefix):
+                writer.writerow([row[c] for c in RAW_COLUMNS])
+    rules = f"{small_folder}/activity_rules.parquet"
+    built = run(spark, ["build", "--rules", rules, "--output", f"{workdir}/built", folder])
+    assert built["rows"] == 6 and built["stored_bytes"] > 0
+    imported = run(spark, ["import", "--rules", rules, "--managed", f"{workdir}/managed", "--published", f"{workdir}/published",
+                           f"{folder}/2026-05.csv", f"{folder}/2026-06.csv"])
+    assert imported["total_events"] == 6 and imported["months"] == ["2026-05", "2026-06"] and imported["published_events"] == 6
+    assert run(spark, ["delete-month", "--managed", f"{workdir}/managed", "--month", "2026-05"]) == {"month": "2026-05", "events": 3}
+    assert run(spark, ["publish", "--managed", f"{workdir}/managed", "--published", f"{workdir}/published"])["events"] == 3
