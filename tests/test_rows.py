@@ -220,3 +220,15 @@ def test_month_labels(spark):
     assert format_month("2026-01") == "Jan 2026"
     assert period_label("2026-05", "2026-05") == "Mei 2026"
     assert period_label("2026-05", "2026-06") == "Mei 2026 - Jun 2026"
+
+
+def test_spreading_changes_only_the_partitioning(spark):
+    from boxflow.sources.tables import spread_over_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(1000).coalesce(1)
+    spread = spread_over_cores(one)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread_over_cores(many) is many

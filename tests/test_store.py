@@ -269,3 +269,26 @@ def test_command_line_build_import_publish_delete(spark, small_folder, workdir):
     assert imported["total_events"] == 6 and imported["months"] == ["2026-05", "2026-06"] and imported["published_events"] == 6
     assert run(spark, ["delete-month", "--managed", f"{workdir}/managed", "--month", "2026-05"]) == {"month": "2026-05", "events": 3}
     assert run(spark, ["publish", "--managed", f"{workdir}/managed", "--published", f"{workdir}/published"])["events"] == 3
+
+
+def test_csv_line_numbers_hold_across_splits(spark, workdir):
+    folder = f"{workdir}/split"
+    os.makedirs(folder)
+    expected = {}
+    for name, count in (("big.csv", 400), ("small.csv", 7)):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as handle:
+            writer = csv.writer(handle)
+            writer.writerow(list(RAW_COLUMNS))
+            for i in range(count):
+                row = raw_event(NO_HISTORY=f"{name}-{i}")
+                writer.writerow([row[c] for c in RAW_COLUMNS])
+                expected[(name, i + 2)] = f"{name}-{i}"
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        frame = scan_raw_csv(spark, folder)
+        assert frame.rdd.getNumPartitions() > 5
+        got = {(r["source_file"], r["source_line"]): r["NO_HISTORY"] for r in frame.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
