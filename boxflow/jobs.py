@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow.functions import duckdb_sql as q
-from boxflow.operators import approx, catalogue, matrix, metrics, quality, report, validate
+from boxflow.operators import approx, catalogue, dwell, matrix, metrics, quality, report, validate
 from boxflow.operators.classify import classify_activity as classify_rows
 from boxflow.operators.clean import clean_events as clean_rows
 from boxflow.operators.clean import container_size as size_rows
@@ -528,6 +528,26 @@ WHERE contains(lower(port), '{VESSEL_SEARCH_TERM}') OR contains(lower(vessel_voy
 """
 
 
+def container_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Days discharged containers stay at a port before their next move there, per port, month and condition."""
+    return dwell.container_dwell(published(spark, folder))
+
+
+CONTAINER_DWELL_SQL = """
+WITH e AS (
+  SELECT port, container_no, activity_date, activity_month, activity_group, load_condition,
+    lead(activity_date) OVER (PARTITION BY port, container_no
+                              ORDER BY activity_date, updated_at, event_id, activity_group, load_condition) AS next_date
+  FROM published_events WHERE container_no <> 'UNKNOWN')
+SELECT port, activity_month, load_condition, count(*) AS discharges, count(next_date) AS moved,
+  CAST(sum(datediff('day', activity_date, next_date)) AS BIGINT) AS total_dwell_days,
+  avg(datediff('day', activity_date, next_date)) AS mean_dwell_days,
+  CAST(max(datediff('day', activity_date, next_date)) AS INTEGER) AS longest_dwell_days
+FROM e WHERE activity_group = 'Bongkar'
+GROUP BY port, activity_month, load_condition
+"""
+
+
 # --- reports -----------------------------------------------------------------------
 
 def report_activity(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -250,3 +250,40 @@ def test_dashboard_panels_equal_metrics_over_the_events(spark, small_folder):
             for r in detail for c in metrics.vessel_detail_columns() + ["total"]}
     assert panel("vessel_detail") == want
     panels.unpersist()
+
+
+def test_successors_of_a_hot_container_spread_over_partitions(spark):
+    import datetime as dt
+
+    from boxflow.operators.dwell import EVENT_ORDER, container_dwell, next_events
+
+    rows = []
+    for i in range(300):
+        rows.append({"container_no": "HOT0000001", "event_id": f"H{i}", "activity_date": dt.datetime(2026, 1, 1) + dt.timedelta(days=i // 3),
+                     "updated_at": dt.datetime(2026, 1, 1, i % 24), **(BONGKAR_FULL if i % 2 else MUAT_FULL)})
+    for i in range(40):
+        rows.append({"container_no": f"C{i % 7:09d}", "event_id": f"K{i}", "port": ["MKS", "BMS"][i % 2],
+                     "activity_date": dt.datetime(2026, 2, 1) + dt.timedelta(days=i), **(BONGKAR_FULL if i % 3 else MUAT_FULL)})
+    rows.append({"container_no": "UNKNOWN", "event_id": "U1", **BONGKAR_FULL})
+    fact = fact_frame(spark, rows).withColumn("activity_month", F.date_format("activity_date", "yyyy-MM"))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        events = fact.where(F.col("container_no") != "UNKNOWN").select(*EVENT_ORDER, "activity_month")
+        got = {r["event_id"]: r["next_activity_date"] for r in next_events(events, ("activity_date",)).collect()}
+        dwell = {(r["port"], r["activity_month"]): (r["discharges"], r["moved"], r["total_dwell_days"]) for r in container_dwell(fact).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    local = sorted((r for r in fact.collect() if r["container_no"] != "UNKNOWN"), key=lambda r: tuple(r[c] for c in EVENT_ORDER))
+    want = {}
+    for a, b in zip(local, local[1:] + [None]):
+        same = b is not None and (a["port"], a["container_no"]) == (b["port"], b["container_no"])
+        want[a["event_id"]] = b["activity_date"] if same else None
+    assert got == want
+    expected = {}
+    for r in local:
+        if r["activity_group"] == "Bongkar":
+            d, m, t = expected.get((r["port"], r["activity_month"]), (0, 0, 0))
+            nxt = want[r["event_id"]]
+            expected[(r["port"], r["activity_month"])] = (d + 1, m + (nxt is not None), t + ((nxt - r["activity_date"]).days if nxt else 0))
+    assert dwell == {k: (d, m, t if m else None) for k, (d, m, t) in expected.items()}
