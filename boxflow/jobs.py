@@ -548,6 +548,29 @@ GROUP BY port, activity_month, load_condition
 """
 
 
+def vessel_calls(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Boxes and TEU loaded and discharged per vessel call, with its days and boxes per day."""
+    return metrics.vessel_calls(_selection(spark, folder, ports, start, end))
+
+
+VESSEL_CALLS_SQL = """
+WITH c AS (
+  SELECT port, vessel_voyage, min(activity_date) AS first_day, max(activity_date) AS last_day,
+    CAST(coalesce(sum(CASE WHEN activity_group = 'Muat' THEN quantity END), 0) AS BIGINT) AS boxes_loaded,
+    CAST(coalesce(sum(CASE WHEN activity_group <> 'Muat' THEN quantity END), 0) AS BIGINT) AS boxes_discharged,
+    CAST(coalesce(sum(CASE WHEN activity_group = 'Muat' THEN teu END), 0) AS BIGINT) AS teu_loaded,
+    CAST(coalesce(sum(CASE WHEN activity_group <> 'Muat' THEN teu END), 0) AS BIGINT) AS teu_discharged
+  FROM published_events
+  WHERE vessel_voyage <> 'UNKNOWN' AND activity_name IN ('MUAT FULL', 'MUAT MT', 'MUAT FULL TRANSHIPMENT',
+    'MUAT MT TRANSHIPMENT', 'BONGKAR FULL', 'BONGKAR MT', 'BONGKAR FULL TRANSHIPMENT', 'BONGKAR MT TRANSHIPMENT')
+  GROUP BY port, vessel_voyage)
+SELECT port, vessel_voyage, first_day, last_day, CAST(datediff('day', first_day, last_day) + 1 AS INTEGER) AS call_days,
+  boxes_loaded, boxes_discharged, teu_loaded, teu_discharged,
+  (boxes_loaded + boxes_discharged) / (datediff('day', first_day, last_day) + 1) AS boxes_per_day
+FROM c
+"""
+
+
 # --- reports -----------------------------------------------------------------------
 
 def report_activity(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -290,3 +290,32 @@ def window_of(fact: DataFrame) -> tuple[str | None, str | None]:
     return row["lo"], row["hi"]
 
 
+
+
+def vessel_calls(events: DataFrame) -> DataFrame:
+    """Per vessel call (port, voyage): boxes and TEU loaded and discharged, first and last
+    day of handling and boxes handled per day of the call.
+
+    Only the eight loading and discharge activities count; voyages recorded as
+    UNKNOWN are left out. One partially aggregated pass.
+    """
+    loading = F.col("activity_group") == "Muat"
+    names = [name for _, name in KPI_ACTIVITIES]
+    calls = (
+        events.where((F.col("vessel_voyage") != UNKNOWN) & F.col("activity_name").isin(*names))
+        .groupBy("port", "vessel_voyage")
+        .agg(
+            F.min("activity_date").alias("first_day"),
+            F.max("activity_date").alias("last_day"),
+            _sum_if(loading, "quantity").alias("boxes_loaded"),
+            _sum_if(~loading, "quantity").alias("boxes_discharged"),
+            _sum_if(loading).alias("teu_loaded"),
+            _sum_if(~loading).alias("teu_discharged"),
+        )
+    )
+    days = F.datediff("last_day", "first_day") + 1
+    return calls.select(
+        "port", "vessel_voyage", "first_day", "last_day", days.alias("call_days"),
+        "boxes_loaded", "boxes_discharged", "teu_loaded", "teu_discharged",
+        ((F.col("boxes_loaded") + F.col("boxes_discharged")) / days).alias("boxes_per_day"),
+    )
