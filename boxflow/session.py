@@ -22,12 +22,17 @@ RECOMMENDED_CONF = {
 }
 
 
+# Defaults of sessions this library creates itself: batch jobs open no web UI
+# unless the caller asks for it (``spark.ui.enabled="true"``).
+QUIET_DEFAULTS = {"spark.ui.enabled": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "boxflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the library expects."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**QUIET_DEFAULTS, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
