@@ -1,15 +1,18 @@
-"""Readers: export rows (raw events) and stored event datasets."""
+"""Readers: export rows (raw events), delivery lists and stored event datasets."""
 
-from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
-from boxflow.sources.raw import require_columns, scan_raw_csv, scan_raw_events
-from boxflow.sources.tables import read_table
+from boxflow.sources.fact import FactReader, dataset_version, last_refreshed, scan_fact
+from boxflow.sources.raw import deliveries_from_files, require_columns, scan_raw_csv, scan_raw_events
+from boxflow.sources.tables import read_table, spread_over_cores
 
 __all__ = [
+    "FactReader",
     "dataset_version",
+    "deliveries_from_files",
     "last_refreshed",
     "read_table",
     "require_columns",
     "scan_fact",
     "scan_raw_csv",
     "scan_raw_events",
+    "spread_over_cores",
 ]
