@@ -310,27 +310,32 @@ class MonthStore:
             if plan is not None:
                 return self._finish(json.loads(plan), mode)
         store = self.events() if mode == "append" else self.spark.createDataFrame([], FACT_SCHEMA)
-        verdicts = self.verdicts(raw, deliveries, store)
+        # One small row per delivered file: judged once, then used for every decision.
+        judged = {r["source_file"]: r for r in self.verdicts(raw, deliveries, store).collect()}
         if files is None:
-            files = sorted(r["source_file"] for r in verdicts.where(F.col("verdict") == "ok").select("source_file").collect())
+            files = sorted(name for name, r in judged.items() if r["verdict"] == "ok")
             journal = self._journal_dir(files, mode)
             plan = fs.read_text(self.spark, f"{journal}/_COMMITTED")
             if plan is not None:
                 return self._finish(json.loads(plan), mode)
         if not files:
             raise CheckFailed("no export file to import")
-        failing = verdicts.where(F.col("source_file").isin(files) & (F.col("verdict") != "ok"))
-        raise_if_any(failing.select("source_file", "verdict"), "files that may not be imported", sample=1000)
-        missing = set(files) - {r["source_file"] for r in verdicts.select("source_file").collect()}
+        missing = sorted(set(files) - set(judged))
         if missing:
-            raise CheckFailed(f"files not delivered: {', '.join(sorted(missing))}")
+            raise CheckFailed(f"files not delivered: {', '.join(missing)}")
+        failing = [f"{name}: {judged[name]['verdict']}" for name in files if judged[name]["verdict"] != "ok"]
+        if failing:
+            error = DuplicateMonthError if any(judged[n]["verdict"] in ("month_stored", "month_repeated") for n in files) else CheckFailed
+            raise error(f"files that may not be imported: {'; '.join(failing)}")
+        rows_read = sum(judged[name]["rows"] for name in files)
         stamp = ingestion_time(ingested_at)
         staging = f"{journal}/staged-{uuid.uuid4().hex[:12]}"
         rows = build_fact(raw.where(F.col("source_file").isin(files)), rules, stamp)
         written = write_fact(rows, staging)
         check_written(self.spark, staging, written)
         _check_batch_ids(scan_fact(self.spark, staging), store)
-        plan = {"staging": staging, "months": stored_months(self.spark, staging), "added": written}
+        plan = {"staging": staging, "months": stored_months(self.spark, staging), "added": written,
+                "removed": rows_read - written}
         fs.write_text(self.spark, f"{journal}/_COMMITTED", json.dumps(plan))
         return self._finish(plan, mode)
 
@@ -349,6 +354,7 @@ class MonthStore:
         published = self.publish() if self.published else None
         return {
             "added_events": plan["added"],
+            "rows_removed": plan.get("removed"),
             "total_events": self.events().count(),
             "months": plan["months"],
             "mode": mode,

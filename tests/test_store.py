@@ -85,6 +85,7 @@ def test_bulk_import_is_all_or_nothing_and_restartable(spark, small_folder, work
     clean = MonthStore(spark, f"{workdir}/a/managed", f"{workdir}/a/published")
     result = clean.import_months(raw, deliveries, rules, files=names, ingested_at=STAMP)
     assert result["added_events"] == 22 and result["total_events"] == 22 and result["months"] == ["2026-05", "2026-06"]
+    assert result["rows_removed"] == 0
     assert clean.published_events().count() == 22
 
     failing = MonthStore(spark, f"{workdir}/b/managed", f"{workdir}/b/published")
