@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from boxflow import fs
 from boxflow.functions.labels import format_month
+from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, UNKNOWN
@@ -241,8 +242,9 @@ class MonthStore:
         folder is moved out and the new one in by two renames; if the second
         fails the first is undone.
         """
-        months = self.verdicts(raw, deliveries).where(F.col("source_file") == file_name).select("month").first()
-        month = months["month"] if months else None
+        held = file_months(raw.where(F.col("source_file") == file_name)).where(F.col(MONTH_COLUMN).isNotNull())
+        months = [r[MONTH_COLUMN] for r in held.select(MONTH_COLUMN).distinct().collect()]
+        month = months[0] if len(months) == 1 else None
         if month is None or month not in self.months():
             raise ValueError(f"{file_name}: does not hold exactly one stored month")
         reduced = self.events().where(F.col(MONTH_COLUMN) != month)
