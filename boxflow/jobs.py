@@ -208,6 +208,24 @@ GROUP BY source_file
 """
 
 
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each export file in another month than the file's own, and whether that month is stored."""
+    return quality.late_rows(raw_events(spark, folder), managed(spark, folder))
+
+
+LATE_ROWS_SQL = f"""
+WITH fm AS (
+  SELECT source_file, {q.month_key(q.parse_time('CTGLSTATUS'))} AS activity_month, count(*) AS rows
+  FROM status_log GROUP BY ALL),
+v AS (SELECT * FROM fm WHERE activity_month IS NOT NULL),
+own AS (SELECT source_file, activity_month AS file_month FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY rows DESC, activity_month) AS k FROM v) WHERE k = 1)
+SELECT v.source_file, own.file_month, v.activity_month, v.rows,
+  v.activity_month IN (SELECT DISTINCT activity_month FROM managed_events) AS month_stored
+FROM v JOIN own USING (source_file) WHERE v.activity_month <> own.file_month
+"""
+
+
 # --- checks --------------------------------------------------------------------
 
 def import_check(spark: SparkSession, folder: str) -> DataFrame:

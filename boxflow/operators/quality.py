@@ -9,6 +9,7 @@ from boxflow.functions.dates import parse_event_time
 from boxflow.functions.size import size_ft
 from boxflow.functions.text import is_missing_text, strip_text
 from boxflow.operators.classify import attach_activity
+from boxflow.operators.clean import file_months
 
 # Raw columns whose missing values are counted, with the output column name.
 PROFILED_TEXT = (
@@ -46,3 +47,28 @@ def export_quality(raw: DataFrame, rules: DataFrame) -> DataFrame:
         *[F.count_if(F.coalesce(F.col(f), F.lit(False))).alias(f) for f in flags],
         F.count_if(F.col("activity_name") == "UNMAPPED").alias("unmapped_transitions"),
     )
+
+
+def late_rows(raw: DataFrame, store: DataFrame) -> DataFrame:
+    """Rows of each export file that belong to another month than the file's own.
+
+    A file's own month is the month most of its rows carry (the earlier one on
+    a tie). For every other month found in the file: its rows and whether the
+    store already holds that month -- those rows would otherwise block the
+    import as 'several_months'. Rows without a parseable event date are left
+    to the row checks. Works on one row per (file, month).
+    """
+    per_month = file_months(raw).where(F.col("activity_month").isNotNull())
+    own = per_month.groupBy("source_file").agg(
+        F.min_by("activity_month", F.struct(-F.col("rows"), F.col("activity_month"))).alias("file_month")
+    )
+    stored = store.select("activity_month").distinct().withColumn("month_stored", F.lit(True))
+    return (
+        per_month.join(own, "source_file")
+        .where(F.col("activity_month") != F.col("file_month"))
+        .join(stored, "activity_month", "left")
+        .select(
+            "source_file", "file_month", "activity_month", "rows",
+            F.coalesce(F.col("month_stored"), F.lit(False)).alias("month_stored"),
+        )
+    )

@@ -232,3 +232,20 @@ def test_spreading_changes_only_the_partitioning(spark):
     assert sorted(r[0] for r in spread.collect()) == list(range(1000))
     many = spark.range(0, 1000, 1, cores * 2)
     assert spread_over_cores(many) is many
+
+
+def test_late_rows_name_the_other_months_of_a_file(spark):
+    from boxflow.operators.quality import late_rows
+    from conftest import fact_frame
+
+    rows = (
+        [raw_event(source_file="a.csv", CTGLSTATUS="10/06/2026")] * 3
+        + [raw_event(source_file="a.csv", CTGLSTATUS="30/05/2026")] * 2
+        + [raw_event(source_file="a.csv", CTGLSTATUS="31/02/2026")]
+        + [raw_event(source_file="b.csv", CTGLSTATUS="01/07/2026"), raw_event(source_file="b.csv", CTGLSTATUS="01/08/2026")]
+        + [raw_event(source_file="c.csv", CTGLSTATUS="01/07/2026")]
+    )
+    raw = raw_frame(spark, [{**r, "source_line": i + 2} for i, r in enumerate(rows)])
+    store = fact_frame(spark, [{"activity_month": "2026-05"}])
+    got = sorted(tuple(r) for r in late_rows(raw, store).collect())
+    assert got == [("a.csv", "2026-06", "2026-05", 2, True), ("b.csv", "2026-07", "2026-08", 1, False)]
