@@ -155,8 +155,9 @@ def import_stats(raw: DataFrame) -> DataFrame:
     kept_stats = kept.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("container_no").alias("containers")
     )
-    flagged = rejected.withColumn("_rejected", F.lit(True))
-    joined = per_file.join(kept_stats, "source_file", "left").join(flagged, "source_file", "left")
+    # A file with rows keeps at least one event unless it was rejected whole,
+    # so a file without kept events is a rejected one.
+    joined = per_file.join(kept_stats, "source_file", "left").withColumn("_rejected", F.col("events").isNull())
     events = F.coalesce(F.col("events"), F.lit(0))
     month = single_month(F.col("_months"))
     return joined.select(

@@ -77,36 +77,46 @@ def file_violations(prepared: DataFrame) -> DataFrame:
 
     V2: event date or update time does not parse. V3: an id-less row whose
     synthetic key is incomplete. V4: a supplied id used on more than one row of
-    the file (every such row counts). Aggregations only: one small row per file
-    and check leaves the executors.
+    the file (every such row counts). One pass: rows are first reduced to one
+    row per (file, id) -- which is where repeated ids show -- carrying the V2
+    and V3 counts, then to one row per file; both steps aggregate map-side, so
+    a file or an id holding a large share of the rows never lands in one task.
     """
     v2 = F.col("_event_time").isNull() | F.col("_update_time").isNull()
     v3 = F.col("_missing") & ~F.col("_key_valid")
-    row_checks = prepared.groupBy("source_file").agg(
-        F.count_if(v2).alias("V2_n"),
-        F.min(F.when(v2, F.col("source_line"))).alias("V2_first"),
-        F.count_if(v3).alias("V3_n"),
-        F.min(F.when(v3, F.col("source_line"))).alias("V3_first"),
+    line = F.col("source_line")
+    per_id = prepared.groupBy(
+        "source_file", F.col("_missing").alias("_id_missing"),
+        F.when(F.col("_missing"), F.col("_synthetic")).otherwise(F.col("_supplied")).alias("_id"),
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(line).alias("_first"),
+        F.count_if(v2).alias("_v2n"),
+        F.min(F.when(v2, line)).alias("_v2first"),
+        F.count_if(v3).alias("_v3n"),
+        F.min(F.when(v3, line)).alias("_v3first"),
     )
-    checks = row_checks.select(
+    repeated = ~F.col("_id_missing") & (F.col("_n") > 1)
+    per_file = per_id.groupBy("source_file").agg(
+        F.sum("_v2n").alias("V2_n"),
+        F.min("_v2first").alias("V2_first"),
+        F.sum("_v3n").alias("V3_n"),
+        F.min("_v3first").alias("V3_first"),
+        F.coalesce(F.sum(F.when(repeated, F.col("_n"))), F.lit(0)).alias("V4_n"),
+        F.min(F.when(repeated, F.col("_first"))).alias("V4_first"),
+    )
+    checks = per_file.select(
         "source_file",
         F.explode(
             F.array(
-                F.struct(F.lit("V2").alias("check_id"), F.col("V2_n").alias("violations"), F.col("V2_first").alias("first_line")),
-                F.struct(F.lit("V3").alias("check_id"), F.col("V3_n").alias("violations"), F.col("V3_first").alias("first_line")),
+                *[
+                    F.struct(F.lit(c).alias("check_id"), F.col(f"{c}_n").alias("violations"), F.col(f"{c}_first").alias("first_line"))
+                    for c in ("V2", "V3", "V4")
+                ]
             )
         ).alias("c"),
     ).select("source_file", "c.*")
-    repeated = (
-        prepared.where(~F.col("_missing"))
-        .groupBy("source_file", "_supplied")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("source_line").alias("first"))
-        .where(F.col("n") > 1)
-        .groupBy("source_file")
-        .agg(F.sum("n").alias("violations"), F.min("first").alias("first_line"))
-        .select("source_file", F.lit("V4").alias("check_id"), "violations", "first_line")
-    )
-    return checks.where(F.col("violations") > 0).unionByName(repeated)
+    return checks.where(F.col("violations") > 0)
 
 
 def keep_identified(prepared: DataFrame, rejected_files: DataFrame, payload: list[str]) -> DataFrame:
@@ -114,13 +124,12 @@ def keep_identified(prepared: DataFrame, rejected_files: DataFrame, payload: lis
 
     ``rejected_files`` (one column ``source_file``) lists files left out whole.
     """
-    accepted = prepared.join(rejected_files, "source_file", "left_anti")
-    supplied = accepted.where(~F.col("_missing")).select(
+    supplied = prepared.where(~F.col("_missing")).select(
         *LINEAGE,
         F.when(F.col("_supplied") == "-", F.lit(UNKNOWN)).otherwise(F.col("_supplied")).alias("event_id"),
         *payload,
     )
-    candidates = accepted.where(F.col("_missing"))
+    candidates = prepared.where(F.col("_missing"))
     previous_ok = F.col("_previous_time").isNotNull() & (F.col("_previous_time") <= F.col("_event_time"))
     distance = F.abs(F.timestamp_diff("MICROSECOND", F.col("_previous_time"), F.col("_event_time")))
     preference = F.struct(
@@ -134,7 +143,12 @@ def keep_identified(prepared: DataFrame, rejected_files: DataFrame, payload: lis
         F.min(preference).alias("_best")
     )
     chosen = best.select("source_file", F.col("_best.source_line").alias("source_line"), "event_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
-    return supplied.unionByName(chosen)
+    # Rejected files are dropped after the union with an outer join and a
+    # filter: unlike an anti-join, it is not copied into both union branches,
+    # so the (small) rejected list is derived once.
+    marked = rejected_files.select("source_file", F.lit(True).alias("_rejected"))
+    kept = supplied.unionByName(chosen).join(marked, "source_file", "left")
+    return kept.where(F.col("_rejected").isNull()).drop("_rejected")
 
 
 def synthetic_event_id_rows(raw: DataFrame) -> DataFrame:

@@ -27,27 +27,27 @@ def kpi_matrix(fact: DataFrame) -> DataFrame:
     )
 
 
-def next_month(month: str) -> F.Column:
-    return F.date_format(F.add_months(F.to_date(F.col(month), "yyyy-MM"), 1), "yyyy-MM")
+def _month_number(month: str) -> F.Column:
+    """Months since year 0 of a yyyy-MM key (consecutive months differ by 1)."""
+    return F.substring(F.col(month), 1, 4).cast("int") * 12 + F.substring(F.col(month), 6, 2).cast("int")
 
 
 def kpi_comparison_all(fact: DataFrame) -> DataFrame:
     """Month-over-month change of every KPI for every (port, month) present.
 
-    The previous calendar month is found by joining the matrix with itself
-    shifted by one month (an equi-join on port and month key), so no port's
-    history is ever gathered into one task.
+    One pass over the fact: the KPI matrix is aggregated once, and each cell
+    finds the previous calendar month of its port through a range frame of
+    exactly one month over the matrix rows. A port's window holds one row per
+    month of the matrix, never its events.
     """
-    matrix = kpi_matrix(fact)
-    previous = matrix.select(
-        "port", next_month("activity_month").alias("activity_month"), *[F.col(k).alias(f"{k}_prev") for k in KPI_COLUMNS]
+    matrix = kpi_matrix(fact).withColumn("_m", _month_number("activity_month"))
+    previous = Window.partitionBy("port").orderBy("_m").rangeBetween(-1, -1)
+    paired = matrix.select(
+        "port", "activity_month", *KPI_COLUMNS,
+        *[F.coalesce(F.max(k).over(previous), F.lit(0)).cast("bigint").alias(f"{k}_prev") for k in KPI_COLUMNS],
     )
-    joined = matrix.join(previous, ["port", "activity_month"], "left")
-    rows = [
-        {"kpi": F.lit(k), "current_value": F.col(k), "previous_value": F.coalesce(F.col(f"{k}_prev"), F.lit(0)).cast("bigint")}
-        for k in KPI_COLUMNS
-    ]
-    long = _unpivot(joined, ["port", "activity_month"], rows)
+    rows = [{"kpi": F.lit(k), "current_value": F.col(k), "previous_value": F.col(f"{k}_prev")} for k in KPI_COLUMNS]
+    long = _unpivot(paired, ["port", "activity_month"], rows)
     return long.select(
         "port", "activity_month", "kpi", "current_value", "previous_value",
         *change_columns(F.col("current_value"), F.col("previous_value")),
@@ -57,22 +57,24 @@ def kpi_comparison_all(fact: DataFrame) -> DataFrame:
 def trend_by_port(fact: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Full/Empty/Transhipment TEU of both directions for every port and every month of the span.
 
-    Each port's axis is generated by exploding a month sequence per port, then
-    the per-(port, month) sums are joined on; gaps read 0.
+    One pass: the per-(port, month) sums are gathered per port into a map keyed
+    by month (one entry per month of data, not per event), and each port's axis
+    is the exploded month sequence looked up in that map; gaps read 0.
     """
     sums = []
     for mode in TREND_MODES:
         sums += trend_series_sums(mode, f"_{mode}")
-    per_month = fact.groupBy("port", "activity_month").agg(*sums)
-    ports = fact.select("port").distinct()
-    axis = ports.select(
-        "port",
-        F.explode(
-            F.sequence(F.to_date(F.lit(first_month), "yyyy-MM"), F.to_date(F.lit(last_month), "yyyy-MM"), F.expr("interval 1 month"))
-        ).alias("_m"),
-    ).select("port", F.date_format("_m", "yyyy-MM").alias("activity_month"))
     columns = [f"{s}_{m}" for m in TREND_MODES for s in TREND_SERIES]
-    grid = axis.join(per_month, ["port", "activity_month"], "left").na.fill(0, columns)
+    per_month = fact.groupBy("port", "activity_month").agg(*sums)
+    by_port = per_month.groupBy("port").agg(
+        F.map_from_entries(F.collect_list(F.struct("activity_month", F.struct(*columns)))).alias("_by_month")
+    )
+    span = F.sequence(F.to_date(F.lit(first_month), "yyyy-MM"), F.to_date(F.lit(last_month), "yyyy-MM"), F.expr("interval 1 month"))
+    axis = by_port.select("port", "_by_month", F.explode(span).alias("_m")).select(
+        "port", F.date_format("_m", "yyyy-MM").alias("activity_month"), "_by_month"
+    )
+    cell = F.try_element_at(F.col("_by_month"), F.col("activity_month"))
+    grid = axis.select("port", "activity_month", *[F.coalesce(cell[c], F.lit(0)).cast("bigint").alias(c) for c in columns])
     rows = [
         {"mode": F.lit(m), "series": F.lit(s), "teu": F.col(f"{s}_{m}")} for m in TREND_MODES for s in TREND_SERIES
     ]

@@ -6,7 +6,7 @@ must stop on a violation use :func:`raise_if_any`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,27 +68,21 @@ def schema_check(spark: SparkSession, stored: T.StructType, batch: T.StructType)
 def duplicate_event_ids(batch: DataFrame, store: DataFrame) -> DataFrame:
     """Event ids of a batch that repeat inside it or already exist in the store.
 
-    The batch is aggregated once by id; the store's ids are semi-joined against
-    those aggregated ids (the same exchange is reused, so the batch is not
-    derived twice), and adaptive execution broadcasts the batch side when it is
-    small, leaving the store's ids unshuffled.
+    Batch ids (with their file) and store ids are stacked and grouped once by
+    id, so the batch is derived a single time. Partial aggregation collapses a
+    much repeated id before the shuffle; the file list of an id is bounded by
+    the number of files.
     """
-    in_batch = batch.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.array_join(F.sort_array(F.collect_set("source_file")), ", ").alias("files"),
-    )
-    stored = (
-        store.select("event_id")
-        .join(in_batch.select("event_id"), "event_id", "left_semi")
-        .groupBy("event_id")
-        .agg(F.count(F.lit(1)).alias("stored_rows"))
-    )
-    joined = in_batch.join(stored, "event_id", "left").withColumn(
-        "stored_rows", F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint")
+    stacked = batch.select("event_id", F.lit(1).alias("_in_batch"), "source_file").unionByName(
+        store.select("event_id", F.lit(0).alias("_in_batch"), F.lit(None).cast("string").alias("source_file"))
     )
-    return joined.where((F.col("batch_rows") > 1) | (F.col("stored_rows") > 0)).select(
-        "event_id", "batch_rows", "stored_rows", "files"
+    counts = stacked.groupBy("event_id").agg(
+        F.sum("_in_batch").cast("bigint").alias("batch_rows"),
+        F.sum(1 - F.col("_in_batch")).cast("bigint").alias("stored_rows"),
+        F.array_join(F.sort_array(F.collect_set("source_file")), ", ").alias("files"),
     )
+    flagged = (F.col("batch_rows") > 1) | ((F.col("batch_rows") > 0) & (F.col("stored_rows") > 0))
+    return counts.where(flagged).select("event_id", "batch_rows", "stored_rows", "files")
 
 
 VERDICT_ORDER = (
@@ -116,10 +110,10 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     per file (row count, months, row-level validity, unusable ids) and one row
     per (file, id) -- which gives both the repeated supplied ids and the set of
     ids the file would store, whichever duplicate row identity resolution
-    keeps. Only that id set meets the store, through a semi-join against the
-    store's distinct ids (a much repeated stored id collapses map-side, so it
-    cannot pile up in one join task); everything after is joins of one small
-    row per file.
+    keeps. That id set meets the store's distinct ids (a much repeated stored
+    id collapses map-side, so it cannot pile up in one join task) in one outer
+    join whose result is reduced to one row per file; everything after is
+    joins of one small row per file.
     """
     prepared = prepare_rows(raw, {"activity_month": parsed_time_columns()["activity_month"]})
     missing, supplied = F.col("_missing"), F.col("_supplied")
@@ -136,31 +130,23 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
     per_id = prepared.groupBy(
         "source_file", missing.alias("_id_missing"), F.when(missing, F.col("_synthetic")).otherwise(supplied).alias("_id")
     ).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = (
-        per_id.where(~F.col("_id_missing") & (F.col("_n") > 1)).select("source_file").distinct()
-        .withColumn("_repeated_id", F.lit(True))
-    )
-    file_ids = per_id.where(F.col("_id").isNotNull()).select(
-        "source_file",
-        F.when(~F.col("_id_missing") & (F.col("_id") == "-"), F.lit(UNKNOWN)).otherwise(F.col("_id")).alias("event_id"),
-    )
-    stored_ids = (
-        file_ids.join(store.select("event_id").distinct(), "event_id", "left_semi")
-        .select("source_file")
-        .distinct()
-        .withColumn("_id_stored", F.lit(True))
+    stored_ids = store.select(F.col("event_id").alias("_stored_id")).distinct().withColumn("_stored", F.lit(True))
+    mapped = F.when(~F.col("_id_missing") & (F.col("_id") == "-"), F.lit(UNKNOWN)).otherwise(F.col("_id"))
+    id_flags = (
+        per_id.select("source_file", (~F.col("_id_missing") & (F.col("_n") > 1)).alias("_repeated"), mapped.alias("_event_id"))
+        .join(stored_ids, F.col("_event_id") == F.col("_stored_id"), "left")
+        .groupBy("source_file")
+        .agg(
+            F.max("_repeated").alias("_repeated_id"),
+            F.max(F.coalesce(F.col("_stored"), F.lit(False))).alias("_id_stored"),
+        )
     )
     stored_months = store.select(F.col("activity_month").alias("month")).distinct().withColumn("_month_stored", F.lit(True))
-    names = (
-        deliveries.select(F.col("file_name").alias("source_file"))
-        .unionByName(per_file.select("source_file"))
-        .distinct()
-    )
+    delivered = deliveries.select(F.col("file_name").alias("source_file")).distinct()
     invalid = F.coalesce(F.col("_row_invalid"), F.lit(False)) | F.coalesce(F.col("_repeated_id"), F.lit(False))
     files = (
-        names.join(per_file, "source_file", "left")
-        .join(repeated, "source_file", "left")
-        .join(stored_ids, "source_file", "left")
+        delivered.join(per_file, "source_file", "full")
+        .join(id_flags, "source_file", "left")
         .withColumn("_invalid", invalid)
         .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint"))
         .withColumn("month", single_month(F.coalesce(F.col("_months"), F.array())))
@@ -177,15 +163,8 @@ def import_check(raw: DataFrame, deliveries: DataFrame, store: DataFrame) -> Dat
         .when(F.coalesce(F.col("_id_stored"), F.lit(False)), "id_stored")
     )
     judged = files.select("source_file", "rows", "month", early.alias("_early"))
-    candidates = judged.where(F.col("_early").isNull())
-    shared_months = (
-        candidates.groupBy("month")
-        .agg(F.count(F.lit(1)).alias("_files"))
-        .where(F.col("_files") > 1)
-        .select("month", F.lit(True).alias("_repeated"))
-    )
-    final = judged.join(shared_months, "month", "left")
-    verdict = F.coalesce(
-        F.col("_early"), F.when(F.coalesce(F.col("_repeated"), F.lit(False)), "month_repeated"), F.lit("ok")
-    )
-    return final.select("source_file", "rows", "month", verdict.alias("verdict"))
+    # Files still in the running for a month, counted per month over the
+    # per-file rows (a month holds one row per file, never events).
+    contenders = F.count(F.when(F.col("_early").isNull(), F.lit(1))).over(Window.partitionBy("month"))
+    verdict = F.coalesce(F.col("_early"), F.when(contenders > 1, "month_repeated"), F.lit("ok"))
+    return judged.select("source_file", "rows", "month", verdict.alias("verdict"))
