@@ -24,12 +24,24 @@ def _ranked(values: DataFrame, ascending: bool) -> DataFrame:
 
 
 def dataset_values(fact: DataFrame) -> DataFrame:
-    """Filter choices: ports ascending and months newest first, with their positions."""
-    ports = _ranked(fact.select(F.col("port").alias("value")).distinct(), True)
-    months = _ranked(fact.select(F.col("activity_month").alias("value")).distinct(), False)
-    return ports.select(F.lit("port").alias("kind"), "value", "position").unionByName(
-        months.select(F.lit("month").alias("kind"), "value", "position")
+    """Filter choices: ports ascending and months newest first, with their positions.
+
+    One scan: each row offers its port and its month as (kind, value) pairs,
+    which are made distinct (map-side first) and ranked per kind -- a few
+    hundred values per kind at most.
+    """
+    pairs = fact.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("port").alias("kind"), F.col("port").alias("value")),
+                F.struct(F.lit("month").alias("kind"), F.col("activity_month").alias("value")),
+            )
+        ).alias("p")
+    ).select("p.*").distinct()
+    order = Window.partitionBy("kind").orderBy(
+        F.when(F.col("kind") == "port", F.col("value")).asc(), F.when(F.col("kind") == "month", F.col("value")).desc()
     )
+    return pairs.select("kind", "value", F.row_number().over(order).alias("position"))
 
 
 def dataset_months(fact: DataFrame) -> DataFrame:
