@@ -13,7 +13,6 @@ WHITE_SPACE_CHARS = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-_EDGE_SPACE = f"^[{WHITE_SPACE_CHARS}]+|[{WHITE_SPACE_CHARS}]+$"
 _FIRST_TOKEN = f"^([^{WHITE_SPACE_CHARS}]+)"
 
 
@@ -21,9 +20,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as single characters, for Spark's character-set trim.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    A character-set trim (a scan from both ends) rather than a regular
+    expression: it runs on every text column of every export row.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing_text(stripped: Column) -> Column:
