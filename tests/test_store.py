@@ -293,3 +293,18 @@ def test_csv_line_numbers_hold_across_splits(spark, workdir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == expected
+
+
+def test_bulk_import_counts_rows_removed_as_repeats(spark, small_folder, workdir):
+    # Made-up export: two id-less copies of one event (the later one has the nearer previous date) and one more row.
+    rows = [
+        raw_event(PREV_TGLSTATUS="01/06/2026"),
+        raw_event(NO_CONTAINER=" test1234567 ", PREV_TGLSTATUS="09/06/2026"),
+        raw_event(NO_HISTORY="H77", NO_CONTAINER="TEST7654321"),
+    ]
+    raw = raw_frame(spark, rows, "2026-06.csv")
+    store = MonthStore(spark, f"{workdir}/managed")
+    result = store.import_months(raw, deliveries_of(spark, ["2026-06.csv"]), rules_frame(spark, small_folder), ingested_at=STAMP)
+    assert (result["added_events"], result["rows_removed"], result["total_events"]) == (2, 1, 2)
+    kept = {r["event_id"][:4]: r["container_no"] for r in store.events().collect()}
+    assert kept == {"SYN-": "test1234567", "H77": "TEST7654321"}
