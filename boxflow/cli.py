@@ -79,8 +79,10 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(argv)
     spark = build_session(app_name="boxflow-cli")
-    result = run(spark, sys.argv[1:] if argv is None else argv)
+    result = run(spark, argv)
     print(json.dumps({k: _plain(v) for k, v in result.items()}))
 
 
