@@ -287,3 +287,21 @@ def test_successors_of_a_hot_container_spread_over_partitions(spark):
             nxt = want[r["event_id"]]
             expected[(r["port"], r["activity_month"])] = (d + 1, m + (nxt is not None), t + ((nxt - r["activity_date"]).days if nxt else 0))
     assert dwell == {k: (d, m, t if m else None) for k, (d, m, t) in expected.items()}
+
+
+def test_vessel_calls_count_only_vessel_moves_of_known_voyages(spark):
+    import datetime as dt
+
+    rows = [
+        {**MUAT_FULL, "activity_date": dt.datetime(2026, 6, 1), "teu": 2},
+        {**MUAT_FULL, "activity_date": dt.datetime(2026, 6, 3)},
+        {**BONGKAR_FULL, "activity_date": dt.datetime(2026, 6, 2)},
+        {**BONGKAR_FULL, "vessel_voyage": "UNKNOWN"},
+        {"activity_name": "STUFFING DALAM", "activity_group": "Stuffing", "activity_date": dt.datetime(2026, 6, 20)},
+    ]
+    calls = metrics.vessel_calls(fact_frame(spark, rows)).collect()
+    assert len(calls) == 1
+    call = calls[0]
+    assert (call["port"], call["vessel_voyage"], call["call_days"]) == ("MKS", "TBI-13/2026", 3)
+    assert (call["boxes_loaded"], call["boxes_discharged"], call["teu_loaded"], call["teu_discharged"]) == (2, 1, 3, 1)
+    assert call["boxes_per_day"] == pytest.approx(1.0)
