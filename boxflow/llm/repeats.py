@@ -15,9 +15,9 @@ from boxflow.llm.runs import front_code, front_decode, merge_runs
 
 PASSAGE_BYTES = 200
 GRAM_BYTES = 16
-RUN_BYTES = 16_000_000
+RUN_BYTES = 8_000_000
 SLICE_BYTES = 1_000_000
-PART_BYTES = 16_000_000
+PART_BYTES = 6_000_000
 SAMPLE_DOCS = 2_000
 LEVEL = 3
 
