@@ -103,7 +103,7 @@ def without_spans(text: str, spans: list[dict]) -> str:
 def _merged(spans: list[dict], more: np.ndarray) -> list[dict]:
     """Sorted ranges with overlapping and touching ones joined."""
     out: list[dict] = []
-    for start, end in sorted([(s["start"], s["end"]) for s in spans] + more.tolist()):
+    for start, end in sorted([[s["start"], s["end"]] for s in spans] + more.tolist()):
         if out and start <= out[-1]["end"]:
             out[-1]["end"] = max(out[-1]["end"], end)
         else:
