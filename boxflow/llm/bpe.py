@@ -8,7 +8,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ LATIN_ONLY = re.compile(f"[\\x00-{chr(LATIN_END - 1)}]*")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LEAF_CHARS = 256
 WINDOW_TOKENS = 4
-CACHE_WORDS = 300_000
+CACHE_WORDS = 100_000
 SPLIT_BY_RULES = " "
 
 
@@ -55,7 +55,7 @@ class WordBpe:
         self.special = re.compile(f"({'|'.join(map(re.escape, self.special_tokens))})") if self.special_tokens else None
         bare = spec | {"truncation": None, "padding": None, "added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
         self.last = Tokenizer.from_str(json.dumps(bare))
-        self.inner = Tokenizer.from_str(json.dumps(bare | {"model": spec["model"] | {"end_of_word_suffix": None}}))
+        self.path, self.bare = path, {k: v for k, v in bare.items() if k != "model"}
         self.word_end = spec["model"]["end_of_word_suffix"] or ""
         self.leaf_chars = leaf_chars
         self.latin = _latin_words() if WORD_PATTERN in json.dumps(spec["pre_tokenizer"], ensure_ascii=False).replace("\\\\", "\\") else None
@@ -64,13 +64,20 @@ class WordBpe:
         self.known: dict[str, bytes] = {}
         self._forget()
 
+    @cached_property
+    def inner(self) -> Tokenizer:
+        """Encodes stretches that don't end a word; built when the first long one turns up."""
+        with open(self.path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        return Tokenizer.from_str(json.dumps(self.bare | {"model": model | {"end_of_word_suffix": None}}))
+
     def _encode(self, parts: list[str], ends_word: bool) -> list[list[int]]:
         """Ids of unsplit parts, in parallel; only the last may end a word."""
         ids = [e.ids for e in self.inner.encode_batch(parts[:-1] if ends_word else parts, add_special_tokens=False)]
         return ids + [self.last.encode(parts[-1], add_special_tokens=False).ids] if ends_word else ids
 
     def _text(self, ids: list[int]) -> str:
-        return "".join(map(self.inner.id_to_token, ids))
+        return "".join(map(self.tokens.__getitem__, ids))
 
     def encode_long(self, piece: str) -> list[int]:
         """Encode an unsplit stretch as a tree of halves.
@@ -161,7 +168,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer_path)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
                 both = [(ids, bpe.decode(ids).encode()) for ids in bpe.encode_batch(part.column("text").to_pylist())]
                 if digests:
                     columns = [

@@ -16,7 +16,7 @@ from boxflow.llm.fm_index import SEPARATOR, FmIndex
 from boxflow.llm.frames import keyed_text
 
 WINDOW_WORDS = 10
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 400_000
 BLOCK_BYTES = 16_000_000
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII; case of ASCII letters is ignored.
