@@ -70,9 +70,10 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
     if args.command == "import":
         store = MonthStore(spark, args.managed, args.published)
         raw = scan_raw_csv(spark, args.exports)
-        files = sorted(r["source_file"] for r in raw.select("source_file").distinct().collect())
-        return store.import_months(raw, deliveries_from_files(spark, args.exports), read_rules(spark, args.rules),
-                                   files=files, mode=args.mode)
+        deliveries = deliveries_from_files(spark, args.exports)
+        # Named by the delivery list, not by the rows: an export without rows has to fail the import.
+        files = sorted(r["file_name"] for r in deliveries.select("file_name").distinct().collect())
+        return store.import_months(raw, deliveries, read_rules(spark, args.rules), files=files, mode=args.mode)
     if args.command == "publish":
         return MonthStore(spark, args.managed, args.published).publish()
     return {"month": args.month, "events": MonthStore(spark, args.managed).delete_month(args.month)}

@@ -41,7 +41,7 @@ def grade(c: str) -> str:
 
 
 def parse_time(c: str) -> str:
-    y = f"regexp_replace({strip(c)}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})', '\\3-\\2-\\1')"
+    y = f"regexp_replace({strip(c)}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})( [0-9:]*)?$', '\\3-\\2-\\1\\4')"
     shape = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( ([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9])?)?"
     return f"(CASE WHEN regexp_full_match({y}, '{shape}') AND substr({y}, 1, 4) <> '0000' THEN try_cast({y} AS TIMESTAMP) END)"
 

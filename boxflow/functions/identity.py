@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boxflow.functions.dates import parse_event_time
+from boxflow.functions.dates import parse_event_time, time_text
 from boxflow.functions.text import strip_text
 from boxflow.schema import NULL_TOKENS
 
@@ -38,8 +38,8 @@ def synthetic_id_of(container: Column, state: Column, stamp: Column, date: Colum
         KEY_SEPARATOR,
         F.upper(container),
         F.upper(state),
-        F.date_format(stamp, "yyyy-MM-dd'T'HH:mm:ss"),
-        F.date_format(date, "yyyy-MM-dd"),
+        time_text(stamp, "second"),
+        time_text(date, "day"),
     )
     return F.when(key_complete(container, state, stamp, date), F.concat(F.lit("SYN-"), F.sha2(key, 256)))
 

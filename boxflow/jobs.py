@@ -32,7 +32,7 @@ from boxflow.sources.fact import dataset_version as version_rows
 from boxflow.sources.fact import last_refreshed as refreshed_rows
 from boxflow.sources.fact import scan_fact as read_fact
 from boxflow.sources.raw import scan_raw_events as raw_rows
-from boxflow.sources.tables import read_table, spread_over_cores, table_path
+from boxflow.sources.tables import read_table, table_path
 
 # Ingestion time stamped on facts built by the table jobs; a fixed value keeps
 # their output reproducible run to run.
@@ -40,7 +40,7 @@ FIXED_INGESTED_AT = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_rows(spread_over_cores(read_table(spark, folder, "status_log")))
+    return raw_rows(read_table(spark, folder, "status_log"))
 
 
 def rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,11 +369,11 @@ FROM published_events
 def comparison_window(first: str, last: str) -> tuple[str, str]:
     """Current window for a whole-table comparison: the later half of the month span.
 
-    The previous window (equally long, just before) then covers the earlier
-    half, so together they read the whole table.
+    An odd span is rounded up, so that with the equally long window just before it every
+    month of the table is read.
     """
     span = metrics._months_between(first, last) + 1
-    length = max(span // 2, 1)
+    length = (span + 1) // 2
     return metrics._add_months(last, -(length - 1)), last
 
 
@@ -387,7 +387,7 @@ def kpi_comparison(spark: SparkSession, folder: str, ports: Ports = None, start:
 
 KPI_COMPARISON_SQL = f"""
 WITH b AS ({SPAN_SQL}),
-w AS (SELECT {q.month_index('hi')} AS e, greatest(({q.month_index('hi')} - {q.month_index('lo')} + 1) // 2, 1) AS len FROM b),
+w AS (SELECT {q.month_index('hi')} AS e, ({q.month_index('hi')} - {q.month_index('lo')} + 2) // 2 AS len FROM b),
 k AS (SELECT {q.month_of_index('e - len + 1')} AS cs, {q.month_of_index('e')} AS ce, {q.month_of_index('e - 2 * len + 1')} AS ps FROM w),
 t AS (SELECT {_kpi_sums_sql("activity_month >= k.cs", "_cur")}, {_kpi_sums_sql("activity_month < k.cs", "_prev")}
       FROM published_events, k WHERE activity_month BETWEEN k.ps AND k.ce),
@@ -868,30 +868,30 @@ def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
 BUILD_DATASET_SQL = BUILD_FACT_SQL
 
 
-def _report_location(spark: SparkSession, folder: str):
+def _report_location(spark: SparkSession, folder: str, ports: Ports, start: str | None, end: str | None):
     from boxflow.plans.report import write_branch_report
     from boxflow.session import new_work_path
 
     fact = published(spark, folder)
-    start, end = metrics.window_of(fact)
-    return write_branch_report(spark, fact, None, start, end, new_work_path(spark, "report"))
+    start, end = _span(fact, start, end)
+    return write_branch_report(spark, fact, ports, start, end, new_work_path(spark, "report"))
 
 
-def branch_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the overview and the per-branch detail of the whole table; return the overview."""
+def branch_report(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Write the overview and the per-branch detail (default: of the whole table); return the overview."""
     from boxflow.plans.report import read_overview
 
-    return read_overview(spark, _report_location(spark, folder).overview)
+    return read_overview(spark, _report_location(spark, folder, ports, start, end).overview)
 
 
 BRANCH_REPORT_SQL = REPORT_OVERVIEW_SQL
 
 
-def report_detail(spark: SparkSession, folder: str) -> DataFrame:
+def report_detail(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:
     """Write the branch report and return its detail table, read back from the branch folders."""
     from boxflow.plans.report import read_detail
 
-    return read_detail(spark, _report_location(spark, folder).detail)
+    return read_detail(spark, _report_location(spark, folder, ports, start, end).detail)
 
 
 REPORT_DETAIL_SQL = f"""
@@ -907,6 +907,5 @@ def dashboard_refresh(spark: SparkSession, folder: str, ports: Ports = None, sta
 
     fact = published(spark, folder)
     if start is None:
-        first, last = metrics.window_of(fact)
-        start, end = comparison_window(first, last)
+        start, end = metrics.window_of(fact)
     return refresh(spark, fact, ports, start, end)

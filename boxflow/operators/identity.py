@@ -131,7 +131,7 @@ def keep_identified(prepared: DataFrame, rejected_files: DataFrame, payload: lis
     )
     candidates = prepared.where(F.col("_missing"))
     previous_ok = F.col("_previous_time").isNotNull() & (F.col("_previous_time") <= F.col("_event_time"))
-    distance = F.abs(F.timestamp_diff("MICROSECOND", F.col("_previous_time"), F.col("_event_time")))
+    distance = F.abs(F.col("_event_time") - F.col("_previous_time"))
     preference = F.struct(
         F.when(previous_ok, 0).otherwise(1).alias("_rank"),
         distance.isNull().alias("_no_distance"),

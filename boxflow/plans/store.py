@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow import fs
-from boxflow.functions.labels import format_month
+from boxflow.functions.labels import period_label
 from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
@@ -222,7 +222,7 @@ class MonthStore:
             fs.rename(self.spark, month_folder(staging, month), month_folder(self.managed, month))
         finally:
             fs.delete_created(self.spark, staging)
-        return ImportSummary(month, format_month(month), written, containers, file_name)
+        return ImportSummary(month, period_label(month, month), written, containers, file_name)
 
     def delete_month(self, month: str) -> int:
         """Remove one month; return how many events it held. An absent month is an error."""
@@ -265,7 +265,7 @@ class MonthStore:
                 raise
         finally:
             fs.delete_created(self.spark, staging)
-        return ImportSummary(month, format_month(month), written, containers, file_name)
+        return ImportSummary(month, period_label(month, month), written, containers, file_name)
 
     # -- whole store -------------------------------------------------------------
     def publish(self) -> dict:

@@ -41,12 +41,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be shared storage (HDFS, object store); it is read from
-    the session. Only when it is unset, as in local runs and tests, a folder of
-    our own is created. The folder is also made the context's checkpoint folder
+    the session. Only a local session may leave it unset and gets a temporary folder; on a
+    cluster that would be a different disk on every machine, so it is an error. The folder is also made the context's checkpoint folder
     (when none is set) so ``DataFrame.checkpoint`` writes there.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to storage that all machines of the cluster share")
     if not folder:
         folder = tempfile.mkdtemp(prefix="boxflow-")
     if not context.getCheckpointDir():

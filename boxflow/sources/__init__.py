@@ -1,8 +1,8 @@
 """Readers: export rows (raw events), delivery lists and stored event datasets."""
 
 from boxflow.sources.fact import FactReader, dataset_version, last_refreshed, scan_fact
-from boxflow.sources.raw import deliveries_from_files, require_columns, scan_raw_csv, scan_raw_events
-from boxflow.sources.tables import read_table, spread_over_cores
+from boxflow.sources.raw import check_header, deliveries_from_files, scan_raw_csv, scan_raw_events
+from boxflow.sources.tables import read_table
 
 __all__ = [
     "FactReader",
@@ -10,9 +10,8 @@ __all__ = [
     "deliveries_from_files",
     "last_refreshed",
     "read_table",
-    "require_columns",
+    "check_header",
     "scan_fact",
     "scan_raw_csv",
     "scan_raw_events",
-    "spread_over_cores",
 ]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +16,11 @@ class MissingColumnsError(ValueError):
     """An export lacks required columns."""
 
 
-def require_columns(columns: Iterable[str], required: Iterable[str] = RAW_COLUMNS) -> None:
-    """Raise naming the missing required columns in sorted order."""
-    missing = sorted(set(required).difference(columns))
-    if missing:
-        raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
+def check_header(found: Iterable[str], source: str = "the export", needed: Iterable[str] = RAW_COLUMNS) -> None:
+    """Raise if any needed column is absent from a header."""
+    present = set(found)
+    if absent := [c for c in sorted(needed) if c not in present]:
+        raise MissingColumnsError(f"{source} has no column {', '.join(absent)}")
 
 
 def scan_raw_events(rows: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def scan_raw_events(rows: DataFrame) -> DataFrame:
     ``rows`` is a table of export lines (one row per CSV line, values as text).
     Extra columns are dropped; values are passed through unchanged.
     """
-    require_columns(rows.columns, ("source_file", "source_line", *RAW_COLUMNS))
+    check_header(rows.columns, needed=("source_file", "source_line", *RAW_COLUMNS))
     return rows.select(
         F.col("source_file").cast("string"),
         F.col("source_line").cast("bigint"),
@@ -35,22 +37,51 @@ def scan_raw_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def scan_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def csv_by_header(spark: SparkSession, paths: str | list[str], line_breaks: bool = False) -> DataFrame:
+    """Rows of export CSV files, every value found by the name in its own file's header.
+
+    Files may order their columns differently and have extra ones; a required column missing
+    from any file is an error that names the file. Quoted values may hold commas, doubled quotes
+    and, with ``line_breaks``, line breaks; such files can't be split, so each is read by one task.
+    The header lines, one per file, are read first, and files with equal headers are read together.
+    """
+    reader = spark.read.option("inferSchema", False).option("escape", '"').option("multiLine", line_breaks)
+    files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        header = tuple(reader.option("header", True).csv(_literal(file)).columns)
+        check_header(header, file.rpartition("/")[2])
+        by_header.setdefault(header, []).append(_literal(file))
+    if not by_header:
+        raise FileNotFoundError(f"no export files in {paths}")
+    groups = []
+    for header, same in by_header.items():
+        schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in header)
+        rows = reader.schema(schema).option("header", True).option("enforceSchema", True).csv(same)
+        groups.append(rows.select(*(F.col(c) for c in RAW_COLUMNS), F.col("_metadata").alias("_file")))
+    return reduce(DataFrame.unionAll, groups)
+
+
+def _literal(path: str) -> str:
+    """A path whose characters all stand for themselves where patterns are allowed."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def scan_raw_csv(spark: SparkSession, paths: str | list[str], line_breaks: bool = False) -> DataFrame:
     """Read export CSV files (header line first) into the raw row layout.
 
-    Every column is read as text (no inference). ``source_file`` is the file name
-    and ``source_line`` the line number, counting the header as line 1. Line
-    numbers are computed without sending a file to one task: rows are counted per
-    input split, split offsets are summed per file, and each row adds its offset.
+    Every column is read as text (no inference), by name (see :func:`csv_by_header`). ``source_file``
+    is the file name and ``source_line`` the number of the record, counting the header as 1; without
+    line breaks inside values that is the line number. Records are numbered without sending a
+    file to one task: they are counted per input split, split offsets are summed per file, and
+    each row adds its offset.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-    frame = reader.csv(paths)
-    require_columns(frame.columns)
+    frame = csv_by_header(spark, paths, line_breaks)
     located = frame.select(
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in RAW_COLUMNS],
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
+        *RAW_COLUMNS,
+        F.col("_file.file_name").alias("source_file"),
+        F.col("_file.file_path").alias("_path"),
+        F.col("_file.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
     splits = located.groupBy("_path", "_block").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))

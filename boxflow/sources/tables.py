@@ -12,19 +12,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` (e.g. ``status_log``) from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_over_cores(frame: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a read yields fewer splits than the cluster has cores.
-
-    A Parquet file is split by row group, so a file written as one large row
-    group is read by a single task however many cores wait. Export rows carry
-    heavy per-row work (text cleaning, date parsing, hashing), so such input
-    is dealt round-robin to every core first. Input that already arrives in
-    enough splits -- the normal case for a large table -- is left as it is and
-    costs no extra shuffle.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores)

@@ -11,7 +11,7 @@ from boxflow.operators import report
 
 @pytest.fixture(scope="module")
 def folder():
-    from conftest import data_root
+    from boxrows import data_root
 
     return f"{data_root()}/sf0.01"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from boxflow import jobs
-from conftest import duck_rows, rows_of
+from boxrows import duck_rows, rows_of
 
 PAIRS = sorted(
     name[: -len("_SQL")].lower()

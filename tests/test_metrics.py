@@ -11,7 +11,7 @@ from boxflow.operators import approx, matrix, metrics, report
 from boxflow.operators.filters import filter_events, normalise_ports
 from boxflow.plans.dashboard import dashboard_refresh
 from boxflow.schema import KPI_COLUMNS
-from conftest import fact_frame
+from boxrows import fact_frame
 
 MUAT_FULL = {"activity_name": "MUAT FULL", "activity_group": "Muat", "load_condition": "Full"}
 BONGKAR_FULL = {"activity_name": "BONGKAR FULL", "activity_group": "Bongkar", "load_condition": "Full",
@@ -302,6 +302,6 @@ def test_vessel_calls_count_only_vessel_moves_of_known_voyages(spark):
     calls = metrics.vessel_calls(fact_frame(spark, rows)).collect()
     assert len(calls) == 1
     call = calls[0]
-    assert (call["port"], call["vessel_voyage"], call["call_days"]) == ("MKS", "TBI-13/2026", 3)
+    assert (call["port"], call["vessel_voyage"], call["call_days"]) == ("MKS", "KLM-47/2026", 3)
     assert (call["boxes_loaded"], call["boxes_discharged"], call["teu_loaded"], call["teu_discharged"]) == (2, 1, 3, 1)
     assert call["boxes_per_day"] == pytest.approx(1.0)

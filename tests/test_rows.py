@@ -8,14 +8,14 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from boxflow.functions.labels import format_month, period_label
+from boxflow.functions.labels import period_label
 from boxflow.operators.classify import classify_activity
 from boxflow.operators.clean import clean_events, container_size, parse_event_dates
 from boxflow.operators.fact import build_fact, validate_events
 from boxflow.operators.identity import event_identity, synthetic_event_id_rows
-from boxflow.schema import FACT_COLUMNS
-from boxflow.sources.raw import MissingColumnsError, require_columns
-from conftest import raw_event, raw_frame, rules_frame
+from boxflow.schema import RAW_COLUMNS, FACT_COLUMNS
+from boxflow.sources.raw import MissingColumnsError, check_header
+from boxrows import raw_event, raw_frame, rules_frame
 
 
 def by_line(frame, *columns):
@@ -26,7 +26,7 @@ def test_clean_text_voyage_grade_cargo(spark):
     raw = raw_frame(
         spark,
         [
-            raw_event(VVOY_="TBI-13/2026 MKS-BMS", CONTGRADE="A", CARGOALIAS="RICE", CURRPORT=" mks "),
+            raw_event(VVOY_="KLM-47/2026 MKS-BPN", CONTGRADE="A", CARGOALIAS="RICE", CURRPORT=" mks "),
             raw_event(VVOY_="", CONTGRADE=" b ", CARGOALIAS="", CURRPORT="-"),
             raw_event(VVOY_="-", CONTGRADE="D", CARGOALIAS="NULL", CURRPORT="N/A"),
             raw_event(VVOY_="   KZO-23/2025 DHZ-EGH", CONTGRADE="", CARGOALIAS=" Beras ", CURRPORT=" SUB　"),
@@ -35,7 +35,7 @@ def test_clean_text_voyage_grade_cargo(spark):
     )
     got = by_line(clean_events(raw), "vessel_voyage", "grade", "cargo", "port")
     assert got == {
-        2: ("TBI-13/2026", "A", "RICE", "mks"),
+        2: ("KLM-47/2026", "A", "RICE", "mks"),
         3: ("UNKNOWN", "B", "UNKNOWN CARGO", "UNKNOWN"),
         4: ("UNKNOWN", "Other", "UNKNOWN CARGO", "UNKNOWN"),
         5: ("KZO-23/2025", "Other", "Beras", "SUB"),
@@ -111,7 +111,7 @@ def test_synthetic_id_is_sha256_of_the_key(spark):
         ],
     )
     got = by_line(synthetic_event_id_rows(raw), "event_id", "valid")
-    want = expected_synthetic("TEST1234567", "FOB", "2026-06-10T12:00:00", "2026-06-10")
+    want = expected_synthetic("BXFU4821390", "FOB", "2026-06-10T12:00:00", "2026-06-10")
     assert got == {2: (want, True), 3: (want, True), 5: (None, False), 6: (None, False)}
 
 
@@ -134,7 +134,7 @@ def test_best_row_per_synthetic_id(spark, pairs, kept):
     assert len(out) == 1
     chosen = rows[out[0]["source_line"] - 2]
     assert chosen["PREV_STATE"] == kept
-    assert out[0]["event_id"] == expected_synthetic("TEST1234567", "FTL", "2026-06-10T12:00:00", "2026-06-10")
+    assert out[0]["event_id"] == expected_synthetic("BXFU4821390", "FTL", "2026-06-10T12:00:00", "2026-06-10")
 
 
 def test_identity_folds_case_in_the_key_only(spark, small_folder):
@@ -158,7 +158,7 @@ def test_identity_handles_each_file_alone_and_rejects_bad_files(spark):
     ]
     raw = raw_frame(spark, [{**r, "source_line": i + 2} for i, r in enumerate(rows)])
     ids = sorted((r["source_file"], r["event_id"]) for r in event_identity(raw).collect())
-    syn = expected_synthetic("TEST1234567", "FOB", "2026-06-10T12:00:00", "2026-06-10")
+    syn = expected_synthetic("BXFU4821390", "FOB", "2026-06-10T12:00:00", "2026-06-10")
     assert ids == [("a.csv", "H1"), ("a.csv", "H2"), ("a.csv", syn), ("a.csv", "UNKNOWN"), ("b.csv", syn)]
     checks = {(r["source_file"], r["check_id"]) for r in validate_events(raw).collect()}
     assert ("c.csv", "V4") in checks and ("d.csv", "V3") in checks
@@ -207,9 +207,7 @@ def test_build_fact_projects_the_stored_schema(spark, small_folder):
 
 def test_required_columns_are_checked():
     with pytest.raises(MissingColumnsError, match="CTSTAMP, VVOY_"):
-        require_columns([c for c in ("NO_HISTORY", "NO_CONTAINER") if c] + ["BOOKNO", "CTGLSTATUS", "PREV_TGLSTATUS",
-                                                                          "PREV_STATE", "CURRSTATE", "CURRPORT", "CURRCY",
-                                                                          "CONT_TYPE", "CONTGRADE", "CARGOALIAS"])
+        check_header(c for c in RAW_COLUMNS if c not in ("VVOY_", "CTSTAMP"))
 
 
 def test_month_labels(spark):
@@ -217,26 +215,14 @@ def test_month_labels(spark):
     from boxflow.functions.labels import month_label
 
     assert [r[0] for r in frame.select(month_label(F.col("m"))).collect()] == ["Mei 2026", "Agu 2026", "Des 2025", None]
-    assert format_month("2026-01") == "Jan 2026"
+    assert period_label("2026-01", "2026-01") == "Jan 2026"
     assert period_label("2026-05", "2026-05") == "Mei 2026"
     assert period_label("2026-05", "2026-06") == "Mei 2026 - Jun 2026"
 
 
-def test_spreading_changes_only_the_partitioning(spark):
-    from boxflow.sources.tables import spread_over_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    spread = spread_over_cores(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread_over_cores(many) is many
-
-
 def test_late_rows_name_the_other_months_of_a_file(spark):
     from boxflow.operators.quality import late_rows
-    from conftest import fact_frame
+    from boxrows import fact_frame
 
     rows = (
         [raw_event(source_file="a.csv", CTGLSTATUS="10/06/2026")] * 3
@@ -249,3 +235,54 @@ def test_late_rows_name_the_other_months_of_a_file(spark):
     store = fact_frame(spark, [{"activity_month": "2026-05"}])
     got = sorted(tuple(r) for r in late_rows(raw, store).collect())
     assert got == [("a.csv", "2026-06", "2026-05", 2, True), ("b.csv", "2026-07", "2026-08", 1, False)]
+
+
+def test_dates_with_longer_years_are_rejected(spark):
+    from boxflow.functions.dates import parse_event_time
+
+    rows = spark.createDataFrame([("1/6/2026",), ("1/6/20265",), ("1/6/2026 5:07",), ("1/6/2026x",)], "t string")
+    got = [r[0] for r in rows.select(parse_event_time("t")).collect()]
+    assert got == [dt.datetime(2026, 6, 1), None, dt.datetime(2026, 6, 1, 5, 7), None]
+
+
+def test_synthetic_ids_ignore_the_session_zone(spark):
+    from boxflow.functions.identity import synthetic_event_id
+
+    # 02:30 does not exist in New York on this day.
+    rows = spark.createDataFrame([("BXFU4821390", "FOB", "08/03/2026 02:30", "08/03/2026")], "c string, s string, t string, d string")
+    ids = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            ids.append(rows.select(synthetic_event_id(F.col("c"), F.col("s"), F.col("t"), F.col("d"))).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ids[0] == ids[1]
+
+
+def test_csv_values_are_found_by_name(spark, workdir):
+    import csv
+
+    from boxflow.sources.raw import scan_raw_csv
+
+    values = {**raw_event(CARGOALIAS='BERAS "SUPER", PUTIH'), "REMARKS": 'two\nlines, "quoted"'}
+    for name, columns in (("a.csv", list(values)), ("b.csv", list(values)[::-1])):
+        with open(f"{workdir}/{name}", "w", newline="") as file:
+            out = csv.DictWriter(file, columns)
+            out.writeheader()
+            out.writerows([values, values])
+    got = scan_raw_csv(spark, workdir, line_breaks=True).collect()
+    assert sorted((r["source_file"], r["source_line"]) for r in got) == [("a.csv", 2), ("a.csv", 3), ("b.csv", 2), ("b.csv", 3)]
+    assert all((r[c] or "") == values[c] for r in got for c in RAW_COLUMNS)
+    with open(f"{workdir}/c.csv", "w") as file:
+        file.write("NO_HISTORY,BOOKNO\n")
+    with pytest.raises(MissingColumnsError, match="c.csv"):
+        scan_raw_csv(spark, workdir)
+
+
+def test_comparison_reads_every_month():
+    from boxflow.jobs import comparison_window
+
+    assert comparison_window("2023-12", "2025-06") == ("2024-09", "2025-06")
+    assert comparison_window("2025-01", "2025-04") == ("2025-03", "2025-04")
+    assert comparison_window("2025-01", "2025-01") == ("2025-01", "2025-01")

@@ -20,7 +20,7 @@ from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS
 from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
 from boxflow.sources.raw import scan_raw_csv
 from boxflow.streaming.ingest import IngestTargets, run_ingest
-from conftest import fact_frame, raw_event, raw_frame, rows_of, rules_frame
+from boxrows import fact_frame, raw_event, raw_frame, rows_of, rules_frame
 
 STAMP = dt.datetime(2026, 7, 1, 9, 0, 0)
 
