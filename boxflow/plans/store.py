@@ -1,125 +1,47 @@
 """Month-partitioned event stores and the jobs that change them.
 
-A store is a folder of Parquet files laid out one sub-folder per month
-(``activity_month=yyyy-MM/``), zstd-compressed, readable by any Spark or
-Parquet reader. Changes are staged first and made visible by renames:
-
-* new rows are written to a staging folder whose name starts with ``_`` inside
-  the store (readers skip such folders), checked there, and each finished month
-  folder is renamed into place -- readers see a month entirely or not at all;
-* a whole store is replaced by writing a complete copy next to it and swapping
-  the two folders; if anything fails before the swap the old store is untouched;
-* a job never writes into the folder it is reading from;
-* nothing a caller handed in is ever removed: a replaced store is kept as a
-  hidden sibling folder (``.<name>.replaced-<id>``) and a deleted or reloaded
-  month is moved to a hidden folder inside the store (``_deleted-<id>``,
-  ``_replaced-<id>``). Readers skip both; a retention job of the operator's
-  choosing may remove them. Only staging folders a job made itself in the
-  same run are deleted by it.
-
-Writes go through Spark's commit protocol, so a lost executor only re-runs its
-tasks. Staging folders left by a stopped run are never visible to readers.
+Every change writes new month folders first and then makes them live in one step (see
+:mod:`boxflow.sources.versions`): readers see the store before or after a change, whatever fails and
+whenever. Nothing a caller handed in is ever removed or moved. Writes go through Spark's commit
+protocol, so a lost executor only re-runs its tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxflow import fs
 from boxflow.functions.labels import period_label
 from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, UNKNOWN
 from boxflow.sources.fact import dataset_version, scan_fact
-
-
-def month_folder(store: str, month: str) -> str:
-    return f"{store.rstrip('/')}/{MONTH_COLUMN}={month}"
-
-
-def _hidden(store: str, label: str) -> str:
-    return f"{store.rstrip('/')}/_{label}-{uuid.uuid4().hex[:12]}"
-
-
-def _sibling(path: str, label: str) -> str:
-    path = path.rstrip("/")
-    head, _, name = path.rpartition("/")
-    return f"{head}/.{name}.{label}-{uuid.uuid4().hex[:12]}"
+from boxflow.sources.versions import Months, live_record, make_live, read_months, write_months
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> int:
-    """Write fact rows as a month-partitioned zstd Parquet dataset; return the rows written.
+    """Write fact rows as a plain month-partitioned zstd Parquet dataset; return the rows that landed.
 
     Rows are rebalanced by month before writing (an adaptive repartition that
     splits large months across tasks and packs small ones), so each task
     writes few files and no month is funnelled through one task.
     """
-    counter = Observation("rows_written")
-    counted = fact.select(*FACT_COLUMNS).observe(counter, F.count(F.lit(1)).alias("rows"))
-    (
-        counted.hint("rebalance", MONTH_COLUMN)
-        .write.mode(mode)
-        .partitionBy(MONTH_COLUMN)
-        .option("compression", "zstd")
-        .parquet(path)
-    )
-    return _observed_rows(counter, fact.sparkSession, path)
-
-
-def _observed_rows(counter: Observation, spark: SparkSession, path: str) -> int:
-    """Rows counted while writing; a write of no rows reports no metrics, so count what landed."""
-    try:
-        return int(counter.get["rows"])
-    except Exception:
-        return scan_fact(spark, path).count() if fs.has_data_files(spark, path) else 0
-
-
-def check_written(spark: SparkSession, path: str, expected_rows: int) -> None:
-    """A staged dataset must read back with the fact schema and the rows written."""
-    if expected_rows == 0:
-        return
-    staged = scan_fact(spark, path)
-    found = staged.count()
-    if found != expected_rows:
-        raise CheckFailed(f"staged dataset {path} holds {found} rows, expected {expected_rows}")
-
-
-def swap_in(spark: SparkSession, staged: str, live: str) -> None:
-    """Make a complete staged dataset the live one; the old one stays on any failure.
-
-    The previous live dataset is kept in a hidden sibling folder, not removed.
-    """
-    backup = _sibling(live, "replaced")
-    had_live = fs.exists(spark, live)
-    if had_live:
-        fs.rename(spark, live, backup)
-    try:
-        fs.rename(spark, staged, live)
-    except Exception:
-        if had_live:
-            fs.rename(spark, backup, live)
-        raise
+    rows = fact.select(*FACT_COLUMNS).hint("rebalance", MONTH_COLUMN)
+    rows.write.mode(mode).partitionBy(MONTH_COLUMN).option("compression", "zstd").parquet(path)
+    return scan_fact(fact.sparkSession, path).count()
 
 
 def replace_dataset(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Replace the dataset at ``path`` with ``rows``: stage next to it, check, swap.
-
-    ``rows`` must not be read from ``path`` itself.
-    """
-    staged = _sibling(path, "staging")
-    try:
-        written = write_fact(rows, staged)
-        check_written(spark, staged, written)
-        swap_in(spark, staged, path)
-    finally:
-        fs.delete_created(spark, staged)
+    """Let the dataset at ``path`` consist of ``rows``, in one step; return how many there are."""
+    path = path.rstrip("/")
+    number, _ = live_record(spark, path)
+    months = write_months(rows, path)
+    written = read_months(spark, path, months).count()
+    make_live(spark, path, number, months)
     return written
 
 
@@ -147,9 +69,8 @@ def build_dataset(
 
 
 def stored_months(spark: SparkSession, store: str) -> list[str]:
-    """Months present in a store, from its folder names (no data is read)."""
-    prefix = f"{MONTH_COLUMN}="
-    return sorted(n[len(prefix):] for n in fs.list_subfolders(spark, store) if n.startswith(prefix))
+    """Months present in a store, from its record (no data is read)."""
+    return sorted(live_record(spark, store.rstrip("/"))[1]["months"])
 
 
 def _check_batch_ids(batch: DataFrame, store: DataFrame) -> None:
@@ -200,37 +121,38 @@ class MonthStore:
             raise CheckFailed(f"{file_name}: not delivered")
         return row["verdict"], row["month"]
 
-    def _stage_file(self, raw: DataFrame, rules: DataFrame, file_name: str, stamp: dt.datetime) -> tuple[str, DataFrame, int]:
-        rows = build_fact(raw.where(F.col("source_file") == file_name), rules, stamp)
-        staging = _hidden(self.managed, "staging")
-        written = write_fact(rows, staging)
-        check_written(self.spark, staging, written)
-        return staging, scan_fact(self.spark, staging), written
+    def _write_file(self, raw: DataFrame, rules: DataFrame, file_name: str, stamp: dt.datetime, others: DataFrame) -> tuple[Months, DataFrame]:
+        """Write the month of one file, unseen, and check its ids against ``others``."""
+        months = write_months(build_fact(raw.where(F.col("source_file") == file_name), rules, stamp), self.managed)
+        written = read_months(self.spark, self.managed, months)
+        _check_batch_ids(written, others)
+        return months, written
 
     def import_month(
         self, raw: DataFrame, deliveries: DataFrame, rules: DataFrame, file_name: str, ingested_at: dt.datetime | None = None
     ) -> ImportSummary:
         """Append the month of one export file after every check passes; does not publish."""
+        number, record = live_record(self.spark, self.managed)
         verdict, month = self._verdict_of(raw, deliveries, file_name, self.events())
         if verdict != "ok":
             error = DuplicateMonthError if verdict in ("month_stored", "month_repeated") else CheckFailed
             raise error(f"{file_name}: {verdict}")
-        staging, staged, written = self._stage_file(raw, rules, file_name, ingestion_time(ingested_at))
-        try:
-            _check_batch_ids(staged, self.events())
-            containers = staged.select("container_no").distinct().count()
-            fs.rename(self.spark, month_folder(staging, month), month_folder(self.managed, month))
-        finally:
-            fs.delete_created(self.spark, staging)
-        return ImportSummary(month, period_label(month, month), written, containers, file_name)
+        months, written = self._write_file(raw, rules, file_name, ingestion_time(ingested_at), self.events())
+        make_live(self.spark, self.managed, number, record["months"] | months)
+        return self._summary(month, written, file_name)
+
+    def _summary(self, month: str, written: DataFrame, file_name: str) -> ImportSummary:
+        events, containers = written.agg(F.count("*"), F.countDistinct("container_no")).first()
+        return ImportSummary(month, period_label(month, month), events, containers, file_name)
 
     def delete_month(self, month: str) -> int:
         """Remove one month; return how many events it held. An absent month is an error."""
-        folder = month_folder(self.managed, month)
-        if not fs.exists(self.spark, folder):
+        number, record = live_record(self.spark, self.managed)
+        months = record["months"]
+        if month not in months:
             raise ValueError(f"month {month} is not stored")
-        events = self.events().where(F.col(MONTH_COLUMN) == month).count()
-        fs.rename(self.spark, folder, month_folder(_hidden(self.managed, "deleted"), month))
+        events = read_months(self.spark, self.managed, {month: months.pop(month)}).count()
+        make_live(self.spark, self.managed, number, months)
         return events
 
     def reload_month(
@@ -238,57 +160,56 @@ class MonthStore:
     ) -> ImportSummary:
         """Replace a stored month by a new export file of the same month; does not publish.
 
-        The file is checked against the store without that month. The old month
-        folder is moved out and the new one in by two renames; if the second
-        fails the first is undone.
+        The file is checked against the store without that month.
         """
+        number, record = live_record(self.spark, self.managed)
         held = file_months(raw.where(F.col("source_file") == file_name)).where(F.col(MONTH_COLUMN).isNotNull())
-        months = [r[MONTH_COLUMN] for r in held.select(MONTH_COLUMN).distinct().collect()]
-        month = months[0] if len(months) == 1 else None
-        if month is None or month not in self.months():
+        found = [r[MONTH_COLUMN] for r in held.select(MONTH_COLUMN).distinct().collect()]
+        month = found[0] if len(found) == 1 else None
+        if month not in record["months"]:
             raise ValueError(f"{file_name}: does not hold exactly one stored month")
-        reduced = self.events().where(F.col(MONTH_COLUMN) != month)
-        verdict, _ = self._verdict_of(raw, deliveries, file_name, reduced)
+        others = self.events().where(F.col(MONTH_COLUMN) != month)
+        verdict, _ = self._verdict_of(raw, deliveries, file_name, others)
         if verdict != "ok":
             raise CheckFailed(f"{file_name}: {verdict}")
-        staging, staged, written = self._stage_file(raw, rules, file_name, ingestion_time(ingested_at))
-        trash = _hidden(self.managed, "replaced")
-        try:
-            _check_batch_ids(staged, reduced)
-            containers = staged.select("container_no").distinct().count()
-            live = month_folder(self.managed, month)
-            fs.rename(self.spark, live, month_folder(trash, month))
-            try:
-                fs.rename(self.spark, month_folder(staging, month), live)
-            except Exception:
-                fs.rename(self.spark, month_folder(trash, month), live)
-                raise
-        finally:
-            fs.delete_created(self.spark, staging)
-        return ImportSummary(month, period_label(month, month), written, containers, file_name)
+        months, written = self._write_file(raw, rules, file_name, ingestion_time(ingested_at), others)
+        make_live(self.spark, self.managed, number, record["months"] | months)
+        return self._summary(month, written, file_name)
 
     # -- whole store -------------------------------------------------------------
+    def _copies(self, months: Months) -> Months:
+        """Months as the published copy is to have them: those it lacks are written there, unseen.
+
+        Rows keep the layout of the folders they come from, so nothing is shuffled.
+        """
+        held = live_record(self.spark, self.published)[1]["months"]
+        same = {m: held[m] for m, e in months.items() if m in held and "version" in e and held[m].get("copy_of") == e["version"]}
+        lacking = {m: e for m, e in months.items() if m not in same}
+        if not lacking:
+            return same
+        copied = write_months(read_months(self.spark, self.managed, lacking), self.published, rebalance=False)
+        return same | {m: e | {"copy_of": lacking[m].get("version")} for m, e in copied.items()}
+
     def publish(self) -> dict:
         """Replace the published copy by the editable store; an empty store is an error."""
         if self.published is None:
             raise ValueError("this store has no published location")
-        if not fs.has_data_files(self.spark, self.managed):
+        months = live_record(self.spark, self.managed)[1]["months"]
+        if not months:
             raise ValueError("the editable store is empty; nothing to publish")
-        events = replace_dataset(self.spark, self.events(), self.published)
-        return {"events": events, "months": len(stored_months(self.spark, self.published)), "time": dt.datetime.now()}
+        number, _ = live_record(self.spark, self.published)
+        copies = self._copies(months)
+        make_live(self.spark, self.published, number, copies)
+        return {"events": self.published_events().count(), "months": len(copies), "time": dt.datetime.now()}
 
     def restore_managed(self) -> bool:
         """Create a missing editable store as a copy of the published one; True when created."""
-        if fs.has_data_files(self.spark, self.managed):
+        if self.months():
             return False
         replace_dataset(self.spark, self.published_events(), self.managed)
         return True
 
     # -- bulk import ---------------------------------------------------------------
-    def _journal_dir(self, files: list[str], mode: str) -> str:
-        key = uuid.uuid5(uuid.NAMESPACE_URL, json.dumps({"files": sorted(files), "mode": mode})).hex[:16]
-        return f"{self.managed}/_import-{key}"
-
     def import_months(
         self,
         raw: DataFrame,
@@ -300,26 +221,21 @@ class MonthStore:
     ) -> dict:
         """Import many export files, all or nothing, then publish.
 
-        A run that stopped can be started again with the same arguments: once
-        its staged months were checked the run is recorded as committed, and a
-        restart finishes moving exactly those months instead of importing again.
+        The months for both stores are written first; then each store changes in one step. The
+        editable store's record notes the import until the published copy has followed, so a run
+        that stopped in between is completed by starting it again with the same arguments.
         """
         if mode not in ("append", "replace"):
             raise ValueError("mode must be 'append' or 'replace'")
-        if files is not None:
-            journal = self._journal_dir(files, mode)
-            plan = fs.read_text(self.spark, f"{journal}/_COMMITTED")
-            if plan is not None:
-                return self._finish(json.loads(plan), mode)
+        asked = {"files": sorted(files) if files is not None else None, "mode": mode}
+        number, record = live_record(self.spark, self.managed)
+        if (begun := record.get("import")) and begun["asked"] == asked:
+            return self._finish(begun, mode)
         store = self.events() if mode == "append" else self.spark.createDataFrame([], FACT_SCHEMA)
         # One small row per delivered file: judged once, then used for every decision.
         judged = {r["source_file"]: r for r in self.verdicts(raw, deliveries, store).collect()}
         if files is None:
             files = sorted(name for name, r in judged.items() if r["verdict"] == "ok")
-            journal = self._journal_dir(files, mode)
-            plan = fs.read_text(self.spark, f"{journal}/_COMMITTED")
-            if plan is not None:
-                return self._finish(json.loads(plan), mode)
         if not files:
             raise CheckFailed("no export file to import")
         missing = sorted(set(files) - set(judged))
@@ -329,38 +245,40 @@ class MonthStore:
         if failing:
             error = DuplicateMonthError if any(judged[n]["verdict"] in ("month_stored", "month_repeated") for n in files) else CheckFailed
             raise error(f"files that may not be imported: {'; '.join(failing)}")
-        rows_read = sum(judged[name]["rows"] for name in files)
-        stamp = ingestion_time(ingested_at)
-        staging = f"{journal}/staged-{uuid.uuid4().hex[:12]}"
-        rows = build_fact(raw.where(F.col("source_file").isin(files)), rules, stamp)
-        written = write_fact(rows, staging)
-        check_written(self.spark, staging, written)
-        _check_batch_ids(scan_fact(self.spark, staging), store)
-        plan = {"staging": staging, "months": stored_months(self.spark, staging), "added": written,
-                "removed": rows_read - written}
-        fs.write_text(self.spark, f"{journal}/_COMMITTED", json.dumps(plan))
+        rows = build_fact(raw.where(F.col("source_file").isin(files)), rules, ingestion_time(ingested_at))
+        added = write_months(rows, self.managed)
+        written = read_months(self.spark, self.managed, added)
+        _check_batch_ids(written, store)
+        events = written.count()
+        months = added if mode == "replace" else record["months"] | added
+        plan = {
+            "asked": asked,
+            "after": number,
+            "months": months,
+            "copies": self._copies(months) if self.published else None,
+            "added_months": sorted(added),
+            "added": events,
+            "removed": sum(judged[name]["rows"] for name in files) - events,
+        }
         return self._finish(plan, mode)
 
     def _finish(self, plan: dict, mode: str) -> dict:
-        staging = plan["staging"]
-        if mode == "replace":
-            if fs.exists(self.spark, staging):
-                fresh = _sibling(self.managed, "staging")
-                fs.rename(self.spark, staging, fresh)
-                swap_in(self.spark, fresh, self.managed)
-        else:
-            for month in plan["months"]:
-                source = month_folder(staging, month)
-                if fs.exists(self.spark, source):
-                    fs.rename(self.spark, source, month_folder(self.managed, month))
-        published = self.publish() if self.published else None
+        """Make the written months live in both stores, going on from wherever an earlier run stopped."""
+        number, _ = live_record(self.spark, self.managed)
+        if self.published:
+            if number == plan["after"]:
+                make_live(self.spark, self.managed, number, plan["months"], **{"import": plan})
+            follows, _ = live_record(self.spark, self.published)
+            make_live(self.spark, self.published, follows, plan["copies"])
+            number = plan["after"] + 1
+        make_live(self.spark, self.managed, number, plan["months"])
         return {
             "added_events": plan["added"],
-            "rows_removed": plan.get("removed"),
+            "rows_removed": plan["removed"],
             "total_events": self.events().count(),
-            "months": plan["months"],
+            "months": plan["added_months"],
             "mode": mode,
             "managed_output": self.managed,
             "dashboard_output": self.published,
-            "published_events": published["events"] if published else None,
+            "published_events": self.published_events().count() if self.published else None,
         }

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from boxflow import fs
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA
+from boxflow.sources.versions import live_record, month_path, read_months
 
 
 def scan_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read an event dataset with the fixed 27-column schema.
 
-    Works for a month-partitioned folder (``activity_month=yyyy-MM/``) and for a
-    single Parquet file holding the month as a column; the month stays text.
-    An absent or empty dataset gives zero rows with the same columns.
+    Works for a store (see :mod:`boxflow.sources.versions`), a month-partitioned folder
+    (``activity_month=yyyy-MM/``) and a single Parquet file holding the month as a column;
+    the month stays text. An absent or empty dataset gives zero rows with the same columns.
     """
+    number, record = live_record(spark, path.rstrip("/"))
+    if number:
+        return read_months(spark, path.rstrip("/"), record["months"])
     if not fs.has_data_files(spark, path):
         return spark.createDataFrame([], FACT_SCHEMA)
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
@@ -29,12 +33,16 @@ def dataset_version(spark: SparkSession, path: str) -> DataFrame:
     ``binaryFile`` source without their content, so no data row is read and the
     cost follows the number of files, not their size.
     """
-    if not fs.has_data_files(spark, path):
+    path = path.rstrip("/")
+    number, record = live_record(spark, path)
+    folders = [month_path(path, m, e) for m, e in record["months"].items()] if number else [path] * fs.has_data_files(spark, path)
+    if not folders:
         return spark.createDataFrame([], "file_path string, modified_at timestamp, file_size bigint")
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
-        .load(path)
+        .option("recursiveFileLookup", True)
+        .load(folders)
         .select(
             F.col("path").alias("file_path"),
             F.col("modificationTime").alias("modified_at"),

@@ -7,13 +7,13 @@ micro-batch handles its deliveries in arrival order (received_at, then name):
 * a file name seen before is skipped;
 * the file is judged by the import check against the store as it stands now,
   so a later file of a stored month is rejected as 'month_stored';
-* an accepted file's month is staged and renamed into the store, and the KPI
-  rows of that new month are added to the KPI table the same way;
+* an accepted file's month is written and made live in one step, and then the
+  KPI rows of that new month are added to the KPI table;
 * a rejected file is recorded in the quarantine folder with its verdict.
 
-Progress lives in the stream checkpoint plus a ledger of handled names. After a
-stop, a delivery that was applied but not yet recorded is recognised by its
-rows already being in the store, so no file is applied twice or lost.
+Progress lives in the stream checkpoint plus a ledger of handled names, written
+last. The store notes which delivery brought a month in, so after a stop a
+delivery that was applied but not yet recorded is completed, not applied twice.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ from boxflow import fs
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.matrix import kpi_matrix
 from boxflow.operators.validate import import_check
-from boxflow.plans.store import check_written, month_folder, stored_months, write_fact
 from boxflow.schema import MONTH_COLUMN
 from boxflow.sources.fact import scan_fact
+from boxflow.sources.versions import live_record, make_live, write_months
 
 DELIVERY_SCHEMA = "file_name string, received_at timestamp_ntz, byte_size bigint, sender string"
 
@@ -58,7 +58,8 @@ def _stage_and_move(spark: SparkSession, frame: DataFrame, target: str, month: s
     staging = f"{target.rstrip('/')}/_{label}-{hashlib.sha256(month.encode()).hexdigest()[:8]}-{dt.datetime.now():%H%M%S%f}"
     try:
         frame.hint("rebalance", MONTH_COLUMN).write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(staging)
-        fs.rename(spark, month_folder(staging, month), month_folder(target, month))
+        folder = f"{MONTH_COLUMN}={month}"
+        fs.rename(spark, f"{staging}/{folder}", f"{target}/{folder}")
     finally:
         fs.delete_created(spark, staging)
 
@@ -86,34 +87,26 @@ def handle_delivery(
     ledger_entry = f"{targets.ledger}/{_key(name)}.json"
     if fs.exists(spark, ledger_entry):
         return "skipped"
-    rows = rows_for(name)
-    store_events = scan_fact(spark, targets.store)
-    deliveries = spark.createDataFrame([delivery], DELIVERY_SCHEMA)
-    verdict_row = import_check(rows, deliveries, store_events).where(F.col("source_file") == name).first()
-    verdict, month = verdict_row["verdict"], verdict_row["month"]
-    if verdict == "month_stored" and month in stored_months(spark, targets.store):
-        already = store_events.where((F.col(MONTH_COLUMN) == month) & (F.col("source_file") == name)).limit(1).count()
-        if already:
-            verdict = "ok"
-            fs.write_text(spark, ledger_entry, json.dumps({"file_name": name, "verdict": "ok"}))
-            if not fs.exists(spark, month_folder(targets.kpi, month)):
-                applied = store_events.where(F.col(MONTH_COLUMN) == month)
-                _stage_and_move(spark, kpi_matrix(applied), targets.kpi, month, "kpi")
-            return "ok"
-    if verdict == "ok":
-        fact = build_fact(rows, rules, ingested_at)
-        staging = f"{targets.store}/_stream-{_key(name)}-{dt.datetime.now():%H%M%S%f}"
-        try:
-            written = write_fact(fact, staging)
-            check_written(spark, staging, written)
-            fs.rename(spark, month_folder(staging, month), month_folder(targets.store, month))
-        finally:
-            fs.delete_created(spark, staging)
-        added = scan_fact(spark, targets.store).where(F.col(MONTH_COLUMN) == month)
-        _stage_and_move(spark, kpi_matrix(added), targets.kpi, month, "kpi")
-    else:
-        record = {**delivery, "received_at": str(delivery["received_at"]), "verdict": verdict}
-        fs.write_text(spark, f"{targets.quarantine}/{_key(name)}.json", json.dumps(record))
+    number, record = live_record(spark, targets.store)
+    months = record["months"]
+    # A month that this very delivery brought in before a stop only needs what should have followed.
+    month = next((m for m, entry in months.items() if entry.get("delivery") == _key(name)), None)
+    verdict = "ok"
+    if month is None:
+        rows = rows_for(name)
+        deliveries = spark.createDataFrame([delivery], DELIVERY_SCHEMA)
+        judged = import_check(rows, deliveries, scan_fact(spark, targets.store)).where(F.col("source_file") == name).first()
+        verdict, month = judged["verdict"], judged["month"]
+        if verdict == "ok":
+            added = write_months(build_fact(rows, rules, ingested_at), targets.store, delivery=_key(name))
+            make_live(spark, targets.store, number, months | added)
+    if verdict != "ok":
+        refused = {**delivery, "received_at": str(delivery["received_at"]), "verdict": verdict}
+        fs.write_text(spark, f"{targets.quarantine}/{_key(name)}.json", json.dumps(refused))
+    elif not fs.exists(spark, f"{targets.kpi}/{MONTH_COLUMN}={month}"):
+        added_events = scan_fact(spark, targets.store).where(F.col(MONTH_COLUMN) == month)
+        _stage_and_move(spark, kpi_matrix(added_events), targets.kpi, month, "kpi")
+    # Last, since a delivery in the ledger is never looked at again.
     fs.write_text(spark, ledger_entry, json.dumps({"file_name": name, "verdict": verdict}))
     return verdict
 

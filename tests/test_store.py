@@ -138,7 +138,7 @@ def test_replace_dataset_and_fingerprints(spark, workdir):
     after = {tuple(r) for r in dataset_version(spark, path).collect()}
     assert before.isdisjoint(after)
     assert last_refreshed(spark, path).first()["last_refreshed"] is not None
-    assert {f.name for f in os.scandir(f"{path}/activity_month=2026-07")} and not os.path.exists(f"{path}/activity_month=2026-05")
+    assert stored_months(spark, path) == ["2026-07"]
     assert scan_fact(spark, f"{workdir}/absent").count() == 0 and tuple(scan_fact(spark, f"{workdir}/absent").schema) == tuple(FACT_SCHEMA)
 
 
@@ -299,7 +299,7 @@ def test_bulk_import_counts_rows_removed_as_repeats(spark, small_folder, workdir
     # Made-up export: two id-less copies of one event (the later one has the nearer previous date) and one more row.
     rows = [
         raw_event(PREV_TGLSTATUS="01/06/2026"),
-        raw_event(NO_CONTAINER=" test1234567 ", PREV_TGLSTATUS="09/06/2026"),
+        raw_event(NO_CONTAINER=" bxfu4821390 ", PREV_TGLSTATUS="09/06/2026"),
         raw_event(NO_HISTORY="H77", NO_CONTAINER="TEST7654321"),
     ]
     raw = raw_frame(spark, rows, "2026-06.csv")
@@ -307,4 +307,52 @@ def test_bulk_import_counts_rows_removed_as_repeats(spark, small_folder, workdir
     result = store.import_months(raw, deliveries_of(spark, ["2026-06.csv"]), rules_frame(spark, small_folder), ingested_at=STAMP)
     assert (result["added_events"], result["rows_removed"], result["total_events"]) == (2, 1, 2)
     kept = {r["event_id"][:4]: r["container_no"] for r in store.events().collect()}
-    assert kept == {"SYN-": "test1234567", "H77": "TEST7654321"}
+    assert kept == {"SYN-": "bxfu4821390", "H77": "TEST7654321"}
+
+
+def test_importing_again_after_a_delete_works(spark, small_folder, workdir):
+    rules = rules_frame(spark, small_folder)
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    again = (raw_frame(spark, month_rows(6, 10, "A"), "2026-06.csv"), deliveries_of(spark, ["2026-06.csv"]), rules, ["2026-06.csv"])
+    for _ in range(2):
+        assert store.import_months(*again, ingested_at=STAMP)["total_events"] == 10
+        assert store.delete_month("2026-06") == 10
+    store.import_months(*again, ingested_at=STAMP)
+    with pytest.raises(DuplicateMonthError):
+        store.import_months(*again, ingested_at=STAMP)
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_a_stop_at_any_step_shows_old_or_new_months(spark, small_folder, workdir, monkeypatch, mode):
+    from boxflow.plans import store as plans
+
+    rules = rules_frame(spark, small_folder)
+    raw = raw_frame(spark, month_rows(5, 3, "A"), "2026-05.csv").unionByName(raw_frame(spark, month_rows(6, 4, "B"), "2026-06.csv"))
+    deliveries = deliveries_of(spark, ["2026-05.csv", "2026-06.csv"])
+    old, new = ["2026-04"], ["2026-05", "2026-06"] if mode == "replace" else ["2026-04", "2026-05", "2026-06"]
+    true_step = plans.make_live
+    for stop_at in range(6):
+        store = MonthStore(spark, f"{workdir}/{stop_at}/managed", f"{workdir}/{stop_at}/published")
+        write_fact(fact_frame(spark, [{"activity_month": "2026-04", "event_id": "OLD"}]), store.managed)
+        store.publish()
+        steps = iter(range(100))
+
+        def step(*args, **notes):
+            """Stops before (even) or after (odd) a change becomes live."""
+            at = next(steps)
+            if stop_at == 2 * at:
+                raise RuntimeError("stopped")
+            true_step(*args, **notes)
+            if stop_at == 2 * at + 1:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(plans, "make_live", step)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.import_months(raw, deliveries, rules, ["2026-05.csv", "2026-06.csv"], mode, STAMP)
+        monkeypatch.setattr(plans, "make_live", true_step)
+        assert store.months() in (old, new) and stored_months(spark, store.published) in (old, new)
+        if stop_at < 5:
+            store.import_months(raw, deliveries, rules, ["2026-05.csv", "2026-06.csv"], mode, STAMP)
+        assert store.months() == stored_months(spark, store.published) == new
+        assert rows_of(store.events()) == rows_of(store.published_events())
+        assert store.events().count() == (7 if mode == "replace" else 8)
