@@ -49,9 +49,9 @@ class WordBpe:
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.whole = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
-        self.tokens = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
-        self.special_tokens = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.tokens = [token for token, _ in sorted((spec["model"]["vocab"] | added).items(), key=lambda t: t[1])]
+        self.special_tokens = dict(sorted(added.items(), key=lambda t: -len(t[0])))
         self.special = re.compile(f"({'|'.join(map(re.escape, self.special_tokens))})") if self.special_tokens else None
         bare = spec | {"truncation": None, "padding": None, "added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
         self.last = Tokenizer.from_str(json.dumps(bare))
@@ -64,6 +64,11 @@ class WordBpe:
         self.known: dict[str, bytes] = {}
         self._forget()
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The file's tokenizer, for its own rules of splitting; built when a text needs them."""
+        return Tokenizer.from_file(self.path)
+
     @cached_property
     def inner(self) -> Tokenizer:
         """Encodes stretches that don't end a word; built when the first long one turns up."""
@@ -110,7 +115,7 @@ class WordBpe:
 
     def _forget(self) -> None:
         self.known = {}
-        self._remember((t, [self.whole.token_to_id(t)]) for t in self.special_tokens)
+        self._remember((token, [number]) for token, number in self.special_tokens.items())
 
     def _learn(self, words: set[str]) -> None:
         """Encode words that are not known yet, all short ones in one call."""

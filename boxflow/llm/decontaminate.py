@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxflow.llm.fm_index import SEPARATOR, FmIndex
 from boxflow.llm.frames import keyed_text
@@ -122,8 +123,10 @@ def _shards(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[int, list[l
             first, texts, n = i + 1, [], 0
 
 
-def _search_block(rows: DataFrame, items: list[tuple[str, str | None]], window: int, shard_words: int, keep_text: bool) -> DataFrame:
-    """Add the hits of one block of items to ``rows`` (``id``, ``text``, and what earlier blocks found)."""
+def _search_block(
+    rows: DataFrame, items: list[tuple[str, str | None]], window: int, shard_words: int, shape: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+) -> DataFrame:
+    """Add the hits of one block of items to ``rows`` (``id``, ``text``, and what earlier blocks found) and give the result its ``shape``."""
     phrases = rows.sparkSession.sparkContext.broadcast(Phrases(items, window))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +141,33 @@ def _search_block(rows: DataFrame, items: list[tuple[str, str | None]], window:
                     "items": [sorted({*old, *new}) for old, new in zip(earlier[1], items)],
                 }
                 columns = [pa.array(found[c], kind) for c, kind in FOUND_TYPES.items()]
-                kept = ["id", "text"] if keep_text else ["id"]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], [*kept, *FOUND_TYPES])
+                yield shape(pa.RecordBatch.from_arrays([part.column("id"), part.column("text"), *columns], ["id", "text", *FOUND_TYPES]))
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(of_batches, f"id {id_type}, {'text string, ' if keep_text else ''}{FOUND}")
+    return rows.mapInArrow(of_batches, schema)
+
+
+def _search(
+    rows: DataFrame, benchmark: DataFrame, shape: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, item_col: str, item_text_col: str, window: int, shard_words: int, block_bytes: int
+) -> DataFrame:
+    """Search every block of the benchmark in ``rows`` (``id``, ``text``); the last search gives the result its ``shape``."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).distinct()
+    n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    rows = rows.select(
+        "id",
+        "text",
+        F.lit(0).cast("long").alias("n_words"),
+        F.array().cast("array<struct<start: long, end: long>>").alias("spans"),
+        F.array().cast("array<string>").alias("items"),
+    )
+    for block in range(n_blocks):
+        mine = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()]
+        last = block + 1 == n_blocks
+        rows = _search_block(rows, mine, window, shard_words, shape if last else _unchanged, schema if last else rows.schema)
+    return rows
+
+
+def _unchanged(found: pa.RecordBatch) -> pa.RecordBatch:
+    return found
 
 
 def find_benchmark_passages(
@@ -155,46 +180,40 @@ def find_benchmark_passages(
     window: int = WINDOW_WORDS,
     shard_words: int = SHARD_WORDS,
     block_bytes: int = BLOCK_BYTES,
-    keep_text: bool = False,
 ) -> DataFrame:
     """Words of documents inside any ``window`` consecutive words of a benchmark item.
 
     Returns per row of ``docs``: ``id``, ``n_words``, ``spans`` (merged ranges of word numbers, end
-    exclusive), ``items`` (ids, as text, of items with a window in the document) and, with
-    ``keep_text``, ``text``. An item with fewer words than the window is one phrase; items and
+    exclusive) and ``items`` (ids, as text, of items with a window in the document). An item with fewer words than the window is one phrase; items and
     documents without words match nothing; an item without id counts under the empty id.
 
     Each task indexes its documents in shards of about ``shard_words`` words (a single longer
     document is one shard). Phrases are sent to the tasks in blocks of items with at most about
     ``block_bytes`` of text, however large the benchmark is; every block is searched in every shard.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    rows = keyed_text(docs, id_col, text_col).select(
-        "id",
-        "text",
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<struct<start: long, end: long>>").alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    for block in range(n_blocks):
-        mine = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block)
-        rows = _search_block(rows, [tuple(r) for r in mine.collect()], window, shard_words, keep_text or block + 1 < n_blocks)
-    return rows
+    rows = keyed_text(docs, id_col, text_col)
+    id_type = rows.schema["id"].dataType.simpleString()
+    names = ["id", *FOUND_TYPES]
+    return _search(rows, benchmark, lambda found: found.select(names), f"id {id_type}, {FOUND}", item_col, item_text_col, window, shard_words, block_bytes)
 
 
-def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def remove_benchmark_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window: int = WINDOW_WORDS,
+    shard_words: int = SHARD_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """``docs`` with every benchmark passage cut out of the text column; clean rows stay as they are."""
     names = docs.columns
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.col(text_col).alias("text"))
-    found = find_benchmark_passages(packed, benchmark, id_col="row", keep_text=True, **options)
+    rows = docs.select(F.struct(F.lit(0).alias("row"), *(F.col(f"`{c}`") for c in names if c != text_col)).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, spans = batch.column("text"), batch.column("spans").to_pylist()
-            clean = pa.array([without_spans(t.as_py(), s) if s else t.as_py() for t, s in zip(texts, spans)], pa.string())
-            rest = [clean if c == text_col else batch.column("id").field(c) for c in names]
-            yield pa.RecordBatch.from_arrays(rest, names)
+    def cut(found: pa.RecordBatch) -> pa.RecordBatch:
+        texts, spans = found.column("text"), found.column("spans").to_pylist()
+        clean = pa.array([without_spans(t.as_py(), s) if s else t.as_py() for t, s in zip(texts, spans)], pa.string())
+        return pa.RecordBatch.from_arrays([clean if c == text_col else found.column("id").field(c) for c in names], names)
 
-    return found.mapInArrow(cut, docs.schema)
+    return _search(rows, benchmark, cut, docs.schema, item_col, item_text_col, window, shard_words, block_bytes)

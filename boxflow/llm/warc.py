@@ -171,7 +171,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
 
 
 def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
-    """Records of the archives in column ``path``, one task or more per archive list, each file read as a stream."""
+    """Records of the archives in column ``path``, dealt over the cluster's cores; each file is read as a stream."""
     fields = [f for f in Record._fields if keep_payload or f != "payload"]
     kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
 
@@ -182,8 +182,8 @@ def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
                 with store.open_input_stream(name, compression=None) as stream:
                     held, size = [], 0
                     for record in read_records(stream):
-                        held.append(record)
-                        size += len(record.payload or b"") if keep_payload else 100
+                        held.append(record if keep_payload else record._replace(payload=None))
+                        size += 100 + len(held[-1].payload or b"")
                         if size >= 8_000_000:
                             yield as_batch(held)
                             held, size = [], 0
@@ -193,7 +193,9 @@ def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([getattr(r, f) for r in records], kinds.get(f, pa.string())) for f in fields], fields)
 
     types = {"payload_bytes": "long", "payload": "binary"}
-    return archives.select("path").repartition("path").mapInArrow(of_batches, ", ".join(f"{f} {types.get(f, 'string')}" for f in fields))
+    # The rows are few and short, so their number, not their size, says how many tasks there should be.
+    n_tasks = archives.count()
+    return archives.select("path").repartition(max(n_tasks, 1)).mapInArrow(of_batches, ", ".join(f"{f} {types.get(f, 'string')}" for f in fields))
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_bytes: int = 0, keep_payload: bool = True) -> DataFrame:
