@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the tables
 (``status_log``, ``source_files``, ``managed_events``, ``published_events``,
-``activity_rules``, one Parquet dataset each) and returns a DataFrame. Metric
+``activity_rules``, ``delivery_notes``, ``container_states``, one Parquet dataset each) and returns a DataFrame. Metric
 jobs use the whole published table (all ports, all months) unless a parameter
 says otherwise; parameters that must name months default to spans read from
 the data itself.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow.functions import duckdb_sql as q
-from boxflow.operators import approx, catalogue, dwell, matrix, metrics, quality, report, validate
+from boxflow.operators import approx, catalogue, dwell, matrix, metrics, quality, report, validate, yard
 from boxflow.operators.classify import classify_activity as classify_rows
 from boxflow.operators.clean import clean_events as clean_rows
 from boxflow.operators.clean import container_size as size_rows
@@ -226,6 +226,27 @@ FROM v JOIN own USING (source_file) WHERE v.activity_month <> own.file_month
 """
 
 
+def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows received per export file against the number its terminal declared."""
+    deliveries, notes = (read_table(spark, folder, t) for t in ("source_files", "delivery_notes"))
+    return quality.delivery_completeness(deliveries, notes, raw_events(spark, folder))
+
+
+DELIVERY_COMPLETENESS_SQL = """
+WITH d AS (
+  SELECT DISTINCT file_name, received_at, sender FROM source_files
+  QUALIFY received_at = max(received_at) OVER (PARTITION BY file_name)),
+n AS (SELECT DISTINCT file_name, received_at, declared_rows FROM delivery_notes),
+r AS (
+  SELECT d.*, n.declared_rows, (SELECT count(*) FROM status_log s WHERE s.source_file = d.file_name) AS rows
+  FROM d LEFT JOIN n USING (file_name, received_at))
+SELECT file_name, received_at, sender, declared_rows, rows, declared_rows - rows AS missing_rows,
+  CASE WHEN declared_rows IS NULL THEN 'undeclared' WHEN declared_rows > rows THEN 'truncated'
+       WHEN declared_rows < rows THEN 'surplus' ELSE 'complete' END AS verdict
+FROM r
+"""
+
+
 # --- checks --------------------------------------------------------------------
 
 def import_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,6 +587,44 @@ GROUP BY port, activity_month, load_condition
 """
 
 
+def yard_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Containers on terminal at every month's end, per port, load condition and size bucket."""
+    return yard.yard_inventory(published(spark, folder), read_table(spark, folder, "container_states"))
+
+
+YARD_INVENTORY_SQL = """
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(activity_date)), date_trunc('month', max(activity_date)), INTERVAL 1 MONTH)) AS m
+  FROM published_events),
+latest AS (
+  SELECT m, e.* FROM months JOIN published_events e ON e.activity_date < m + INTERVAL 1 MONTH
+  WHERE upper(container_no) <> 'UNKNOWN'
+  QUALIFY row_number() OVER (PARTITION BY m, upper(container_no) ORDER BY activity_date DESC, updated_at DESC,
+    event_id DESC, port DESC, curr_state DESC, load_condition DESC, size_group DESC) = 1)
+SELECT strftime(m, '%Y-%m') AS activity_month, port, load_condition, size_group, count(*) AS containers
+FROM latest WHERE curr_state IN (SELECT state FROM container_states WHERE on_terminal)
+GROUP BY ALL
+"""
+
+
+def status_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port and month, events whose previous status is not the one their container was left in."""
+    return yard.status_continuity(managed(spark, folder))
+
+
+STATUS_CONTINUITY_SQL = """
+WITH e AS (
+  SELECT port, activity_date, prev_state, lag(curr_state) OVER w AS left_in, row_number() OVER w AS place
+  FROM (SELECT DISTINCT * FROM managed_events) WHERE upper(container_no) <> 'UNKNOWN'
+  WINDOW w AS (PARTITION BY upper(container_no) ORDER BY activity_date, updated_at, event_id, prev_state, curr_state, port))
+SELECT port, strftime(activity_date, '%Y-%m') AS activity_month, count(*) AS events,
+  count(*) FILTER (place = 1) AS first_events,
+  count(*) FILTER (place > 1 AND prev_state = left_in) AS linked_events,
+  count(*) FILTER (place > 1 AND prev_state <> left_in) AS broken_events
+FROM e GROUP BY ALL
+"""
+
+
 def vessel_calls(spark: SparkSession, folder: str, ports: Ports = None, start: str | None = None, end: str | None = None) -> DataFrame:
     """Boxes and TEU loaded and discharged per vessel call, with its days and boxes per day."""
     return metrics.vessel_calls(_selection(spark, folder, ports, start, end))

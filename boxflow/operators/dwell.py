@@ -23,7 +23,7 @@ from boxflow.session import shared_folder
 EVENT_ORDER = ("port", "container_no", "activity_date", "updated_at", "event_id", "activity_group", "load_condition")
 
 
-def _positioned(events: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def positioned(events: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """``events`` with ``_pos``: consecutive positions 0, 1, 2, ... in ``order``.
 
     Positions come from the partition index and the row's place in its sorted
@@ -54,14 +54,14 @@ def next_events(events: DataFrame, carried: tuple[str, ...]) -> DataFrame:
 
     ``next_<column>`` is null for a container's last event at a port.
     """
-    positioned = _positioned(events, EVENT_ORDER)
-    following = positioned.select(
+    numbered = positioned(events, EVENT_ORDER)
+    following = numbered.select(
         (F.col("_pos") - 1).alias("_pos"),
         F.col("port").alias("_next_port"),
         F.col("container_no").alias("_next_container"),
         *[F.col(c).alias(f"next_{c}") for c in carried],
     )
-    paired = positioned.join(following, "_pos", "left")
+    paired = numbered.join(following, "_pos", "left")
     same = (F.col("_next_port") == F.col("port")) & (F.col("_next_container") == F.col("container_no"))
     return paired.select(*events.columns, *[F.when(same, F.col(f"next_{c}")).alias(f"next_{c}") for c in carried])
 

@@ -72,3 +72,24 @@ def late_rows(raw: DataFrame, store: DataFrame) -> DataFrame:
             F.coalesce(F.col("month_stored"), F.lit(False)).alias("month_stored"),
         )
     )
+
+
+def delivery_completeness(deliveries: DataFrame, notes: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rows received of each export file against the number its terminal declared.
+
+    Only a file's latest delivery counts, with the note (``file_name``, ``received_at``,
+    ``declared_rows``) of that very delivery. The verdict is ``undeclared`` without a number,
+    ``truncated`` if rows are missing, ``surplus`` if there are more than declared, else
+    ``complete``, however small the file is.
+    """
+    latest = deliveries.groupBy("file_name").agg(F.max(F.struct("received_at", "sender")).alias("last")).select("file_name", "last.*")
+    declared = notes.groupBy("file_name", "received_at").agg(F.max("declared_rows").alias("declared_rows"))
+    received = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    missing = F.col("missing_rows")
+    return (
+        latest.join(declared, ["file_name", "received_at"], "left")
+        .join(received, "file_name", "left")
+        .select("file_name", "received_at", "sender", "declared_rows", F.coalesce("rows", F.lit(0)).alias("rows"))
+        .withColumn("missing_rows", F.col("declared_rows") - F.col("rows"))
+        .withColumn("verdict", F.when(missing > 0, "truncated").when(missing < 0, "surplus").when(missing == 0, "complete").otherwise("undeclared"))
+    )

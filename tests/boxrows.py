@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
-TABLES = ("status_log", "source_files", "managed_events", "published_events", "activity_rules")
+TABLES = ("status_log", "source_files", "managed_events", "published_events", "activity_rules", "delivery_notes", "container_states")
 
 
 def data_root() -> str:
