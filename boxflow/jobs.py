@@ -607,6 +607,25 @@ GROUP BY ALL
 """
 
 
+def port_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of containers from one port to the next, with TEU and days under way."""
+    return yard.port_flows(published(spark, folder))
+
+
+PORT_FLOWS_SQL = """
+WITH e AS (
+  SELECT *, lead(activity_group) OVER w AS next_group, lead(port) OVER w AS destination_port, lead(activity_date) OVER w AS arrived
+  FROM (SELECT DISTINCT * FROM published_events)
+  WHERE upper(container_no) <> 'UNKNOWN' AND activity_group IN ('Muat', 'Bongkar')
+  WINDOW w AS (PARTITION BY upper(container_no)
+               ORDER BY activity_date, updated_at, event_id, activity_group, port, load_condition, teu))
+SELECT strftime(activity_date, '%Y-%m') AS activity_month, port AS origin_port, destination_port, load_condition,
+  count(*) AS trips, CAST(sum(teu) AS BIGINT) AS teu, avg(datediff('day', activity_date, arrived)) AS mean_days
+FROM e WHERE activity_group = 'Muat' AND next_group = 'Bongkar'
+GROUP BY ALL
+"""
+
+
 def status_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Per port and month, events whose previous status is not the one their container was left in."""
     return yard.status_continuity(managed(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxflow.functions.text import clean_text
-from boxflow.schema import ARRIVAL_ACTIVITIES, UNMAPPED_ACTIVITY
+from boxflow.schema import ARRIVAL_ACTIVITIES, FACT_COLUMNS, UNMAPPED_ACTIVITY
 
 RULE_ATTRIBUTES = ("activity_name", "activity_group", "load_condition", "is_transshipment")
 
@@ -47,3 +47,15 @@ def classify_activity(raw: DataFrame, rules: DataFrame) -> DataFrame:
         clean_text("CURRSTATE").alias("curr_state"),
     )
     return attach_activity(states, rules)
+
+
+def changed_rules(rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rules`` with those of ``changes`` added, or put in place of the rule for the same two states."""
+    columns = ("prev_state", "curr_state", *RULE_ATTRIBUTES)
+    return rules.join(changes, ["prev_state", "curr_state"], "left_anti").select(*columns).unionByName(changes.select(*columns))
+
+
+def reclassify(fact: DataFrame, rules: DataFrame) -> DataFrame:
+    """Stored events with the activity that ``rules`` give their two states; all else stays."""
+    derived = (*RULE_ATTRIBUTES, "movement_scope", "is_vessel_arrival")
+    return attach_activity(fact.drop(*derived), rules).select(*FACT_COLUMNS)

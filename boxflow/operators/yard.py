@@ -1,4 +1,4 @@
-"""Where containers stand and whether their recorded history is whole."""
+"""Where containers stand, where they travel and whether their recorded history is whole."""
 
 from __future__ import annotations
 
@@ -78,3 +78,26 @@ def status_continuity(fact: DataFrame) -> DataFrame:
         F.count_if(linked).alias("linked_events"),
         F.count_if(~first & ~linked).alias("broken_events"),
     ).select("port", _month_text("month").alias("activity_month"), "events", "first_events", "linked_events", "broken_events")
+
+
+def port_flows(fact: DataFrame) -> DataFrame:
+    """Trips between ports, with TEU and mean days under way, per month and load condition of the loading.
+
+    A trip is a loading whose container is discharged next, at whatever port; loadings and
+    discharges without such a partner belong to no trip. Containers without a number
+    (``UNKNOWN``) are left out. Events equal in all compared columns count once: of such
+    loadings only the last could be followed by a discharge.
+    """
+    order = ("container", "activity_date", "updated_at", "event_id", "activity_group", "port", "load_condition", "teu")
+    moves = fact.withColumn("container", _container()).where((F.col("container") != UNKNOWN) & F.col("activity_group").isin("Muat", "Bongkar"))
+    numbered = positioned(moves.select(*order).distinct(), order)
+    loaded = numbered.where("activity_group = 'Muat'")
+    discharged = numbered.where("activity_group = 'Bongkar'").select(
+        (F.col("_pos") - 1).alias("_pos"), "container", F.col("port").alias("destination_port"), F.col("activity_date").alias("_arrived")
+    )
+    trips = loaded.join(discharged, ["_pos", "container"])
+    return trips.groupBy(_month_number("activity_date").alias("month"), F.col("port").alias("origin_port"), "destination_port", "load_condition").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("teu").cast("bigint").alias("teu"),
+        F.avg(F.datediff("_arrived", "activity_date")).alias("mean_days"),
+    ).select(_month_text("month").alias("activity_month"), "origin_port", "destination_port", "load_condition", "trips", "teu", "mean_days")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow.functions.labels import period_label
+from boxflow.operators.classify import reclassify
 from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
@@ -190,6 +191,17 @@ class MonthStore:
         copied = write_months(read_months(self.spark, self.managed, lacking), self.published, rebalance=False)
         return same | {m: e | {"copy_of": lacking[m].get("version")} for m, e in copied.items()}
 
+    def reclassify(self, rules: DataFrame) -> None:
+        """Give all stored events the activities of changed transition rules, as one change; does not publish.
+
+        Rows keep their months, so they are rewritten without a shuffle, and what is noted
+        about a month stays with it.
+        """
+        number, record = live_record(self.spark, self.managed)
+        months = record["months"]
+        written = write_months(reclassify(self.events(), rules), self.managed, rebalance=False)
+        make_live(self.spark, self.managed, number, {m: months[m] | entry for m, entry in written.items()})
+
     def publish(self) -> dict:
         """Replace the published copy by the editable store; an empty store is an error."""
         if self.published is None:

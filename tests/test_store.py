@@ -15,6 +15,7 @@ from boxflow import fs
 from boxflow.operators.catalogue import monthly_summary
 from boxflow.operators.matrix import kpi_matrix
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, schema_check
+from boxflow.operators.classify import changed_rules
 from boxflow.plans.store import MonthStore, replace_dataset, stored_months, write_fact
 from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS
 from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
@@ -356,3 +357,19 @@ def test_a_stop_at_any_step_shows_old_or_new_months(spark, small_folder, workdir
         assert store.months() == stored_months(spark, store.published) == new
         assert rows_of(store.events()) == rows_of(store.published_events())
         assert store.events().count() == (7 if mode == "replace" else 8)
+
+
+def test_changed_rules_reach_stored_events_but_not_the_published_copy(spark, small_folder, workdir):
+    rules = rules_frame(spark, small_folder)
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    files = ["2026-05.csv", "2026-06.csv"]
+    raw = raw_frame(spark, month_rows(5, 3, "A"), files[0]).union(raw_frame(spark, month_rows(6, 4, "B"), files[1]))
+    store.import_months(raw, deliveries_of(spark, files), rules, files, ingested_at=STAMP)
+    before = rows_of(store.published_events())
+    states = store.events().select("prev_state", "curr_state").distinct()
+    change = states.selectExpr("*", "'CHECKED' activity_name", "'Other' activity_group", "'Empty' load_condition", "true is_transshipment")
+    for _ in range(2):
+        store.reclassify(changed_rules(rules, change))
+        found = store.events().groupBy("activity_month", "activity_name", "movement_scope", "is_vessel_arrival").count()
+        assert sorted(map(tuple, found.collect())) == [("2026-05", "CHECKED", "Transhipment", False, 3), ("2026-06", "CHECKED", "Transhipment", False, 4)]
+        assert rows_of(store.published_events()) == before
