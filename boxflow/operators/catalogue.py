@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from boxflow.functions.labels import month_label
 from boxflow.operators.clean import cleaned_columns
-from boxflow.operators.identity import file_violations, keep_identified, parsed_time_columns, prepare_rows
+from boxflow.operators.identity import keep_identified, parsed_time_columns, prepare_rows, rejected_files
 from boxflow.schema import LEGACY_SOURCE, PUBLISHED_STATUS, UNPUBLISHED_STATUS
+from boxflow.sources.tables import store_once
 
 
 def month_labels(fact: DataFrame) -> DataFrame:
@@ -157,9 +158,8 @@ def import_stats(raw: DataFrame) -> DataFrame:
     A file rejected by the identity rules keeps no events and removes nothing.
     """
     payload = {"container_no": cleaned_columns()["container_no"], "activity_month": parsed_time_columns()["activity_month"]}
-    prepared = prepare_rows(raw, payload)
-    rejected = file_violations(prepared).where(F.col("check_id").isin("V3", "V4")).select("source_file").distinct()
-    kept = keep_identified(prepared, rejected, ["container_no"])
+    prepared = store_once(prepare_rows(raw, payload), "imported")
+    kept = keep_identified(prepared, rejected_files(prepared, ("V3", "V4")), ["container_no"])
     per_file = prepared.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.collect_set("activity_month").alias("_months"),

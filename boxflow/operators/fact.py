@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from boxflow.operators.classify import attach_activity
 from boxflow.operators.clean import cleaned_columns, size_columns
-from boxflow.operators.identity import file_violations, keep_identified, parsed_time_columns, prepare_rows
+from boxflow.operators.identity import file_violations, keep_identified, parsed_time_columns, prepare_rows, rejected_files
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA
+from boxflow.sources.tables import store_once
 
 
 def ingestion_time(now: dt.datetime | None = None) -> dt.datetime:
@@ -29,15 +30,14 @@ def validate_events(raw: DataFrame) -> DataFrame:
 def build_fact(raw: DataFrame, rules: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
     """The event fact of all export rows of files that pass :func:`validate_events`.
 
-    One plan: derive every column row-wise, find rejected files with small
-    per-file aggregates, resolve identity (only id-less rows are shuffled),
-    classify through a broadcast of the rule table, project to the fact schema.
+    The export is read and parsed once: every column is derived row by row and stored. From there
+    rejected files are found with small per-file aggregates, identity is resolved (only id-less
+    rows are shuffled), and activities come from a broadcast of the rule table.
     """
     stamp = ingestion_time(ingested_at)
     payload = {**cleaned_columns(), **parsed_time_columns(), **size_columns()}
-    prepared = prepare_rows(raw, payload)
-    rejected = file_violations(prepared).select("source_file").distinct()
-    kept = keep_identified(prepared, rejected, list(payload))
+    prepared = store_once(prepare_rows(raw, payload), "prepared")
+    kept = keep_identified(prepared, rejected_files(prepared, ("V2", "V3", "V4")), list(payload))
     classified = attach_activity(kept, rules)
     typed = {f.name: f.dataType for f in FACT_SCHEMA.fields}
     values = {

@@ -21,6 +21,7 @@ from boxflow.functions.dates import month_key, parse_event_time
 from boxflow.functions.identity import key_complete, synthetic_id_of
 from boxflow.functions.text import strip_text
 from boxflow.schema import NULL_TOKENS, UNKNOWN
+from boxflow.sources.tables import store_once
 
 LINEAGE = ("source_file", "source_line")
 
@@ -119,17 +120,24 @@ def file_violations(prepared: DataFrame) -> DataFrame:
     return checks.where(F.col("violations") > 0)
 
 
-def keep_identified(prepared: DataFrame, rejected_files: DataFrame, payload: list[str]) -> DataFrame:
+def rejected_files(prepared: DataFrame, checks: tuple[str, ...]) -> DataFrame:
+    """The files (``source_file``) that violate any of ``checks``, stored so that their number is known."""
+    failing = file_violations(prepared).where(F.col("check_id").isin(*checks))
+    return store_once(failing.select("source_file").distinct(), "rejected")
+
+
+def keep_identified(prepared: DataFrame, rejected: DataFrame, payload: list[str]) -> DataFrame:
     """Rows kept by the identity rules, with ``event_id`` and the payload columns.
 
-    ``rejected_files`` (one column ``source_file``) lists files left out whole.
+    ``rejected`` (one column ``source_file``) lists files left out whole. Both inputs are read
+    more than once, so both should be stored. Rows with a supplied id are not shuffled.
     """
-    supplied = prepared.where(~F.col("_missing")).select(
+    accepted = prepared.join(rejected, "source_file", "left_anti")
+    supplied = accepted.where(~F.col("_missing")).select(
         *LINEAGE,
         F.when(F.col("_supplied") == "-", F.lit(UNKNOWN)).otherwise(F.col("_supplied")).alias("event_id"),
         *payload,
     )
-    candidates = prepared.where(F.col("_missing"))
     previous_ok = F.col("_previous_time").isNotNull() & (F.col("_previous_time") <= F.col("_event_time"))
     distance = F.abs(F.col("_event_time") - F.col("_previous_time"))
     preference = F.struct(
@@ -139,16 +147,11 @@ def keep_identified(prepared: DataFrame, rejected_files: DataFrame, payload: lis
         F.col("source_line"),
         *[F.col(c) for c in payload],
     )
-    best = candidates.groupBy("source_file", F.col("_synthetic").alias("event_id")).agg(
+    best = accepted.where("_missing").groupBy("source_file", F.col("_synthetic").alias("event_id")).agg(
         F.min(preference).alias("_best")
     )
     chosen = best.select("source_file", F.col("_best.source_line").alias("source_line"), "event_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
-    # Rejected files are dropped after the union with an outer join and a
-    # filter: unlike an anti-join, it is not copied into both union branches,
-    # so the (small) rejected list is derived once.
-    marked = rejected_files.select("source_file", F.lit(True).alias("_rejected"))
-    kept = supplied.unionByName(chosen).join(marked, "source_file", "left")
-    return kept.where(F.col("_rejected").isNull()).drop("_rejected")
+    return supplied.unionByName(chosen)
 
 
 def synthetic_event_id_rows(raw: DataFrame) -> DataFrame:
@@ -165,8 +168,5 @@ def event_identity(raw: DataFrame) -> DataFrame:
     A file holding an id-less row without a complete key (V3) or a repeated
     supplied id (V4) is rejected whole.
     """
-    prepared = prepare_rows(raw)
-    rejected = (
-        file_violations(prepared).where(F.col("check_id").isin("V3", "V4")).select("source_file").distinct()
-    )
-    return keep_identified(prepared, rejected, [])
+    prepared = store_once(prepare_rows(raw), "identity")
+    return keep_identified(prepared, rejected_files(prepared, ("V3", "V4")), [])

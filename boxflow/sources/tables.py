@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxflow.session import new_work_path
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -12,3 +14,14 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` (e.g. ``status_log``) from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def store_once(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` now, into Parquet in the shared folder, and go on from there.
+
+    For rows that several later steps need: each reads only its own columns, a lost executor repeats
+    nothing from before, and Spark knows the size, so that it broadcasts what is small and only that.
+    """
+    path = new_work_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -11,6 +11,7 @@ import re
 import pytest
 
 from boxflow import jobs
+from boxflow.operators.identity import prepare_rows
 
 # Most Parquet scans of one table allowed per query.
 SCAN_LIMITS = {
@@ -21,18 +22,36 @@ SCAN_LIMITS = {
     "dataset_values": {"published_events": 1},
     "vessel_detail": {"published_events": 1},
     "validate_events": {"status_log": 1},
-    "event_identity": {"status_log": 3},
-    "build_fact": {"status_log": 3, "activity_rules": 1},
+    "build_fact": {"activity_rules": 1},
     "import_check": {"status_log": 2, "source_files": 1},
-    "duplicate_event_ids": {"status_log": 3, "managed_events": 1},
+    "duplicate_event_ids": {"managed_events": 1},
 }
 
 
+def plan_of(frame) -> str:
+    """The plan as it ran, adaptive changes included."""
+    frame.write.format("noop").mode("overwrite").save()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", sorted(SCAN_LIMITS))
 def test_tables_are_read_as_often_as_designed(spark, small_folder, name):
-    frame = getattr(jobs, name)(spark, small_folder)
-    frame.write.format("noop").mode("overwrite").save()
-    plan = frame._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(getattr(jobs, name)(spark, small_folder))
     scans = re.findall(r"FileScan parquet .*?/(\w+)\.parquet\]", plan)
     for table, limit in SCAN_LIMITS[name].items():
         assert 1 <= scans.count(table) <= limit, f"{name} reads {table} {scans.count(table)} times"
+
+
+@pytest.mark.parametrize("name", ["build_fact", "event_identity"])
+def test_export_rows_are_parsed_once_and_never_gathered_by_file(spark, small_folder, name, monkeypatch):
+    """The export is read by one storing pass; what follows reads stored rows and shuffles none by file alone."""
+    passes = []
+    module = f"boxflow.operators.{'fact' if name == 'build_fact' else 'identity'}.prepare_rows"
+    monkeypatch.setattr(module, lambda *args: passes.append(args) or prepare_rows(*args))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # any event rows are "large" then
+    try:
+        plan = plan_of(getattr(jobs, name)(spark, small_folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(passes) == 1 and "/status_log.parquet" not in plan
+    assert not re.search(r"hashpartitioning\(source_file#\d+, \d+\)", plan)

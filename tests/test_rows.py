@@ -104,7 +104,7 @@ def test_synthetic_id_is_sha256_of_the_key(spark):
         spark,
         [
             raw_event(),
-            raw_event(NO_CONTAINER=" test1234567 ", CURRSTATE="fob", PREV_STATE="MTA", PREV_TGLSTATUS="01/06/2026"),
+            raw_event(NO_CONTAINER=" bxfu4821390 ", CURRSTATE="fob", PREV_STATE="MTA", PREV_TGLSTATUS="01/06/2026"),
             raw_event(NO_HISTORY="-"),
             raw_event(NO_HISTORY="NULL", NO_CONTAINER=""),
             raw_event(NO_HISTORY="   ", CTSTAMP="31/02/2026"),
@@ -138,10 +138,10 @@ def test_best_row_per_synthetic_id(spark, pairs, kept):
 
 
 def test_identity_folds_case_in_the_key_only(spark, small_folder):
-    raw = raw_frame(spark, [raw_event(NO_CONTAINER="test1234567", PREV_TGLSTATUS="09/06/2026"), raw_event(PREV_TGLSTATUS="01/06/2026")])
+    raw = raw_frame(spark, [raw_event(NO_CONTAINER="bxfu4821390", PREV_TGLSTATUS="09/06/2026"), raw_event(PREV_TGLSTATUS="01/06/2026")])
     fact = build_fact(raw, rules_frame(spark, small_folder), dt.datetime(2026, 7, 1))
     rows = fact.collect()
-    assert len(rows) == 1 and rows[0]["container_no"] == "test1234567"
+    assert len(rows) == 1 and rows[0]["container_no"] == "bxfu4821390"
 
 
 def test_identity_handles_each_file_alone_and_rejects_bad_files(spark):
