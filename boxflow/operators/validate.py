@@ -6,7 +6,7 @@ must stop on a violation use :func:`raise_if_any`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +32,15 @@ def raise_if_any(violations: DataFrame, message: str, sample: int = 5, error: ty
         raise error(f"{message}: {shown}")
 
 
+def unusable_id(column: str) -> Column:
+    """Whether an event id is missing, blank or 'UNKNOWN'."""
+    return F.col(column).isNull() | (strip_text(column) == "") | (F.col(column) == UNKNOWN)
+
+
 def validate_dataset(fact: DataFrame) -> DataFrame:
     """Event-id problems of a store: V8 missing or UNKNOWN ids, V9 ids on several rows."""
     counts = fact.groupBy("event_id").agg(F.count(F.lit(1)).alias("occurrences"))
-    stripped = strip_text("event_id")
-    missing = F.col("event_id").isNull() | (stripped == "") | (F.col("event_id") == UNKNOWN)
-    check = F.when(missing, "V8").when(F.col("occurrences") > 1, "V9")
+    check = F.when(unusable_id("event_id"), "V8").when(F.col("occurrences") > 1, "V9")
     return counts.select(check.alias("check_id"), "event_id", "occurrences").where(F.col("check_id").isNotNull())
 
 

@@ -18,6 +18,7 @@ from boxflow.functions.labels import period_label
 from boxflow.operators.classify import reclassify
 from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
+from boxflow.operators.repair import split_repairable
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, UNKNOWN
 from boxflow.sources.fact import dataset_version, scan_fact
@@ -202,6 +203,21 @@ class MonthStore:
         written = write_months(reclassify(self.events(), rules), self.managed, rebalance=False)
         make_live(self.spark, self.managed, number, {m: months[m] | entry for m, entry in written.items()})
 
+    def repair(self, quarantine: str) -> dict[str, int]:
+        """Take out the events that make imports fail, as one change; return how many left for which reason.
+
+        They are written to ``quarantine``, a new folder, with their reason before the store changes. A
+        store that needs no repair stays as it is. Does not publish.
+        """
+        number, record = live_record(self.spark, self.managed)
+        kept, leaving = split_repairable(self.events())
+        leaving.write.parquet(quarantine)
+        counts = {r["reason"]: r["count"] for r in self.spark.read.parquet(quarantine).groupBy("reason").count().collect()}
+        if counts:
+            written = write_months(kept, self.managed)
+            make_live(self.spark, self.managed, number, {m: record["months"][m] | entry for m, entry in written.items()})
+        return counts
+
     def publish(self) -> dict:
         """Replace the published copy by the editable store; an empty store is an error."""
         if self.published is None:

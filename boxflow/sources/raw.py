@@ -37,20 +37,23 @@ def scan_raw_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def csv_by_header(spark: SparkSession, paths: str | list[str], line_breaks: bool = False) -> DataFrame:
+def csv_by_header(
+    spark: SparkSession, paths: str | list[str], line_breaks: bool = False, columns: Iterable[str] = RAW_COLUMNS
+) -> DataFrame:
     """Rows of export CSV files, every value found by the name in its own file's header.
 
-    Files may order their columns differently and have extra ones; a required column missing
-    from any file is an error that names the file. Quoted values may hold commas, doubled quotes
+    Files may order their columns differently and have extra ones; one of ``columns`` missing
+    from any file is an error that names the file. Empty values are null, quoted or not. Quoted values may hold commas, doubled quotes
     and, with ``line_breaks``, line breaks; such files can't be split, so each is read by one task.
     The header lines, one per file, are read first, and files with equal headers are read together.
     """
+    columns = tuple(columns)
     reader = spark.read.option("inferSchema", False).option("escape", '"').option("multiLine", line_breaks)
-    files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path").collect()]
     by_header: dict[tuple[str, ...], list[str]] = {}
     for file in sorted(files):
         header = tuple(reader.option("header", True).csv(_literal(file)).columns)
-        check_header(header, file.rpartition("/")[2])
+        check_header(header, file.rpartition("/")[2], columns)
         by_header.setdefault(header, []).append(_literal(file))
     if not by_header:
         raise FileNotFoundError(f"no export files in {paths}")
@@ -58,7 +61,7 @@ def csv_by_header(spark: SparkSession, paths: str | list[str], line_breaks: bool
     for header, same in by_header.items():
         schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in header)
         rows = reader.schema(schema).option("header", True).option("enforceSchema", True).csv(same)
-        groups.append(rows.select(*(F.col(c) for c in RAW_COLUMNS), F.col("_metadata").alias("_file")))
+        groups.append(rows.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in columns), F.col("_metadata").alias("_file")))
     return reduce(DataFrame.unionAll, groups)
 
 

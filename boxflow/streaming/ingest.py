@@ -1,4 +1,4 @@
-"""Streaming import of delivered export files, with running per-port KPI totals.
+"""Streaming import of delivered export files, with running KPI totals and container positions.
 
 Deliveries arrive as JSON records (``file_name``, ``received_at``,
 ``byte_size``, ``sender``), one small file each, in a landing folder; Structured Streaming picks them up and each
@@ -7,8 +7,8 @@ micro-batch handles its deliveries in arrival order (received_at, then name):
 * a file name seen before is skipped;
 * the file is judged by the import check against the store as it stands now,
   so a later file of a stored month is rejected as 'month_stored';
-* an accepted file's month is written and made live in one step, and then the
-  KPI rows of that new month are added to the KPI table;
+* an accepted file's month is written and made live in one step, and then what the
+  running tables say about that new month is added to them;
 * a rejected file is recorded in the quarantine folder with its verdict.
 
 Progress lives in the stream checkpoint plus a ledger of handled names, written
@@ -31,10 +31,11 @@ from pyspark.sql.streaming import StreamingQuery
 from boxflow import fs
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.matrix import kpi_matrix
+from boxflow.operators.status import container_status, latest_events
 from boxflow.operators.validate import import_check
 from boxflow.schema import MONTH_COLUMN
 from boxflow.sources.fact import scan_fact
-from boxflow.sources.versions import live_record, make_live, write_months
+from boxflow.sources.versions import live_record, make_live, read_months, write_months
 
 DELIVERY_SCHEMA = "file_name string, received_at timestamp_ntz, byte_size bigint, sender string"
 
@@ -45,10 +46,25 @@ class IngestTargets:
 
     store: str
     kpi: str
+    latest: str
     quarantine: str
     ledger: str
     checkpoint: str
 
+    def running(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
+        """The tables kept up to date, each with what it holds about the events of one month."""
+        return {self.kpi: kpi_matrix, self.latest: latest_by_month}
+
+
+def latest_by_month(events: DataFrame) -> DataFrame:
+    """The latest event of each container in each month; few rows beside the events themselves."""
+    return latest_events(events, MONTH_COLUMN)
+
+
+def current_status(spark: SparkSession, targets: IngestTargets) -> DataFrame:
+    """Where every container is by all events taken in so far, whatever order they came in."""
+    return container_status(spark.read.parquet(targets.latest))
+
 
 def _key(name: str) -> str:
     return hashlib.sha256(name.encode("utf-8")).hexdigest()[:32]
@@ -64,14 +80,14 @@ def _stage_and_move(spark: SparkSession, frame: DataFrame, target: str, month: s
         fs.delete_created(spark, staging)
 
 
-def seed_kpi(spark: SparkSession, targets: IngestTargets) -> None:
-    """Create the KPI table from the store's current content when it does not exist yet."""
-    if fs.exists(spark, targets.kpi):
-        return
-    events = scan_fact(spark, targets.store)
-    staging = f"{targets.kpi}.seed-{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    kpi_matrix(events).write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(staging)
-    fs.rename(spark, staging, targets.kpi)
+def seed_running(spark: SparkSession, targets: IngestTargets) -> None:
+    """Create the running tables that do not exist yet from the store's current content."""
+    for path, summary in targets.running().items():
+        if not fs.exists(spark, path):
+            staging = f"{path}.seed-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+            rows = summary(scan_fact(spark, targets.store)).hint("rebalance", MONTH_COLUMN)
+            rows.write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(staging)
+            fs.rename(spark, staging, path)
 
 
 def handle_delivery(
@@ -95,17 +111,25 @@ def handle_delivery(
     if month is None:
         rows = rows_for(name)
         deliveries = spark.createDataFrame([delivery], DELIVERY_SCHEMA)
-        judged = import_check(rows, deliveries, scan_fact(spark, targets.store)).where(F.col("source_file") == name).first()
+        # Stored months are known from the record; stored ids are read only for a file that is good otherwise.
+        held = spark.createDataFrame([(None, m) for m in months], "event_id string, activity_month string")
+        judged = import_check(rows, deliveries, held).where(F.col("source_file") == name).first()
         verdict, month = judged["verdict"], judged["month"]
         if verdict == "ok":
             added = write_months(build_fact(rows, rules, ingested_at), targets.store, delivery=_key(name))
-            make_live(spark, targets.store, number, months | added)
+            new_ids = read_months(spark, targets.store, added).select("event_id")
+            if scan_fact(spark, targets.store).join(new_ids, "event_id", "left_semi").isEmpty():
+                make_live(spark, targets.store, number, months | added)
+            else:
+                verdict = "id_stored"
     if verdict != "ok":
         refused = {**delivery, "received_at": str(delivery["received_at"]), "verdict": verdict}
         fs.write_text(spark, f"{targets.quarantine}/{_key(name)}.json", json.dumps(refused))
-    elif not fs.exists(spark, f"{targets.kpi}/{MONTH_COLUMN}={month}"):
+    else:
         added_events = scan_fact(spark, targets.store).where(F.col(MONTH_COLUMN) == month)
-        _stage_and_move(spark, kpi_matrix(added_events), targets.kpi, month, "kpi")
+        for path, summary in targets.running().items():
+            if not fs.exists(spark, f"{path}/{MONTH_COLUMN}={month}"):
+                _stage_and_move(spark, summary(added_events), path, month, "new")
     # Last, since a delivery in the ledger is never looked at again.
     fs.write_text(spark, ledger_entry, json.dumps({"file_name": name, "verdict": verdict}))
     return verdict
@@ -122,7 +146,7 @@ def start_ingest(
     max_files_per_trigger: int = 8,
 ) -> StreamingQuery:
     """Start the ingestion stream over delivery records landing in ``landing``."""
-    seed_kpi(spark, targets)
+    seed_running(spark, targets)
     stamp = ingestion_time(ingested_at)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from boxflow import fs
 from boxflow.operators.catalogue import monthly_summary
 from boxflow.operators.matrix import kpi_matrix
+from boxflow.operators.repair import split_repairable
+from boxflow.operators.status import container_status, latest_events
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, schema_check
 from boxflow.operators.classify import changed_rules
 from boxflow.plans.store import MonthStore, replace_dataset, stored_months, write_fact
 from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS
 from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
 from boxflow.sources.raw import scan_raw_csv
-from boxflow.streaming.ingest import IngestTargets, run_ingest
+from boxflow.streaming.ingest import IngestTargets, current_status, run_ingest
 from boxrows import fact_frame, raw_event, raw_frame, rows_of, rules_frame
 
 STAMP = dt.datetime(2026, 7, 1, 9, 0, 0)
@@ -192,7 +194,7 @@ def test_streaming_ingest_applies_each_file_once(spark, small_folder, workdir):
         with open(path, "w", encoding="utf-8") as handle:
             handle.write(json.dumps({"file_name": name, "received_at": f"2026-07-01T10:0{i}:00", "byte_size": 10, "sender": "TRM"}) + "\n")
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    targets = IngestTargets(store_path, f"{workdir}/kpi", f"{workdir}/quarantine", f"{workdir}/ledger", f"{workdir}/checkpoint")
+    targets = IngestTargets(store_path, f"{workdir}/kpi", f"{workdir}/latest", f"{workdir}/quarantine", f"{workdir}/ledger", f"{workdir}/checkpoint")
 
     def rows_for(name):
         return raw.where(F.col("source_file") == name)
@@ -207,6 +209,7 @@ def test_streaming_ingest_applies_each_file_once(spark, small_folder, workdir):
     assert [(q["file_name"], q["verdict"]) for q in quarantined] == [("2026-06-again.csv", "month_stored")]
     kpi = spark.read.parquet(targets.kpi)
     assert rows_of(kpi.select(*sorted(kpi.columns))) == rows_of(kpi_matrix(scan_fact(spark, store_path)).select(*sorted(kpi.columns)))
+    assert rows_of(current_status(spark, targets)) == rows_of(container_status(scan_fact(spark, store_path)))
     assert fs.exists(spark, targets.checkpoint)
 
 
@@ -373,3 +376,39 @@ def test_changed_rules_reach_stored_events_but_not_the_published_copy(spark, sma
         found = store.events().groupBy("activity_month", "activity_name", "movement_scope", "is_vessel_arrival").count()
         assert sorted(map(tuple, found.collect())) == [("2026-05", "CHECKED", "Transhipment", False, 3), ("2026-06", "CHECKED", "Transhipment", False, 4)]
         assert rows_of(store.published_events()) == before
+
+
+def test_latest_event_of_a_container_wins_in_any_order(spark):
+    day = dt.datetime(2026, 6, 10)
+    events = fact_frame(spark, [
+        {"container_no": "bxfu1", "port": "OLD", "activity_date": dt.datetime(2026, 5, 1), "activity_month": "2026-05"},
+        {"container_no": "BXFU1", "port": "NEW", "activity_date": day},
+        {"container_no": "BXFU2", "port": "AAA", "event_id": "H8"},
+        {"container_no": "BXFU2", "port": "BBB", "event_id": "H9"},
+        {"container_no": "BXFU2", "port": "BBB", "event_id": "H9"},
+        {"container_no": "unknown"},
+    ])
+    assert {(r["container_no"], r["port"]) for r in container_status(events).collect()} == {("BXFU1", "NEW"), ("BXFU2", "BBB")}
+    assert rows_of(container_status(latest_events(events, "activity_month"))) == rows_of(container_status(events))
+    assert container_status(events.limit(0)).count() == 0
+
+
+def test_repair_sets_apart_what_blocks_imports(spark, workdir, monkeypatch):
+    monkeypatch.setattr("boxflow.operators.repair.COPIES_PER_BLOCK", 2)
+    events = fact_frame(spark, [
+        *[{"event_id": "SAME", "source_file": None}] * 6,
+        {"event_id": " "}, {"event_id": "UNKNOWN"}, {"event_id": "UNKNOWN"},
+        {"event_id": "TWO", "ingested_at": None, "activity_month": "2026-07"}, {"event_id": "TWO"}, {"event_id": "TWO", "port": "AAA"},
+        {"event_id": "two"},
+    ])
+    kept, leaving = split_repairable(events)
+    assert {(r["event_id"], r["activity_month"]) for r in kept.collect()} == {("SAME", "2026-06"), ("TWO", "2026-07"), ("two", "2026-06")}
+    assert rows_of(leaving.groupBy("reason").count()) == {("repeated_row", 6): 1, ("bad_id", 2): 1, ("id_taken", 2): 1}
+    assert rows_of(kept.unionAll(leaving.drop("reason"))) == rows_of(events)
+
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    write_fact(events, store.managed)
+    store.publish()
+    assert store.repair(f"{workdir}/quarantine") == {"repeated_row": 6, "bad_id": 2, "id_taken": 2}
+    assert rows_of(store.events()) == rows_of(kept) and store.published_events().count() == 13
+    assert store.repair(f"{workdir}/again") == {} and rows_of(store.events()) == rows_of(kept)
