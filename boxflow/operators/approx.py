@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxflow.operators.metrics import arrival_condition, ranking_activity
+from boxflow.sources.tables import store_once
 
 # HyperLogLog++ relative standard deviation: 2% keeps about 95% of estimates
 # within 4% of the truth, inside a 5% error budget, with ~3 KB of state per group.
@@ -37,18 +38,19 @@ def approx_cargo_heavy_hitters(fact: DataFrame, min_share: float = 0.02) -> Data
     """Cargos carrying at least ``min_share`` of a port's full loading or discharge TEU.
 
     Cargo names are a low-cardinality key, so one partially aggregated pass over
-    (port, mode, cargo) gives exact sums for the price of a sketch; shares are
-    taken against the per-(port, mode) total computed from those sums.
+    (port, mode, cargo) gives exact sums for the price of a sketch. They are stored, and the
+    total of each port and mode is aggregated from them.
     """
     muat, bongkar = ranking_activity("Muat"), ranking_activity("Bongkar")
     mode = F.when(F.col("activity_name") == muat, "Muat").otherwise("Bongkar")
-    totals = (
+    sums = store_once(
         fact.where(F.col("activity_name").isin(muat, bongkar))
         .groupBy("port", mode.alias("mode"), "cargo")
-        .agg(F.sum("teu").cast("bigint").alias("teu"))
+        .agg(F.sum("teu").cast("bigint").alias("teu")),
+        "cargos",
     )
-    group_total = F.sum("teu").over(Window.partitionBy("port", "mode"))
-    shared = totals.withColumn("_total", group_total)
+    totals = sums.groupBy(F.col("port").alias("_port"), F.col("mode").alias("_mode")).agg(F.sum("teu").alias("_total"))
+    shared = sums.join(totals, F.col("port").eqNullSafe(F.col("_port")) & (F.col("mode") == F.col("_mode")))
     return (
         shared.where((F.col("_total") > 0) & (F.col("teu") >= F.col("_total") * min_share))
         .select("port", "mode", "cargo", "teu", (F.col("teu") / F.col("_total")).alias("share"))
