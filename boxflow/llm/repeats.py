@@ -15,7 +15,7 @@ from boxflow.llm.runs import front_code, front_decode, merge_runs
 
 PASSAGE_BYTES = 200
 GRAM_BYTES = 16
-RUN_BYTES = 8_000_000
+RUN_BYTES = 29_000_000
 SLICE_BYTES = 1_000_000
 PART_BYTES = 6_000_000
 SAMPLE_DOCS = 2_000
@@ -69,14 +69,28 @@ class _Suffixes:
         self.ids: list = []
         self.places: list[int] = []
         self.latest: list[int] = []  # distance of the last passage start from the anchor
-
-    def add(self, doc_id: object, text: bytes, length: int) -> None:
-        for place, first, last in anchors(text, length):
-            self.right.append(text[place : last + length])
-            self.left.append(text[first:place])
-            self.ids.append(doc_id)
-            self.places.append(place)
-            self.latest.append(place - last)
+        self.stretches: list[tuple[object, int, int]] = []  # ranges of suffixes equal to the one before them
+        self.size = 0
+
+    def add(self, doc_id: object, text: bytes, place: int, first: int, last: int, length: int) -> None:
+        """Take in the suffix at an anchor.
+
+        In a stretch of one character, or of a few in turn, every suffix equals the one before
+        it. Such suffixes are repeats, so only the range they cover together is kept.
+        """
+        right, left = text[place : last + length], text[first:place]
+        if self.right and right == self.right[-1] and left == self.left[-1] and doc_id == self.ids[-1]:
+            start, end = self.places[-1] - len(left), last + length
+            if self.stretches and self.stretches[-1][0] == doc_id and self.stretches[-1][1] <= first <= self.stretches[-1][2] <= end:
+                start = self.stretches.pop()[1]
+            self.stretches.append((doc_id, min(start, first), end))
+            return
+        self.right.append(right)
+        self.left.append(left)
+        self.ids.append(doc_id)
+        self.places.append(place)
+        self.latest.append(place - last)
+        self.size += len(right) + len(left)
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
@@ -97,10 +111,10 @@ def _sorted_runs(suffixes: _Suffixes, splitters: list[bytes], id_type: pa.DataTy
     first = np.array([n == 0 or keys[i] != keys[order[n - 1]] for n, i in enumerate(order)], bool)
     kept = [order[n] for n in np.flatnonzero(first)]
     repeated = [order[n] for n in np.flatnonzero(~first | ~np.r_[first[1:], True])]
-    if repeated:
-        starts = [suffixes.places[i] - len(suffixes.left[i]) for i in repeated]
-        ends = [suffixes.places[i] + len(suffixes.right[i]) for i in repeated]
-        rows = pa.RecordBatch.from_arrays([pa.array([suffixes.ids[i] for i in repeated], id_type), pa.array(starts), pa.array(ends)], ["id", "start", "end"])
+    ranges = [(suffixes.ids[i], suffixes.places[i] - len(suffixes.left[i]), suffixes.places[i] + len(suffixes.right[i])) for i in repeated]
+    if ranges := ranges + suffixes.stretches:
+        ids, starts, ends = zip(*ranges)
+        rows = pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.array(starts), pa.array(ends)], ["id", "start", "end"])
         yield len(order) % (len(splitters) + 1), _packed(rows), True
     bounds = [bisect_right(splitters, suffixes.right[i][:GRAM_BYTES]) for i in kept]
     edges = [0, *(np.flatnonzero(np.diff(bounds)) + 1).tolist(), len(kept)]
@@ -205,17 +219,17 @@ def repeated_ranges(rows: DataFrame, length: int = PASSAGE_BYTES, part_bytes: in
     id_type = rows.schema["id"].dataType.simpleString()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes, size, kind = _Suffixes(), 0, None
+        suffixes, kind = _Suffixes(), None
         for batch in batches:
             kind = batch.schema.field("id").type
             for doc_id, text in zip(batch.column("id"), batch.column("text")):
-                text = text.as_py()
-                suffixes.add(doc_id.as_py(), text, length)
-                size += len(text)
-                if size >= RUN_BYTES:
-                    yield as_rows(_sorted_runs(suffixes, splitters, kind, length))
-                    suffixes, size = _Suffixes(), 0
-        if size:
+                doc_id, text = doc_id.as_py(), text.as_py()
+                for place, first, last in anchors(text, length):
+                    suffixes.add(doc_id, text, place, first, last, length)
+                    if suffixes.size >= RUN_BYTES:
+                        yield as_rows(_sorted_runs(suffixes, splitters, kind, length))
+                        suffixes = _Suffixes()
+        if suffixes.right:
             yield as_rows(_sorted_runs(suffixes, splitters, kind, length))
 
     def as_rows(blocks: Iterator[tuple[int, bytes, bool]]) -> pa.RecordBatch:

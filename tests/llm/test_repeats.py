@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from boxflow.llm.repeats import remove_repeats
+from boxflow.llm.repeats import _Suffixes, anchors, remove_repeats
 from boxflow.llm.runs import common_prefix, front_code, front_decode, merge_runs
 
 LENGTH = 200
@@ -45,5 +45,22 @@ def test_removes_what_occurs_twice(spark, texts):
     assert all(sha256(r.kept).hexdigest() == r.kept_sha256 for r in found)
 
 
+def test_a_long_stretch_of_few_characters_is_one_range():
+    for text in (b"0" * 50_000, b"-=" * 25_000):
+        suffixes = _Suffixes()
+        for place, first, last in anchors(text, LENGTH):
+            suffixes.add(1, text, place, first, last, LENGTH)
+        assert suffixes.size < 2_000 and len(suffixes.stretches) == 1
+
+
+def test_runs_are_closed_within_a_document(spark, texts, monkeypatch):
+    monkeypatch.setattr("boxflow.llm.repeats.RUN_BYTES", 1_000)
+    random.seed(3)
+    passage = "".join(random.choices("abcdef ", k=900))
+    rows = [" " * 3000 + passage + "0" * 700, "x" * 150 + passage + "-=" * 400 + passage[100:500], "0" * 199]
+    found = remove_repeats(texts(spark, rows)).collect()
+    assert {r.id: (sum(s.end - s.start for s in r.spans), r.kept_sha256) for r in found} == unrepeated(rows)
+
+
 def test_empty_table(spark, texts):
     assert remove_repeats(texts(spark, []).limit(0)).count() == 0
