@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -18,9 +19,15 @@ GRAM_BYTES = 16
 RUN_BYTES = 29_000_000
 SLICE_BYTES = 1_000_000
 PART_BYTES = 6_000_000
+PART_SUFFIXES = 200_000
 SAMPLE_DOCS = 2_000
+SLICE_ROWS = 4096
 LEVEL = 3
 
+# What a block of packed rows holds: ranges already found, suffixes to merge within their part,
+# or suffixes of so common a place that their passages are compared by hash across the cluster.
+RANGES, SUFFIXES, COMMON = range(3)
+
 
 def gram_keys(data: np.ndarray) -> np.ndarray:
     """For every place a number made of the hash of the GRAM_BYTES bytes from there, then the place."""
@@ -100,8 +107,8 @@ def _packed(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _sorted_runs(suffixes: _Suffixes, splitters: list[bytes], id_type: pa.DataType, length: int) -> Iterator[tuple[int, bytes, bool]]:
-    """The run sorted, cut at the splitters and front-coded: ``(part, packed rows, whether they are ranges)``.
+def _sorted_runs(suffixes: _Suffixes, splitters: list[bytes], common: frozenset[bytes], id_type: pa.DataType) -> Iterator[tuple[int, bytes, int, int]]:
+    """The run sorted, cut at the splitters and front-coded: ``(part, packed rows, what they are, how many)``.
 
     Suffixes that agree in all they carry are settled here: they are repeats whatever other
     runs hold, so one of them goes on and the rest leave only their ranges.
@@ -115,8 +122,9 @@ def _sorted_runs(suffixes: _Suffixes, splitters: list[bytes], id_type: pa.DataTy
     if ranges := ranges + suffixes.stretches:
         ids, starts, ends = zip(*ranges)
         rows = pa.RecordBatch.from_arrays([pa.array(ids, id_type), pa.array(starts), pa.array(ends)], ["id", "start", "end"])
-        yield len(order) % (len(splitters) + 1), _packed(rows), True
-    bounds = [bisect_right(splitters, suffixes.right[i][:GRAM_BYTES]) for i in kept]
+        yield len(order) % (len(splitters) + 1), _packed(rows), RANGES, len(ranges)
+    grams = [suffixes.right[i][:GRAM_BYTES] for i in kept]
+    bounds = [-1 if gram in common else bisect_right(splitters, gram) for gram in grams]
     edges = [0, *(np.flatnonzero(np.diff(bounds)) + 1).tolist(), len(kept)]
     for low, high in zip(edges, edges[1:]):
         if low == high:
@@ -134,7 +142,26 @@ def _sorted_runs(suffixes: _Suffixes, splitters: list[bytes], id_type: pa.DataTy
             ],
             ["shared", "rest", "left", "id", "place", "latest"],
         )
-        yield bounds[low], _packed(rows), False
+        if bounds[low] < 0:
+            yield (len(order) + low) % (len(splitters) + 1), _packed(rows), COMMON, high - low
+        else:
+            yield bounds[low], _packed(rows), SUFFIXES, high - low
+
+
+def _running_sums(right: list[bytes], left: list[bytes], length: int) -> np.ndarray:
+    """Per suffix the running sums of its bytes times fixed factors.
+
+    The difference of two sums is a 64-bit hash of the bytes between, for passages at one distance from their anchor.
+    """
+    reach = length - GRAM_BYTES
+    factors = np.random.default_rng(5).integers(0, 2**63, (2 * length,), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    sums = np.empty((len(right), reach + length + 1), np.uint64)
+    for low in range(0, len(right), SLICE_ROWS):
+        rows = b"".join(a.rjust(reach, b"\0") + b.ljust(length, b"\0") for a, b in zip(left[low : low + SLICE_ROWS], right[low : low + SLICE_ROWS]))
+        grid = np.frombuffer(rows, np.uint8).reshape(-1, reach + length)
+        sums[low : low + SLICE_ROWS, 0] = 0
+        np.cumsum((grid + np.uint64(1)) * factors[: reach + length], axis=1, out=sums[low : low + SLICE_ROWS, 1:])
+    return sums
 
 
 def _repeated_ranges(right: list[bytes], left: list[bytes], latest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,14 +173,8 @@ def _repeated_ranges(right: list[bytes], left: list[bytes], latest: np.ndarray,
     """
     n, reach = len(right), length - GRAM_BYTES
     least, greatest = np.full(n, -1), np.full(n, -1)
-    factors = np.random.default_rng(5).integers(0, 2**63, (2 * length,), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     farthest = np.array([len(x) for x in left])
-    sums = np.empty((n, reach + length + 1), np.uint64)
-    for low in range(0, n, 4096):
-        rows = b"".join(a.rjust(reach, b"\0") + b.ljust(length, b"\0") for a, b in zip(left[low : low + 4096], right[low : low + 4096]))
-        grid = np.frombuffer(rows, np.uint8).reshape(-1, reach + length)
-        sums[low : low + 4096, 0] = 0
-        np.cumsum((grid + np.uint64(1)) * factors[: reach + length], axis=1, out=sums[low : low + 4096, 1:])
+    sums = _running_sums(right, left, length)
     for distance in range(reach + 1):
         mine = np.flatnonzero((latest <= distance) & (distance <= farthest))
         start = reach - distance
@@ -166,7 +187,7 @@ def _repeated_ranges(right: list[bytes], left: list[bytes], latest: np.ndarray,
     return least, greatest
 
 
-def _merged_part(blocks: list[bytes], length: int) -> pa.RecordBatch | None:
+def _merged_part(blocks: list[bytes], length: int) -> pa.RecordBatch:
     """Merge the runs of one part and return the ranges of repeated passages in it."""
     tables = [pa.ipc.open_stream(b).read_all().combine_chunks() for b in blocks]
     shared = [t.column("shared").to_pylist() for t in tables]
@@ -189,8 +210,67 @@ def _merged_part(blocks: list[bytes], length: int) -> pa.RecordBatch | None:
     return pa.RecordBatch.from_arrays([ids, pa.array(places - greatest[found]), pa.array(places - least[found] + length)], ["id", "start", "end"])
 
 
-def _splitters(rows: DataFrame, length: int, part_bytes: int) -> list[bytes]:
-    """Prefixes that cut the sorted suffixes into parts of about ``part_bytes`` of text, from a sample of documents."""
+def _found(ranges: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    """Ranges as rows that are dealt out evenly and need no comparison."""
+    n = ranges.num_rows
+    keys = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    columns = [pa.array(keys.view(np.int64)), pa.array(np.zeros(n, bool)), *(ranges.column(c) for c in ("id", "start", "end"))]
+    return pa.RecordBatch.from_arrays(columns, ["key", "open", "id", "start", "end"])
+
+
+def _open_passages(block: bytes, length: int) -> Iterator[pa.RecordBatch]:
+    """The passages of a block's suffixes, to be compared with those of other blocks by their hash.
+
+    Of passages that a slice of the block has more than once, one goes on and all leave their ranges.
+    """
+    table = pa.ipc.open_stream(block).read_all().combine_chunks()
+    right = front_decode(table.column("shared").to_pylist(), table.column("rest").to_pylist())
+    distances = np.arange(length - GRAM_BYTES + 1)
+    starts = distances[::-1]
+    for low in range(0, len(right), SLICE_ROWS):
+        rows = table.slice(low, SLICE_ROWS)
+        left = rows.column("left").to_pylist()
+        latest, places = rows.column("latest").to_numpy(), rows.column("place").to_numpy()
+        sums = _running_sums(right[low : low + SLICE_ROWS], left, length)
+        farthest = np.array([len(x) for x in left])
+        suffix, distance = np.nonzero((latest[:, None] <= distances) & (distances <= farthest[:, None]))
+        keys = sums[suffix, starts[distance] + length] - sums[suffix, starts[distance]]
+        _, one, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        ids = rows.column("id").combine_chunks()
+
+        again = np.flatnonzero(counts[which] > 1)
+        of, first = np.unique(suffix[again], return_index=True)
+        last = np.append(first, len(again))[1:] - 1
+        begin, end = places[of] - distance[again[last]], places[of] - distance[again[first]] + length
+        yield _found(pa.RecordBatch.from_arrays([ids.take(pa.array(of)), pa.array(begin), pa.array(end)], ["id", "start", "end"]))
+
+        begin = places[suffix[one]] - distance[one]
+        columns = [pa.array(keys[one].view(np.int64)), pa.array(np.ones(len(one), bool)), ids.take(pa.array(suffix[one])), pa.array(begin), pa.array(begin + length)]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "open", "id", "start", "end"])
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of ``open`` and ``key`` the found ranges, and the open passages whose key occurs twice."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        if not batch.num_rows:
+            continue
+        keys, is_open = batch.column("key").to_numpy(), batch.column("open").to_numpy(zero_copy_only=False)
+        same = (keys[1:] == keys[:-1]) & is_open[1:] & is_open[:-1]
+        keep = ~is_open | np.r_[False, same] | np.r_[same, False]
+        # The last row waits for the next batch; if it already has an equal, both batches report it.
+        held = batch.slice(batch.num_rows - 1)
+        yield batch.filter(pa.array(keep)).select(["id", "start", "end"])
+
+
+def _splitters(rows: DataFrame, length: int, part_bytes: int, part_suffixes: int) -> tuple[list[bytes], frozenset[bytes]]:
+    """How to deal out suffixes, from a sample of documents.
+
+    Returns prefixes that cut the sorted suffixes into parts of about ``part_bytes`` of text, and
+    the prefixes that more than ``part_suffixes`` suffixes are expected to share.
+    """
     n = rows.count()
     sample = rows.select("text").sample(min(1.0, SAMPLE_DOCS / max(1, n)), seed=3).limit(2 * SAMPLE_DOCS)
 
@@ -205,17 +285,20 @@ def _splitters(rows: DataFrame, length: int, part_bytes: int) -> list[bytes]:
     docs, size = (pa.compute.sum(seen.column(c)).as_py() or 0 for c in ("docs", "size"))
     prefixes = sorted(p for p in seen.column("prefix").to_pylist() if p)
     parts = int(size / max(1, docs) * n // part_bytes) + 1
-    return sorted({prefixes[len(prefixes) * i // parts] for i in range(1, parts)}) if prefixes else []
+    common = frozenset(p for p, found in Counter(prefixes).items() if found > 1 and found * n > part_suffixes * docs)
+    return sorted({prefixes[len(prefixes) * i // parts] for i in range(1, parts)}) if prefixes else [], common
 
 
-def repeated_ranges(rows: DataFrame, length: int = PASSAGE_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:
+def repeated_ranges(rows: DataFrame, length: int = PASSAGE_BYTES, part_bytes: int = PART_BYTES, part_suffixes: int = PART_SUFFIXES) -> DataFrame:
     """``id``, ``start``, ``end`` of byte ranges that together are all repeated passages of ``length`` bytes.
 
     ``rows``: ``id`` and ``text`` (binary). Tasks sort the suffixes at the anchors of their documents and
     exchange them as front-coded runs; each part of the order is merged from its runs, and
-    neighbours that share enough are compared passage by passage.
+    neighbours that share enough are compared passage by passage. No task holds more than
+    ``part_suffixes`` suffixes and one run: those of prefixes known to be common, and what a part has
+    beyond that, go on as hashes of their passages, which are sorted across the cluster.
     """
-    splitters = _splitters(rows, length, part_bytes)
+    splitters, common = _splitters(rows, length, part_bytes, part_suffixes)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,32 +310,42 @@ def repeated_ranges(rows: DataFrame, length: int = PASSAGE_BYTES, part_bytes: in
                 for place, first, last in anchors(text, length):
                     suffixes.add(doc_id, text, place, first, last, length)
                     if suffixes.size >= RUN_BYTES:
-                        yield as_rows(_sorted_runs(suffixes, splitters, kind, length))
+                        yield as_rows(_sorted_runs(suffixes, splitters, common, kind))
                         suffixes = _Suffixes()
         if suffixes.right:
-            yield as_rows(_sorted_runs(suffixes, splitters, kind, length))
+            yield as_rows(_sorted_runs(suffixes, splitters, common, kind))
 
-    def as_rows(blocks: Iterator[tuple[int, bytes, bool]]) -> pa.RecordBatch:
-        parts, packed, settled = zip(*blocks) if (blocks := list(blocks)) else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary()), pa.array(settled, pa.bool_())], ["part", "rows", "settled"])
+    def as_rows(blocks: Iterator[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
+        parts, packed, kinds, sizes = zip(*blocks)
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary()), pa.array(kinds, pa.int32()), pa.array(sizes, pa.int64())], ["part", "rows", "kind", "size"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, blocks = None, []
+        part, blocks, held = None, [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                if row["settled"]:
-                    yield from pa.ipc.open_stream(row["rows"])
+                if row["kind"] == RANGES:
+                    yield from map(_found, pa.ipc.open_stream(row["rows"]))
                     continue
-                if row["part"] != part and blocks:
-                    yield _merged_part(blocks, length)
-                    blocks = []
-                part = row["part"]
+                if row["kind"] == COMMON:
+                    yield from _open_passages(row["rows"], length)
+                    continue
+                if row["part"] != part:
+                    if blocks:
+                        yield _found(_merged_part(blocks, length))
+                    part, blocks, held = row["part"], [], 0
+                held += row["size"]
                 blocks.append(row["rows"])
+                if held > part_suffixes:
+                    for block in blocks:
+                        yield from _open_passages(block, length)
+                    blocks = []
         if blocks:
-            yield _merged_part(blocks, length)
+            yield _found(_merged_part(blocks, length))
 
-    runs = rows.mapInArrow(sort, "part int, rows binary, settled boolean")
-    return runs.repartition(len(splitters) + 1, "part").sortWithinPartitions("part").mapInArrow(merge, f"id {id_type}, start long, end long")
+    runs = rows.mapInArrow(sort, "part int, rows binary, kind int, size long")
+    merged = runs.repartition(len(splitters) + 1, "part").sortWithinPartitions("part")
+    passages = merged.mapInArrow(merge, f"key long, open boolean, id {id_type}, start long, end long")
+    return passages.repartition("key").sortWithinPartitions("open", "key").mapInArrow(_settled, f"id {id_type}, start long, end long")
 
 
 def joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -273,6 +366,7 @@ def remove_repeats(
     length: int = PASSAGE_BYTES,
     part_bytes: int = PART_BYTES,
     keep_bytes: bool = True,
+    part_suffixes: int = PART_SUFFIXES,
 ) -> DataFrame:
     """Remove from every text all bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
@@ -283,7 +377,7 @@ def remove_repeats(
     repeated with one id and text are copies of each other.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"))
-    ranges = repeated_ranges(rows, length, part_bytes).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    ranges = repeated_ranges(rows, length, part_bytes, part_suffixes).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     id_type = rows.schema["id"].dataType.simpleString()
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 

@@ -62,5 +62,19 @@ def test_runs_are_closed_within_a_document(spark, texts, monkeypatch):
     assert {r.id: (sum(s.end - s.start for s in r.spans), r.kept_sha256) for r in found} == unrepeated(rows)
 
 
+def test_a_common_passage_is_not_merged_by_one_task(spark, texts, monkeypatch):
+    random.seed(4)
+    some = lambda n: "".join(random.choices("abcdefgh ", k=n))
+    boilerplate = some(400)
+    rows = [some(random.randint(0, 90)) + boilerplate[i % 3 :] + some(random.randint(0, 90)) for i in range(60)] + [some(300)]
+    docs = texts(spark, rows)
+    # Known from the sample as common, and found so only while merging.
+    for sampled in (True, False):
+        if not sampled:
+            monkeypatch.setattr("boxflow.llm.repeats._splitters", lambda *_: ([], frozenset()))
+        found = remove_repeats(docs, part_suffixes=20).collect()
+        assert {r.id: (sum(s.end - s.start for s in r.spans), r.kept_sha256) for r in found} == unrepeated(rows)
+
+
 def test_empty_table(spark, texts):
     assert remove_repeats(texts(spark, []).limit(0)).count() == 0
