@@ -19,7 +19,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Base64 and hexadecimal of how keys begin. A written-out line break (backslash, n) may stand before
+# the first line and between lines, as in JSON; lines may be indented, as in YAML.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nrt])|(?<=\\[nrt]))(?=M|b3BlbnNz)[A-Za-z0-9+/]{40,}")
+HEX_KEY = re.compile(r"(?:(?<![0-9a-f])|(?<![0-9A-F]))30[0-9A-Fa-f]{22,}")
+LINE = re.compile(r"[A-Za-z0-9+/]+")
+BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+PADDING = re.compile(r"={0,2}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
 
 # Order of kinds that start at the same place.
@@ -57,6 +63,26 @@ def der_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] |
     return items
 
 
+def key_size(data: bytes) -> int | None:
+    """Bytes that a key takes which starts with ``data``, by the lengths it states; None if they can't be read."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):  # cipher, key derivation, its options
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+        for _ in range(keys + 1):  # public keys, then the private part
+            if at + 4 > len(data):
+                return None
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        return at
+    if len(data) < 6 or data[0] != SEQUENCE:
+        return None
+    n = data[1] & 0x7F
+    if not data[1] & 0x80:
+        return 2 + n
+    return 2 + n + int.from_bytes(data[2 : 2 + n], "big") if 1 <= n <= 4 else None
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key: RSA, elliptic curve, PKCS #8 or OpenSSH, all nested lengths fitting."""
     if data.startswith(b"openssh-key-v1\0"):
@@ -90,6 +116,43 @@ def _decoded(text: str, urlsafe: bool = False) -> bytes:
         return b""
 
 
+def _base64_from(text: str, at: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` characters of base64 from a place on, across line breaks, and where they end."""
+    lines, end = [], at
+    while line := LINE.match(text, at):
+        lines.append(line[0][:most])
+        end, most = at + len(lines[-1]), most - len(lines[-1])
+        if not most or not (gap := BREAK.match(text, line.end())):
+            break
+        at = gap.end()
+    return "".join(lines), end
+
+
+def _encoded_key_end(text: str, start: int) -> int | None:
+    """Where the private key ends whose base64 starts at ``start``; None if there is none."""
+    head = text[start : start + 40]
+    if head[0] != "M":
+        head = _base64_from(text, start, len(text))[0]
+    size = key_size(_decoded(head[: len(head) // 4 * 4]))
+    if size is None:
+        return None
+    body, end = _base64_from(text, start, -(-size * 4 // 3))
+    data = _decoded(body)
+    return PADDING.match(text, end).end() if len(data) == size and is_private_key(data) else None
+
+
+def _private_keys(text: str) -> Iterator[Span]:
+    for m in HEX_KEY.finditer(text):
+        data = bytes.fromhex(m[0][: len(m[0]) // 2 * 2])
+        if (size := key_size(data)) and size <= len(data) and is_private_key(data[:size]):
+            yield Span("private_key", m.start(), m.start() + 2 * size)
+    done = 0
+    for m in ENCODED.finditer(text):
+        if m.start() >= done and (end := _encoded_key_end(text, m.start())):
+            yield Span("private_key", m.start(), end)
+            done = end
+
+
 def _json_object(text: str) -> dict:
     try:
         value = json.loads(_decoded(text, urlsafe=True))
@@ -113,11 +176,8 @@ def find_secrets(text: str | None) -> list[Span]:
     if "AKIA" in text:
         found += [Span("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     if max(map(len, text.split()), default=0) >= MIN_HEX:  # what follows is unbroken by white space
-        for m in HEX.finditer(text):
-            found.append(Span("hex", *m.span()))
-            if is_private_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
-                found.append(Span("private_key", *m.span()))
-        found += [Span("private_key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
+        found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
+        found += _private_keys(text)
         found += [Span("signed_token", *m.span()) for m in TOKEN.finditer(text) if isinstance(_json_object(m[1]).get("alg"), str)]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 

@@ -47,6 +47,23 @@ def test_structure_is_confirmed():
     assert [k for k, _ in kinds(as_hex)] == ["hex", "private_key"]
 
 
+def test_private_keys_as_they_are_stored():
+    # Keys of the right shape, made up for the test, with and without padding.
+    for extra in range(3):
+        data = der(0x30, der(2, b"\0"), *(der(2, bytes([i]) * 40) for i in range(1, 8)), der(2, b"\1" * (40 + extra)))
+        key = base64.b64encode(data).decode()
+        lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+        for gap in ("\n", "\r\n", "\n    ", "\\n"):
+            body = gap.join(lines)
+            for text in (f"key:{gap}{body}{gap}then more", f"-----BEGIN RSA PRIVATE KEY-----{gap}{body}{gap}-----END RSA PRIVATE KEY-----"):
+                assert [found for kind, found in kinds(text) if kind == "private_key"] == [body]
+        assert ("private_key", data.hex().upper()) in kinds(f"{data.hex().upper()} end")
+    part = lambda x: len(x).to_bytes(4, "big") + x
+    openssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(b"p" * 51) + part(b"s" * 136)
+    key = base64.b64encode(openssh).decode()
+    assert kinds(f"{key}\nend") == [("private_key", key)]
+
+
 def test_redaction_keeps_other_columns(spark, texts):
     rows = texts(spark, [None, "", "clean", "secret=abcdefgh."])  # made-up credential
     assert [tuple(r) for r in redact_secrets(rows).orderBy("doc_id").collect()] == [
