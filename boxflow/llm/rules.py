@@ -108,12 +108,34 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
     return bound(F.array(total(counts), total(reference)), distance)
 
 
-def text_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+def usual_histograms(counts: DataFrame) -> DataFrame:
+    """Per language the usual share of every class of both histograms, as ``usual_classes`` and ``usual_word_counts``.
+
+    Shares are averaged over the documents of a source, so long texts weigh no more than others, and
+    the median over sources is taken, so that no single source moves it.
+    """
+    sizes = {"classes": len(CHARACTER_CLASSES) + 1, "word_counts": N_COMMON + 1}
+
+    def shares(name: str) -> Column:
+        total = F.aggregate(name, F.lit(0.0), lambda a, b: a + b)
+        return F.when(total > 0, bound(total, lambda t: F.transform(name, lambda n: n / t)))
+
+    def each(name: str, aggregate: Callable[[Column], Column]) -> Column:
+        return F.array(*(aggregate(F.get(name, F.lit(i))) for i in range(sizes[name]))).alias(name)
+
+    rows = counts.select("lang", "source", *(shares(name).alias(name) for name in sizes))
+    sources = rows.groupBy("lang", "source").agg(*(each(name, F.avg) for name in sizes))
+    usual = sources.groupBy("lang").agg(*(each(name, lambda share: F.percentile_approx(share, 0.5)) for name in sizes))
+    return usual.select("lang", *(F.transform(name, lambda n: F.coalesce(n, F.lit(0.0))).alias(f"usual_{name}") for name in sizes))
+
+
+def text_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col: str) -> DataFrame:
     """Per document its counts and both histograms, without the text."""
     common = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for pair in COMMON_WORDS.items() for x in pair))
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
+        (F.col(source_col).cast("string") if source_col in docs.columns else F.lit(None).cast("string")).alias("source"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
     rows = rows.select("*", words_in(F.col("text")).alias("words"), F.coalesce(F.try_element_at(common, "lang"), F.array().cast("array<string>")).alias("common"))
@@ -128,6 +150,7 @@ def text_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> D
     rows = rows.select(
         "id",
         "lang",
+        "source",
         F.size(words).cast("long").alias("n_words"),
         word_chars.alias("word_chars"),
         count_of(text, SYMBOLS).alias("n_symbols"),
@@ -149,11 +172,12 @@ def quality_rules(
     max_repeated_percent: int = MAX_REPEATED_PERCENT,
     max_character_distance: float = MAX_CHARACTER_DISTANCE,
     max_word_distance: float = MAX_WORD_DISTANCE,
+    source_col: str = "source",
 ) -> DataFrame:
     """Judge every whole text by its counts and by how far it departs from its language.
 
-    A language's reference is the sum of the histograms of all its documents (null counts as
-    a language of its own). ``base_failed`` marks texts with fewer than ``min_words`` words, or with more
+    A language's reference is the median over its sources of their average document (null counts as
+    a language of its own, and as one source; so does a missing ``source_col``). ``base_failed`` marks texts with fewer than ``min_words`` words, or with more
     than ``max_repeated_percent`` of them in repeated windows. ``kept`` needs that not to be so, and both
     Jensen-Shannon distances, of character classes and of common words, to be within their
     bounds. Common words are only compared from MIN_COMPARED_WORDS words on and in the languages of
@@ -161,11 +185,9 @@ def quality_rules(
     Null and empty texts have zero counts and fail. The text is read once: its counts are
     stored, and references and verdicts come from them.
     """
-    counts = durable(text_counts(docs, id_col, text_col, lang_col))
-    sums = {name: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n))) for name, n in (("classes", len(CHARACTER_CLASSES) + 1), ("word_counts", N_COMMON + 1))}
-    usual = counts.groupBy("lang").agg(*(s.alias(f"usual_{name}") for name, s in sums.items()))
+    counts = durable(text_counts(docs, id_col, text_col, lang_col, source_col))
     known = F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= MIN_COMPARED_WORDS)
-    judged = counts.join(usual, "lang").select(
+    judged = counts.join(usual_histograms(counts), "lang").select(
         "*",
         jensen_shannon(F.col("classes"), F.col("usual_classes")).alias("character_distance"),
         F.when(known, jensen_shannon(F.col("word_counts"), F.col("usual_word_counts"))).alias("word_distance"),

@@ -78,3 +78,12 @@ def test_rules_tell_junk_from_prose(spark):
     junk = [" ".join(w.upper() + "!!" for w in random.choices(WORDS, k=120)) for _ in range(3)]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + junk)], "doc_id long, text string, lang string")
     assert {r.id for r in quality_rules(docs).where("not kept and not base_failed").collect()} == {50, 51, 52}
+
+
+def test_one_large_source_does_not_set_what_is_usual(spark):
+    random.seed(11)
+    prose = [(" ".join(random.choices(WORDS, weights=[1] * 12 + [5] * 4, k=120)), f"site{i % 5}") for i in range(50)]
+    junk = [(" ".join(w[:2] + "#$%&" for w in random.choices(WORDS, k=600)), "junk") for _ in range(50)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(prose + junk)], "doc_id long, text string, lang string, source string")
+    judged = quality_rules(docs, max_repeated_percent=100).collect()
+    assert {r.id for r in judged if r.kept} == set(range(50))
