@@ -1,15 +1,19 @@
 """Ready-made jobs of the text operators over a folder of tables.
 
-Each takes the session and the folder that holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
-Parquet, reads its whole table and returns one row per document or page.
+Each takes the session and the folder that holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings`` as Parquet, reads its whole table and returns one row per document, page or embedding.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow.llm.bpe import default_tokenizer, encode_texts
+from boxflow.llm.centroids import cluster_vectors
+from boxflow.llm.conversations import COUNTS, audit_conversations, conversation_digests, repaired_turns
 from boxflow.llm.decontaminate import find_benchmark_passages
 from boxflow.llm.frames import durable
 from boxflow.llm.licences import scan_licences
@@ -18,12 +22,15 @@ from boxflow.llm.repeats import remove_repeats
 from boxflow.llm.rules import quality_rules
 from boxflow.llm.secret_scan import BASE_KINDS, scan_secrets
 from boxflow.llm.simhash import simhash_groups
+from boxflow.llm.token_files import read_token_files, with_checksum, write_token_files
 from boxflow.llm.toxicity import fit_toxicity, score_toxicity
 from boxflow.llm.warc import archive_pages
+from boxflow.session import new_work_path
 from boxflow.sources.tables import read_table
 
 GOOD_QUALITY = 0.7
 TOXIC = 0.5
+N_CLUSTERS, CLUSTER_ROUNDS, DIMENSIONS, CLUSTER_SEED = 8, 10, 64, 3
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -119,3 +126,38 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and repetition counts of every document, and whether it looks like its language."""
     return quality_rules(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def token_archive(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every document lies in the corpus written as one stream of token ids, read back from its files."""
+    path = new_work_path(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path or default_tokenizer())
+    return with_checksum(read_token_files(spark, path))
+
+
+def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of the conversations ``conv_ids`` (column ``conv_id``), those without turns included."""
+    audits = durable(audit_conversations(turns))
+    digests = conversation_digests(repaired_turns(turns, audits))
+    found = conv_ids.select(F.col("conv_id").alias("conv")).unionByName(audits, True).unionByName(digests, True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in COUNTS]
+    nothing = sha256(b"").hexdigest()
+    return found.groupBy(F.col("conv").alias("conv_id")).agg(*counts, F.coalesce(F.max("audit"), F.lit("")).alias("audit"), F.coalesce(F.max("sha256"), F.lit(nothing)).alias("repaired_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance, and how tight its cluster and all of them are."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"), lambda i: F.sha2(F.concat_ws(":", F.lit(CLUSTER_SEED), i), 256), N_CLUSTERS, CLUSTER_ROUNDS, DIMENSIONS)
+    digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), F.col("cluster"))
+
+    return found.members.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        of_cluster(found.inertia, "long").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
