@@ -22,7 +22,7 @@ from boxflow.llm.repeats import remove_repeats
 from boxflow.llm.rules import quality_rules
 from boxflow.llm.secret_scan import BASE_KINDS, scan_secrets
 from boxflow.llm.simhash import simhash_groups
-from boxflow.llm.token_files import read_token_files, with_checksum, write_token_files
+from boxflow.llm.token_files import read_token_files, write_token_files
 from boxflow.llm.toxicity import fit_toxicity, score_toxicity
 from boxflow.llm.warc import archive_pages
 from boxflow.session import new_work_path
@@ -132,7 +132,7 @@ def token_archive(spark: SparkSession, folder: str, tokenizer_path: str | None =
     """Where every document lies in the corpus written as one stream of token ids, read back from its files."""
     path = new_work_path(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path or default_tokenizer())
-    return with_checksum(read_token_files(spark, path))
+    return read_token_files(spark, path, checksums=True)
 
 
 def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:

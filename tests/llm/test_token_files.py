@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from glob import glob
 from tempfile import mkdtemp
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import orc
 from tokenizers import Tokenizer
 
 from boxflow.llm.bpe import default_tokenizer
-from boxflow.llm.token_files import read_token_files, with_checksum, write_token_files
+from boxflow.llm.token_files import ColumnBpe, read_token_files, write_token_files
 
 
 def write(docs, **options) -> str:
@@ -21,7 +23,7 @@ def write(docs, **options) -> str:
 
 
 def test_documents_lie_in_order_with_their_places(spark, texts):
-    rows = ["Two words", None, "", "x" * 3_000, "Größe 12, naïve!", "a\x1fb\x85c", "same", "same", " \n"] + [f"text number {i}" for i in range(50)]
+    rows = ["Two words", None, "", "x" * 3_000, "Größe 12, naïve!", "a\x1fb\x85c", "nul \0 \0x", "<|endoftext|> <|ENDOFTEXT|> a<b", "İstanbul Ελλάδα naïve", "same", "same", " \n"] + [f"text number {i}" for i in range(50)]
     path = write(texts(spark, rows).repartition(4))
     tokenizer = Tokenizer.from_file(default_tokenizer())
     expected, start = [], 0
@@ -31,10 +33,20 @@ def test_documents_lie_in_order_with_their_places(spark, texts):
         start += len(ids)
     files = read_token_files(spark, path)
     assert [tuple(r) for r in files.orderBy("doc_id").collect()] == expected
-    checked = {r["doc_id"]: r["ids_crc32"] for r in with_checksum(files).collect()}
+    checked = {r["doc_id"]: r["ids_crc32"] for r in read_token_files(spark, path, checksums=True).collect()}
     assert checked == {i: crc32(np.array(ids, "<u4").tobytes()) for i, _, _, ids in expected}
 
 
+def test_columns_are_encoded_like_single_texts():
+    rng = random.Random(3)
+    parts = ["a", "B", "é", "'t", "7", "\0", "\n", "\t ", "\x1c", "\xa0", "<", "|>", "<|endoftext|>", "Σ", "中", "İ", "!?", " ", " ", "word", "x" * 300]
+    rows = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(1_500))]
+    ids, ends = ColumnBpe(default_tokenizer()).encode_column(pa.array(rows)[1:])
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    expected = [tokenizer.encode(r, add_special_tokens=False).ids for r in rows[1:]]
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == expected
+
+
 def test_rows_of_one_id_follow_each_other(spark):
     rows = [(None, "first"), (7, "a b"), (7, "a b"), (7, "c"), (3, "d e f")] * 20
     files = read_token_files(spark, write(spark.createDataFrame(rows, "doc_id long, text string")))
