@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxflow.functions import duckdb_sql as q
-from boxflow.operators import approx, catalogue, dwell, matrix, metrics, quality, report, validate, yard
+from boxflow.operators import approx, bookings, catalogue, dwell, forecast, matrix, metrics, presence, quality, report, validate, yard
 from boxflow.operators.classify import classify_activity as classify_rows
 from boxflow.operators.clean import clean_events as clean_rows
 from boxflow.operators.clean import container_size as size_rows
@@ -32,7 +32,7 @@ from boxflow.sources.fact import dataset_version as version_rows
 from boxflow.sources.fact import last_refreshed as refreshed_rows
 from boxflow.sources.fact import scan_fact as read_fact
 from boxflow.sources.raw import scan_raw_events as raw_rows
-from boxflow.sources.tables import read_table, table_path
+from boxflow.sources.tables import read_table, store_once, table_path
 
 # Ingestion time stamped on facts built by the table jobs; a fixed value keeps
 # their output reproducible run to run.
@@ -987,3 +987,49 @@ def dashboard_refresh(spark: SparkSession, folder: str, ports: Ports = None, sta
     if start is None:
         start, end = metrics.window_of(fact)
     return refresh(spark, fact, ports, start, end)
+
+
+def range_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct containers and vessel arrivals for every port and month range, from stored presence summaries."""
+    return presence.range_counts(store_once(presence.monthly_presence(published(spark, folder)), "presence"))
+
+
+RANGE_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT activity_month AS month FROM published_events),
+r AS (SELECT a.month AS start_month, b.month AS end_month FROM m a JOIN m b ON a.month <= b.month),
+e AS (SELECT *, CASE WHEN is_vessel_arrival AND vessel_voyage <> 'UNKNOWN' THEN {'port': port, 'voyage': vessel_voyage} END AS call FROM published_events)
+SELECT port, start_month, end_month, count(DISTINCT container_no) AS containers, count(DISTINCT call) AS vessel_arrivals
+FROM r JOIN e ON activity_month BETWEEN start_month AND end_month WHERE port <> 'Semua' GROUP BY ALL
+UNION ALL
+SELECT 'Semua', start_month, end_month, count(DISTINCT container_no), count(DISTINCT call)
+FROM r JOIN e ON activity_month BETWEEN start_month AND end_month GROUP BY ALL
+"""
+
+
+def booking_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Containers of every booking that wait, are under way or have arrived."""
+    return bookings.booking_progress(published(spark, folder))
+
+
+BOOKING_PROGRESS_SQL = """
+WITH e AS (
+  SELECT *, upper(container_no) AS container, activity_group IN ('Muat', 'Bongkar') AS moved,
+    activity_group = 'Bongkar' AND NOT is_transshipment AS landed
+  FROM published_events WHERE booking_no <> 'UNKNOWN' AND container_no <> 'UNKNOWN'),
+l AS (
+  SELECT booking_no, container, landed FROM e WHERE moved
+  QUALIFY row_number() OVER (PARTITION BY booking_no, container
+    ORDER BY activity_date DESC, updated_at DESC, event_id DESC, activity_group DESC, is_transshipment DESC) = 1),
+c AS (SELECT DISTINCT booking_no, container FROM e)
+SELECT c.booking_no, count(*) AS containers, count(*) - count(landed) AS waiting, count(*) FILTER (NOT landed) AS under_way,
+  count(*) FILTER (landed) AS arrived, any_value(first_loading) AS first_loading, any_value(last_arrival) AS last_arrival
+FROM c LEFT JOIN l USING (booking_no, container) JOIN (
+  SELECT booking_no, min(activity_date) FILTER (activity_group = 'Muat') AS first_loading, max(activity_date) FILTER (landed) AS last_arrival
+  FROM e GROUP BY booking_no) t ON t.booking_no = c.booking_no
+GROUP BY c.booking_no
+"""
+
+
+def teu_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Loading and discharge TEU expected at every port in the next three months, and in the last three as a check."""
+    return forecast.teu_forecast(published(spark, folder))

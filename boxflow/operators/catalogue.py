@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxflow.functions.dates import time_text
 from boxflow.functions.labels import month_label
 from boxflow.operators.clean import cleaned_columns
 from boxflow.operators.identity import keep_identified, parsed_time_columns, prepare_rows, rejected_files
 from boxflow.schema import LEGACY_SOURCE, PUBLISHED_STATUS, UNPUBLISHED_STATUS
 from boxflow.sources.tables import store_once
 
+ENGLISH_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 
 def month_labels(fact: DataFrame) -> DataFrame:
     """Each distinct month with its Indonesian label."""
@@ -66,6 +69,13 @@ def month_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy("activity_month").agg(F.count(F.lit(1)).alias("events"))
 
 
+def _day_and_time(column: str) -> Column:
+    """A zone-less time as '07 Aug 2025 19:26', whatever the session's time zone."""
+    text = time_text(F.col(column), "second")
+    month = F.element_at(F.lit(list(ENGLISH_MONTHS)), F.substring(text, 6, 2).cast("int"))
+    return F.concat(F.substring(text, 9, 2), F.lit(" "), month, F.lit(" "), F.substring(text, 1, 4), F.lit(" "), F.substring(text, 12, 5))
+
+
 def monthly_summary(managed: DataFrame, published: DataFrame) -> DataFrame:
     """Month catalogue of the editable store and whether the published copy matches.
 
@@ -89,7 +99,7 @@ def monthly_summary(managed: DataFrame, published: DataFrame) -> DataFrame:
         "containers",
         "ports",
         F.when(F.size("_files") > 0, F.array_join("_files", ", ")).otherwise(F.lit(LEGACY_SOURCE)).alias("source_file"),
-        F.coalesce(F.date_format("_ingested", "dd MMM yyyy HH:mm"), F.lit("-")).alias("ingested_at_text"),
+        F.coalesce(_day_and_time("_ingested"), F.lit("-")).alias("ingested_at_text"),
         is_published.alias("is_published"),
         F.when(is_published, PUBLISHED_STATUS).otherwise(UNPUBLISHED_STATUS).alias("refresh_status"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxflow.operators.metrics import (
@@ -15,8 +15,8 @@ from boxflow.operators.metrics import (
 from boxflow.schema import KPI_ACTIVITIES, KPI_COLUMNS, TREND_MODES, TREND_SERIES
 
 
-def kpi_matrix(fact: DataFrame) -> DataFrame:
-    """The eight KPI TEU totals and vessel arrivals for every (port, month) present."""
+def kpi_matrix(fact: DataFrame, *more: Column) -> DataFrame:
+    """The eight KPI TEU totals, vessel arrivals and any ``more`` aggregates for every (port, month) present."""
     arriving = arrival_condition()
     return fact.groupBy("port", "activity_month").agg(
         *[
@@ -24,6 +24,7 @@ def kpi_matrix(fact: DataFrame) -> DataFrame:
             for key, name in KPI_ACTIVITIES
         ],
         F.count_distinct(F.when(arriving, F.col("vessel_voyage"))).cast("bigint").alias("vessel_arrivals"),
+        *more,
     )
 
 

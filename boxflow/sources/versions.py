@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxflow import fs
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN
@@ -60,24 +62,25 @@ def month_path(store: str, month: str, entry: dict) -> str:
     return f"{store}/{VERSIONS}/{folder}/{VERSION}={entry['version']}" if "version" in entry else f"{store}/{folder}"
 
 
-def read_months(spark: SparkSession, store: str, months: Months) -> DataFrame:
-    """The events of some months of a store, live or only written; no months give no rows."""
-    found = spark.createDataFrame([], FACT_SCHEMA) if not months else None
+def read_months(spark: SparkSession, store: str, months: Months, schema: StructType | str = FACT_SCHEMA) -> DataFrame:
+    """The rows (events, unless ``schema`` says otherwise) of some months of a store, live or only written; no months give no rows."""
+    empty = spark.createDataFrame([], schema)
+    found = empty if not months else None
     for base, versioned in ((store, False), (f"{store}/{VERSIONS}", True)):
         paths = [month_path(store, m, e) for m, e in months.items() if ("version" in e) == versioned]
         if paths:
-            rows = spark.read.schema(FACT_SCHEMA).option("basePath", base).parquet(*paths).select(*FACT_COLUMNS)
+            rows = spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*empty.columns)
             found = rows if found is None else found.unionAll(rows)
     return found
 
 
-def write_months(fact: DataFrame, store: str, rebalance: bool = True, **notes: Any) -> Months:
-    """Write events as new versions of their months, which stay unseen until made live.
+def write_months(fact: DataFrame, store: str, rebalance: bool = True, columns: Iterable[str] = FACT_COLUMNS, **notes: Any) -> Months:
+    """Write events, or monthly rows of other ``columns``, as new versions of their months, which stay unseen until made live.
 
     Rows are rebalanced by month first, unless they come from month folders already.
     """
     version = uuid.uuid4().hex
-    rows = fact.select(*FACT_COLUMNS, F.lit(version).alias(VERSION))
+    rows = fact.select(*columns, F.lit(version).alias(VERSION))
     rows = rows.hint("rebalance", MONTH_COLUMN) if rebalance else rows
     root = f"{store}/{VERSIONS}"
     rows.write.mode("append").partitionBy(MONTH_COLUMN, VERSION).option("compression", "zstd").parquet(root)
