@@ -2,10 +2,11 @@
 
     python -m boxflow build   --rules RULES --output STORE EXPORT.csv ...
     python -m boxflow import  --rules RULES --managed STORE [--published COPY] [--mode replace] EXPORT.csv ...
+    python -m boxflow import-folder --rules RULES --managed STORE [--published COPY] FOLDER
     python -m boxflow publish --managed STORE --published COPY
     python -m boxflow delete-month --managed STORE --month yyyy-MM
 
-Exports are CSV files (or folders of them) with a header line; RULES is a
+Exports are CSV files (or folders of them, at any depth) with a header line; RULES is a
 Parquet or CSV table of the transition rules (prev_state, curr_state,
 activity_name, activity_group, load_condition, is_transshipment). Each command
 prints one JSON line with its result.
@@ -45,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--published")
     load.add_argument("--mode", choices=("append", "replace"), default="append")
     load.add_argument("exports", nargs="+")
+    tree = commands.add_parser("import-folder", help="import every good export of a folder tree and list the others with the reason")
+    tree.add_argument("--rules", required=True)
+    tree.add_argument("--managed", required=True)
+    tree.add_argument("--published")
+    tree.add_argument("folder")
     publish = commands.add_parser("publish", help="replace the published copy by the editable store")
     publish.add_argument("--managed", required=True)
     publish.add_argument("--published", required=True)
@@ -74,6 +80,9 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         # Named by the delivery list, not by the rows: an export without rows has to fail the import.
         files = sorted(r["file_name"] for r in deliveries.select("file_name").distinct().collect())
         return store.import_months(raw, deliveries, read_rules(spark, args.rules), files=files, mode=args.mode)
+    if args.command == "import-folder":
+        files = MonthStore(spark, args.managed, args.published).import_folder(args.folder, read_rules(spark, args.rules)).collect()
+        return {"events": sum(f["events"] for f in files), "files": [f.asDict() for f in files]}
     if args.command == "publish":
         return MonthStore(spark, args.managed, args.published).publish()
     return {"month": args.month, "events": MonthStore(spark, args.managed).delete_month(args.month)}

@@ -8,6 +8,8 @@ store (local, HDFS, object stores via their connectors).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,18 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with its file system, as Spark names files."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toString().rstrip("/")
+
+
+def modified_at(spark: SparkSession, path: str) -> dt.datetime | None:
+    """When a file was written last, in the session's time zone; None when there is none."""
+    fs, jpath = _fs(spark, path)
+    return dt.datetime.fromtimestamp(fs.getFileStatus(jpath).getModificationTime() / 1000) if fs.exists(jpath) else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

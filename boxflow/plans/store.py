@@ -9,20 +9,24 @@ protocol, so a lost executor only re-runs its tasks.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from boxflow import fs
 from boxflow.functions.labels import period_label
 from boxflow.operators.classify import reclassify
 from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
 from boxflow.operators.repair import split_repairable
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
-from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, UNKNOWN
+from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, RAW_COLUMNS, RAW_SCHEMA, UNKNOWN
 from boxflow.sources.fact import dataset_version, scan_fact
-from boxflow.sources.versions import Months, live_record, make_live, read_months, write_months
+from boxflow.sources.raw import export_files, export_headers, scan_raw_csv
+from boxflow.sources.tables import store_once
+from boxflow.sources.versions import LIVE, Months, live_record, make_live, newest_record, read_months, write_months
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> int:
@@ -231,12 +235,44 @@ class MonthStore:
         return {"events": self.published_events().count(), "months": len(copies), "time": dt.datetime.now()}
 
     def restore_managed(self) -> bool:
-        """Create a missing editable store as a copy of the published one; True when created."""
-        if self.months():
+        """Create a missing editable store as a copy of the published one; True when created.
+
+        A store whose last month was deleted exists and stays empty.
+        """
+        number, record = live_record(self.spark, self.managed)
+        if number or record["months"]:
             return False
         replace_dataset(self.spark, self.published_events(), self.managed)
         return True
 
+    # -- folders of exports ---
+    def import_folder(self, root: str, rules: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
+        """Import every good export in a folder tree as one change, then publish; list all files with their verdict.
+
+        Returns one row per file: ``folder`` below ``root``, ``source_file``, ``rows``, ``month``, ``verdict`` (see
+        :func:`import_check`, or ``missing_columns``) and the ``events`` stored from it. Two files of one name are an error,
+        since stored events name their file only. Without any good file the stores stay as they are.
+        """
+        files = export_files(self.spark, root)
+        headers = export_headers(self.spark, [f["path"] for f in files if f["file_name"].lower().endswith(".csv") and f["byte_size"]])
+        complete = [path for path, header in headers.items() if set(RAW_COLUMNS) <= set(header)]
+        lines = scan_raw_csv(self.spark, complete) if complete else self.spark.createDataFrame([], RAW_SCHEMA)
+        raw = store_once(lines, "exports")
+        deliveries = self.spark.createDataFrame([(f["file_name"],) for f in files], "file_name string")
+        judged = {r["source_file"]: r for r in self.verdicts(raw, deliveries).collect()}
+        events = {}
+        if good := sorted(name for name, r in judged.items() if r["verdict"] == "ok"):
+            self.import_months(raw, deliveries, rules, good, ingested_at=ingested_at, judged=judged)
+            stored = self.events().where(F.col(MONTH_COLUMN).isin([judged[name]["month"] for name in good]) & F.col("source_file").isin(good))
+            events = {r["source_file"]: r["count"] for r in stored.groupBy("source_file").count().collect()}
+        lacking = headers.keys() - set(complete)
+        rows = [
+            (f["folder"], name, judged[name]["rows"], judged[name]["month"], "missing_columns" if f["path"] in lacking else judged[name]["verdict"], events.get(name, 0))
+            for f in files
+            for name in [f["file_name"]]
+        ]
+        return self.spark.createDataFrame(rows, "folder string, source_file string, rows bigint, month string, verdict string, events bigint")
+
     # -- bulk import ---------------------------------------------------------------
     def import_months(
         self,
@@ -246,22 +282,23 @@ class MonthStore:
         files: list[str] | None = None,
         mode: str = "append",
         ingested_at: dt.datetime | None = None,
+        judged: dict[str, Row] | None = None,
     ) -> dict:
         """Import many export files, all or nothing, then publish.
 
-        The months for both stores are written first; then each store changes in one step. The
-        editable store's record notes the import until the published copy has followed, so a run
-        that stopped in between is completed by starting it again with the same arguments.
+        The months for both stores are written first; then both stores change in the same step. A run that
+        stopped is completed by starting it again with the same arguments. ``judged`` may hold the rows of
+        :meth:`verdicts` by file, where they are known already.
         """
         if mode not in ("append", "replace"):
             raise ValueError("mode must be 'append' or 'replace'")
         asked = {"files": sorted(files) if files is not None else None, "mode": mode}
-        number, record = live_record(self.spark, self.managed)
-        if (begun := record.get("import")) and begun["asked"] == asked:
+        if (begun := newest_record(self.spark, self.managed)[1].get("import")) and begun["asked"] == asked:
             return self._finish(begun, mode)
+        number, record = live_record(self.spark, self.managed)
         store = self.events() if mode == "append" else self.spark.createDataFrame([], FACT_SCHEMA)
         # One small row per delivered file: judged once, then used for every decision.
-        judged = {r["source_file"]: r for r in self.verdicts(raw, deliveries, store).collect()}
+        judged = judged or {r["source_file"]: r for r in self.verdicts(raw, deliveries, store).collect()}
         if files is None:
             files = sorted(name for name, r in judged.items() if r["verdict"] == "ok")
         if not files:
@@ -284,6 +321,8 @@ class MonthStore:
             "after": number,
             "months": months,
             "copies": self._copies(months) if self.published else None,
+            "follows": live_record(self.spark, self.published)[0] if self.published else None,
+            "once": f"{self.managed}/{LIVE}/done-{uuid.uuid4().hex}",
             "added_months": sorted(added),
             "added": events,
             "removed": sum(judged[name]["rows"] for name in files) - events,
@@ -291,15 +330,18 @@ class MonthStore:
         return self._finish(plan, mode)
 
     def _finish(self, plan: dict, mode: str) -> dict:
-        """Make the written months live in both stores, going on from wherever an earlier run stopped."""
-        number, _ = live_record(self.spark, self.managed)
-        if self.published:
-            if number == plan["after"]:
-                make_live(self.spark, self.managed, number, plan["months"], **{"import": plan})
-            follows, _ = live_record(self.spark, self.published)
-            make_live(self.spark, self.published, follows, plan["copies"])
-            number = plan["after"] + 1
-        make_live(self.spark, self.managed, number, plan["months"])
+        """Make the written months live in both stores at once, going on from wherever an earlier run stopped.
+
+        Each store gets a record that counts once a certain file exists; then that file is written.
+        """
+        spark, once = self.spark, plan["once"]
+        if self.published and not fs.exists(spark, once):
+            notes = {self.managed: {"once": once, "import": plan}, self.published: {"once": once}}
+            for store, after, months in ((self.managed, plan["after"], plan["months"]), (self.published, plan["follows"], plan["copies"])):
+                if newest_record(spark, store)[1].get("once") != once:
+                    make_live(spark, store, after, months, **notes[store])
+            fs.write_text(spark, once, "")
+        make_live(spark, self.managed, newest_record(spark, self.managed)[0] if self.published else plan["after"], plan["months"])
         return {
             "added_events": plan["added"],
             "rows_removed": plan["removed"],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxflow import fs
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA
-from boxflow.sources.versions import live_record, month_path, read_months
+from boxflow.sources.versions import live_record, month_path, read_months, record_path
 
 
 def scan_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +52,16 @@ def dataset_version(spark: SparkSession, path: str) -> DataFrame:
 
 
 def last_refreshed(spark: SparkSession, path: str) -> DataFrame:
-    """One row: the newest modification time among the dataset's files (null when empty)."""
+    """One row: when the dataset was last refreshed (null when empty), and its number of files.
+
+    That is the newest modification time among its files or, for a store, of the record that made them live: it
+    moves with every change, also one that only takes months out.
+    """
     files = dataset_version(spark, path)
-    return files.agg(F.max("modified_at").alias("last_refreshed"), F.count("*").alias("files"))
+    number, _ = live_record(spark, path.rstrip("/"))
+    recorded = fs.modified_at(spark, record_path(path.rstrip("/"), number)) if number else None
+    newest = F.greatest(F.max("modified_at"), F.lit(recorded).cast("timestamp"))
+    return files.agg(F.when(F.count("*") > 0, newest).alias("last_refreshed"), F.count("*").alias("files"))
 
 
 class FactReader:

@@ -6,9 +6,10 @@ import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxflow import fs
 from boxflow.schema import RAW_COLUMNS
 
 
@@ -48,11 +49,9 @@ def csv_by_header(
     The header lines, one per file, are read first, and files with equal headers are read together.
     """
     columns = tuple(columns)
-    reader = spark.read.option("inferSchema", False).option("escape", '"').option("multiLine", line_breaks)
-    files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path").collect()]
+    reader = _csv_reader(spark, line_breaks)
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(files):
-        header = tuple(reader.option("header", True).csv(_literal(file)).columns)
+    for file, header in export_headers(spark, sorted(r["path"] for r in _listed(spark, paths).select("path").collect()), line_breaks).items():
         check_header(header, file.rpartition("/")[2], columns)
         by_header.setdefault(header, []).append(_literal(file))
     if not by_header:
@@ -65,6 +64,39 @@ def csv_by_header(
     return reduce(DataFrame.unionAll, groups)
 
 
+def _csv_reader(spark: SparkSession, line_breaks: bool = False) -> DataFrameReader:
+    return spark.read.option("inferSchema", False).option("escape", '"').option("multiLine", line_breaks)
+
+
+def export_headers(spark: SparkSession, files: list[str], line_breaks: bool = False) -> dict[str, tuple[str, ...]]:
+    """The column names in each file's first line."""
+    reader = _csv_reader(spark, line_breaks).option("header", True)
+    return {file: tuple(reader.csv(_literal(file)).columns) for file in files}
+
+
+def _listed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The files at some paths and in all folders below them, without their content."""
+    paths = [paths] if isinstance(paths, str) else paths
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load([_literal(p) if fs.exists(spark, p) else p for p in paths])
+
+
+def export_files(spark: SparkSession, root: str) -> list[Row]:
+    """Every file in a folder tree: ``path``, ``folder`` below the root, ``file_name`` and ``byte_size``, by name.
+
+    Two files of one name raise an error, since rows and stored events are told apart by file name.
+    """
+    base = fs.qualified(spark, root)
+    below = F.substr("path", F.lit(len(base) + 2))
+    listed = _listed(spark, root).select(
+        "path", F.regexp_extract(below, "^(?:(.*)/)?[^/]*$", 1).alias("folder"), F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("byte_size")
+    )
+    files = sorted(listed.collect(), key=lambda f: f["file_name"])  # one small row per file
+    for one, other in zip(files, files[1:]):
+        if one["file_name"] == other["file_name"]:
+            raise ValueError(f"two exports have the name {one['file_name']}: in '{one['folder']}' and '{other['folder']}'")
+    return files
+
+
 def _literal(path: str) -> str:
     """A path whose characters all stand for themselves where patterns are allowed."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
@@ -82,7 +114,7 @@ def scan_raw_csv(spark: SparkSession, paths: str | list[str], line_breaks: bool
     frame = csv_by_header(spark, paths, line_breaks)
     located = frame.select(
         *RAW_COLUMNS,
-        F.col("_file.file_name").alias("source_file"),
+        F.url_decode(F.replace("_file.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
         F.col("_file.file_path").alias("_path"),
         F.col("_file.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
@@ -102,13 +134,12 @@ def scan_raw_csv(spark: SparkSession, paths: str | list[str], line_breaks: bool
 def deliveries_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """A delivery list built from export files themselves: name, modification time, size.
 
-    For folders of exports that arrive without a delivery list. Files are listed
+    For folders of exports, at any depth, that arrive without a delivery list. Files are listed
     by Spark's ``binaryFile`` source without reading their content; hidden files
     (names starting with ``_`` or ``.``) are skipped as by every Spark reader.
     ``sender`` is unknown (null).
     """
-    listed = spark.read.format("binaryFile").load(paths)
-    return listed.select(
+    return _listed(spark, paths).select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("length").alias("byte_size"),

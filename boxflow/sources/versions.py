@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +38,35 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the store since this one read it."""
 
 
+def record_path(store: str, number: int) -> str:
+    return f"{store}/{LIVE}/{number:08d}.json"
+
+
+def newest_record(spark: SparkSession, store: str) -> tuple[int, dict]:
+    """The record of the highest number, whether it counts yet or not; number 0 lists the plain month folders of a store without any."""
+    return next(_records(spark, store))
+
+
 def live_record(spark: SparkSession, store: str) -> tuple[int, dict]:
-    """Number and content of the newest record; number 0 lists the plain month folders of a store without any."""
-    names = fs.list_files(spark, f"{store}/{LIVE}")
-    if numbers := [int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit()]:
-        return max(numbers), json.loads(fs.read_text(spark, f"{store}/{LIVE}/{max(numbers):08d}.json"))
+    """The highest number of any record, and the content of the newest that counts.
+
+    A record with an ``once`` note counts from the moment the file named there exists. Records of several
+    stores that name the same file so take effect together.
+    """
+    number = None
+    for at, record in _records(spark, store):
+        number = at if number is None else number
+        if "once" not in record or fs.exists(spark, record["once"]):
+            return number, record
+
+
+def _records(spark: SparkSession, store: str) -> Iterator[tuple[int, dict]]:
+    """All records of a store, newest first, and its plain month folders as number 0."""
+    names = [n.removesuffix(".json") for n in fs.list_files(spark, f"{store}/{LIVE}")]
+    for number in sorted((int(n) for n in names if n.isdigit()), reverse=True):
+        yield number, json.loads(fs.read_text(spark, record_path(store, number)))
     prefix = f"{MONTH_COLUMN}="
-    return 0, {"months": {n.removeprefix(prefix): {} for n in fs.list_subfolders(spark, store) if n.startswith(prefix)}}
+    yield 0, {"months": {n.removeprefix(prefix): {} for n in fs.list_subfolders(spark, store) if n.startswith(prefix)}}
 
 
 def make_live(spark: SparkSession, store: str, after: int, months: Months, **notes: Any) -> None:
@@ -52,7 +74,7 @@ def make_live(spark: SparkSession, store: str, after: int, months: Months, **not
     written = f"{store}/{LIVE}/.{uuid.uuid4().hex}"
     fs.write_text(spark, written, json.dumps({"months": months, **notes}))
     try:
-        fs.rename(spark, written, f"{store}/{LIVE}/{after + 1:08d}.json")
+        fs.rename(spark, written, record_path(store, after + 1))
     except FileExistsError as error:
         raise ConcurrentChange(f"{store} was changed by another job") from error
 

@@ -354,7 +354,7 @@ def test_a_stop_at_any_step_shows_old_or_new_months(spark, small_folder, workdir
         with pytest.raises(RuntimeError, match="stopped"):
             store.import_months(raw, deliveries, rules, ["2026-05.csv", "2026-06.csv"], mode, STAMP)
         monkeypatch.setattr(plans, "make_live", true_step)
-        assert store.months() in (old, new) and stored_months(spark, store.published) in (old, new)
+        assert store.months() == stored_months(spark, store.published) == (old if stop_at < 4 else new)
         if stop_at < 5:
             store.import_months(raw, deliveries, rules, ["2026-05.csv", "2026-06.csv"], mode, STAMP)
         assert store.months() == stored_months(spark, store.published) == new
@@ -412,3 +412,56 @@ def test_repair_sets_apart_what_blocks_imports(spark, workdir, monkeypatch):
     assert store.repair(f"{workdir}/quarantine") == {"repeated_row": 6, "bad_id": 2, "id_taken": 2}
     assert rows_of(store.events()) == rows_of(kept) and store.published_events().count() == 13
     assert store.repair(f"{workdir}/again") == {} and rows_of(store.events()) == rows_of(kept)
+
+
+def write_export(path: str, rows: list[dict], columns: tuple[str, ...] = RAW_COLUMNS) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="", encoding="utf-8") as handle:
+        writer = csv.DictWriter(handle, columns, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def test_a_folder_tree_goes_in_at_any_depth(spark, small_folder, workdir):
+    root, rules = f"{workdir}/exports", rules_frame(spark, small_folder)
+    write_export(f"{root}/2026-05.csv", month_rows(5, 3, "A"))
+    write_export(f"{root}/north/late/2026-06 (1).csv", month_rows(6, 4, "B"))
+    write_export(f"{root}/north/header only.csv", [])
+    write_export(f"{root}/north/cut.csv", month_rows(7, 2, "C"), RAW_COLUMNS[:5])
+    write_export(f"{root}/south/two.csv", month_rows(7, 2, "D") + month_rows(8, 2, "E"))
+    write_export(f"{root}/south/notes.txt", [])
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    found = store.import_folder(root, rules, STAMP)
+    assert {tuple(r) for r in found.collect()} == {
+        ("", "2026-05.csv", 3, "2026-05", "ok", 3),
+        ("north/late", "2026-06 (1).csv", 4, "2026-06", "ok", 4),
+        ("north", "header only.csv", 0, None, "empty", 0),
+        ("north", "cut.csv", 0, None, "missing_columns", 0),
+        ("south", "two.csv", 4, None, "several_months", 0),
+        ("south", "notes.txt", 0, None, "unsupported", 0),
+    }
+    assert rows_of(store.events()) == rows_of(store.published_events()) and store.months() == ["2026-05", "2026-06"]
+    again = {r["source_file"]: r["verdict"] for r in store.import_folder(root, rules, STAMP).collect()}
+    assert again["2026-05.csv"] == "month_stored" and store.events().count() == 7
+
+    write_export(f"{root}/south/2026-05.csv", month_rows(9, 1, "F"))
+    with pytest.raises(ValueError, match="two exports have the name 2026-05.csv"):
+        store.import_folder(root, rules, STAMP)
+
+
+def test_an_emptied_store_is_not_restored(spark, workdir):
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    write_fact(fact_frame(spark, [{}]), store.published)
+    assert store.restore_managed() and store.delete_month("2026-06") == 1
+    assert not store.restore_managed() and store.months() == []
+
+
+def test_every_publish_moves_the_refresh_time(spark, workdir):
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    replace_dataset(spark, fact_frame(spark, [{}, {"activity_month": "2026-05"}]), store.managed)
+    store.publish()
+    before = last_refreshed(spark, store.published).first()
+    store.delete_month("2026-05")
+    store.publish()
+    after = last_refreshed(spark, store.published).first()
+    assert after["last_refreshed"] > before["last_refreshed"] and (before["files"], after["files"]) == (2, 1)
