@@ -20,8 +20,9 @@ from boxflow.functions.labels import period_label
 from boxflow.operators.classify import reclassify
 from boxflow.operators.clean import file_months
 from boxflow.operators.fact import build_fact, ingestion_time
+from boxflow.operators.merge import latest_by_id, newer_than_stored
 from boxflow.operators.repair import split_repairable
-from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any
+from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, raise_if_any, unusable_id
 from boxflow.schema import FACT_COLUMNS, FACT_SCHEMA, MONTH_COLUMN, RAW_COLUMNS, RAW_SCHEMA, UNKNOWN
 from boxflow.sources.fact import dataset_version, scan_fact
 from boxflow.sources.raw import export_files, export_headers, scan_raw_csv
@@ -222,6 +223,30 @@ class MonthStore:
             make_live(self.spark, self.managed, number, {m: record["months"][m] | entry for m, entry in written.items()})
         return counts
 
+    def merge(self, incoming: DataFrame, quarantine: str) -> dict[str, int]:
+        """Merge late, corrected and repeated events by id, as one change; does not publish.
+
+        Of several incoming events of one id the latest update counts. It replaces every stored event of that id, in
+        whatever month, unless one of them was updated at the same time or later. So merging again changes
+        nothing, and the order of deliveries doesn't matter. Incoming events without a usable id are written to
+        ``quarantine``, a new folder. Only months that lose or gain events are written anew.
+        """
+        number, record = live_record(self.spark, self.managed)
+        months = record["months"]
+        incoming = store_once(incoming.select(*FACT_COLUMNS), "incoming")
+        incoming.where(unusable_id("event_id")).write.parquet(quarantine)
+        stored = self.events()
+        merged = store_once(newer_than_stored(latest_by_id(incoming.where(~unusable_id("event_id"))), stored), "merged")
+        ids = merged.select("event_id")
+        replaced = stored.join(ids, "event_id", "left_semi").groupBy(MONTH_COLUMN).count()
+        losing = {r[MONTH_COLUMN]: r["count"] for r in replaced.collect()}  # one row per month
+        gaining = {r[MONTH_COLUMN]: r["count"] for r in merged.groupBy(MONTH_COLUMN).count().collect()}
+        if touched := losing.keys() | gaining.keys():
+            staying = read_months(self.spark, self.managed, {m: e for m, e in months.items() if m in touched}).join(ids, "event_id", "left_anti")
+            written = write_months(staying.select(*FACT_COLUMNS).unionByName(merged), self.managed)
+            make_live(self.spark, self.managed, number, {m: e for m, e in months.items() if m not in touched} | written)
+        return {"merged": sum(gaining.values()), "replaced": sum(losing.values()), "months": len(touched)}
+
     def publish(self) -> dict:
         """Replace the published copy by the editable store; an empty store is an error."""
         if self.published is None:

@@ -22,6 +22,7 @@ from boxflow.plans.store import MonthStore, replace_dataset, stored_months, writ
 from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS
 from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
 from boxflow.sources.raw import scan_raw_csv
+from boxflow.sources.versions import live_record
 from boxflow.streaming.ingest import IngestTargets, current_status, run_ingest
 from boxrows import fact_frame, raw_event, raw_frame, rows_of, rules_frame
 
@@ -465,3 +466,29 @@ def test_every_publish_moves_the_refresh_time(spark, workdir):
     store.publish()
     after = last_refreshed(spark, store.published).first()
     assert after["last_refreshed"] > before["last_refreshed"] and (before["files"], after["files"]) == (2, 1)
+
+
+def test_merging_replaces_older_events_once(spark, workdir):
+    day = lambda d, month=6: {"updated_at": dt.datetime(2026, month, d), "activity_month": f"2026-{month:02d}"}
+    stored = [
+        {"event_id": "A", **day(1)}, {"event_id": "A", **day(2, 5)},  # one id in two months
+        {"event_id": "B", **day(9)}, {"event_id": "C", **day(1, 4)}, {"event_id": "UNKNOWN", **day(1)}, {"event_id": "K", **day(3, 3)},
+    ]
+    incoming = [
+        {"event_id": "A", "cy": "NEW", **day(3)}, {"event_id": "A", "cy": "OLD", **day(2)}, {"event_id": "B", "cy": "LATE", **day(9)},
+        {"event_id": "C", "cy": "MOVED", **day(2, 7)}, {"event_id": "D", "cy": "A", **day(1)}, {"event_id": "D", "cy": "B", **day(1)},
+        {"event_id": "UNKNOWN", **day(20)}, {"event_id": " ", **day(20)},
+    ]
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    replace_dataset(spark, fact_frame(spark, stored), store.managed)
+    store.publish()
+    untouched = live_record(spark, store.managed)[1]["months"]["2026-03"]
+    result = store.merge(fact_frame(spark, incoming), f"{workdir}/quarantine")
+    assert result == {"merged": 3, "replaced": 3, "months": 4}
+    found = sorted((r["event_id"], r["activity_month"], r["cy"]) for r in store.events().collect())
+    assert found == [("A", "2026-06", "NEW"), ("B", "2026-06", "CY1"), ("C", "2026-07", "MOVED"), ("D", "2026-06", "B"), ("K", "2026-03", "CY1"), ("UNKNOWN", "2026-06", "CY1")]
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == 2 and store.published_events().count() == 6
+    number, record = live_record(spark, store.managed)
+    assert record["months"]["2026-03"] == untouched
+    assert store.merge(fact_frame(spark, incoming[::-1]), f"{workdir}/again") == {"merged": 0, "replaced": 0, "months": 0}
+    assert live_record(spark, store.managed)[0] == number
