@@ -26,7 +26,8 @@ HEX_KEY = re.compile(r"(?:(?<![0-9a-f])|(?<![0-9A-F]))30[0-9A-Fa-f]{22,}")
 LINE = re.compile(r"[A-Za-z0-9+/]+")
 BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
 PADDING = re.compile(r"={0,2}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
+# Matches ahead only, so that every part of a dotted name is tried as a token's header.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=(([A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*))")
 
 # Order of kinds that start at the same place.
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
@@ -178,7 +179,7 @@ def find_secrets(text: str | None) -> list[Span]:
     if max(map(len, text.split()), default=0) >= MIN_HEX:  # what follows is unbroken by white space
         found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
         found += _private_keys(text)
-        found += [Span("signed_token", *m.span()) for m in TOKEN.finditer(text) if isinstance(_json_object(m[1]).get("alg"), str)]
+        found += [Span("signed_token", *m.span(1)) for m in TOKEN.finditer(text) if isinstance(_json_object(m[2]).get("alg"), str)]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

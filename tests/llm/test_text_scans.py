@@ -42,6 +42,8 @@ def test_structure_is_confirmed():
     assert kinds(f"key\n{KEY}\nend")[0][0] == "private_key"
     assert kinds("key " + KEY.replace("A", "B"))[:1] == []
     assert kinds(f"see {TOKEN} here") == [("signed_token", TOKEN)]
+    for name in ("sessionid.", "host.name.", "www.some-long-name.example."):
+        assert kinds(f"see {name}{TOKEN} here") == [("signed_token", TOKEN)]
     assert kinds("www.example-site.org.something") == []
     as_hex = base64.b64decode(KEY).hex()
     assert [k for k, _ in kinds(as_hex)] == ["hex", "private_key"]
