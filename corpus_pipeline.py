@@ -28,9 +28,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    extra = simhash_groups(docs).where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies; rows repeated under one id and rows without an id count like any others."""
+    row = "_".join(["row", *docs.columns])  # longer than the name of any column
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    extra = simhash_groups(numbered, row).where("id <> component").select(F.col("id").alias(row))
+    return numbered.join(extra, row, "left_anti").select(docs.columns)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
