@@ -115,26 +115,23 @@ def test_synthetic_id_is_sha256_of_the_key(spark):
     assert got == {2: (want, True), 3: (want, True), 5: (None, False), 6: (None, False)}
 
 
-IDENTITY_CASES = [
-    # (rows as (PREV_STATE, PREV_TGLSTATUS), previous state of the kept row)
-    ([("MTA", "01/06/2026"), ("MAS", "09/06/2026")], "MAS"),
-    ([("MAS", "09/06/2026"), ("MTA", "01/06/2026")], "MAS"),
-    ([("MTA", "11/06/2026"), ("MAS", "01/06/2026")], "MAS"),
-    ([("MTA", ""), ("MAS", "11/06/2026")], "MAS"),
-    ([("MTA", "09/06/2026"), ("MAS", "09/06/2026")], "MTA"),
-    ([("MAS", "09/06/2026"), ("MTA", "09/06/2026")], "MAS"),
-]
-
-
-@pytest.mark.parametrize("pairs,kept", IDENTITY_CASES)
-def test_best_row_per_synthetic_id(spark, pairs, kept):
-    rows = [raw_event(CURRSTATE="FTL", PREV_STATE=p, PREV_TGLSTATUS=d) for p, d in pairs]
-    raw = raw_frame(spark, rows)
-    out = event_identity(raw).collect()
-    assert len(out) == 1
-    chosen = rows[out[0]["source_line"] - 2]
-    assert chosen["PREV_STATE"] == kept
-    assert out[0]["event_id"] == expected_synthetic("BXFU4821390", "FTL", "2026-06-10T12:00:00", "2026-06-10")
+# Previous dates of rows that are one event of 18 March, and which of the rows is kept.
+IDENTITY_CASES = {
+    "the nearest of the dates before": (["02/02/2026", "17/03/2026", "05/03/2026", ""], 1),
+    "an old date before a near one after": (["19/03/2026", "", "01/01/2025"], 2),
+    "the nearest after, if none is before": (["", "30/03/2026", "21/03/2026"], 2),
+    "the first line of equally near ones": (["17/03/2026", "18/03/2026", "18/03/2026"], 1),
+    "the first line, if no date is known": (["", "32/01/2026", "NULL"], 0),
+}
+
+
+@pytest.mark.parametrize("case", IDENTITY_CASES)
+def test_best_row_per_synthetic_id(spark, case):
+    dates, kept = IDENTITY_CASES[case]
+    event = {"NO_CONTAINER": "QRSU7000415", "CURRSTATE": "FXD", "CTGLSTATUS": "18/03/2026", "CTSTAMP": "20/03/2026 06:45:10"}
+    found = event_identity(raw_frame(spark, [raw_event(**event, PREV_TGLSTATUS=d) for d in dates])).collect()
+    expected = expected_synthetic("QRSU7000415", "FXD", "2026-03-20T06:45:10", "2026-03-18")
+    assert [(r["source_line"], r["event_id"]) for r in found] == [(kept + 2, expected)]
 
 
 def test_identity_folds_case_in_the_key_only(spark, small_folder):
