@@ -119,6 +119,32 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def first_record(spark: SparkSession, path: str, line_breaks: bool = False) -> str | None:
+    """The first line of a text file, compressed or not, that isn't blank; None when there is none.
+
+    With ``line_breaks`` it goes on until its quotes are closed. No more than the start of the file is read.
+    """
+    fs, jpath = _fs(spark, path)
+    jvm = spark._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(jpath)
+    stream = fs.open(jpath)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = iter(jvm.java.io.BufferedReader(text).readLine, None)
+        found = next((line for line in (each.removeprefix("\ufeff") for each in lines) if line.strip()), None)
+        while line_breaks and found and found.count('"') % 2 and (more := next(lines, None)) is not None:
+            found += "\n" + more
+        return found
+    finally:
+        stream.close()
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Let a folder this library created go when the application ends."""
+    fs, jpath = _fs(spark, path)
+    fs.deleteOnExit(jpath)
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (file streams pick up new files in this order)."""
     fs, jpath = _fs(spark, path)

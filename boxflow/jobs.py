@@ -303,7 +303,8 @@ def schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.duplicate_event_ids(build_fact(spark, folder), managed(spark, folder))
+    batch = identity_rows(raw_events(spark, folder), ("V2", "V3", "V4"))
+    return validate.duplicate_event_ids(batch, managed(spark, folder))
 
 
 DUPLICATE_EVENT_IDS_SQL = f"""

@@ -9,7 +9,8 @@ first line.
 
 The choice is an aggregation (``min`` over an ordered struct) rather than a
 window, so a group of many copies is reduced map-side before the shuffle and
-never lands whole in one task.
+never lands whole in one task. It looks at ids, times and line numbers only; the
+few winners of ids used more than once then tell which full rows go.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def parsed_time_columns() -> dict[str, Column]:
 
 
 def prepare_rows(raw: DataFrame, payload: dict[str, Column] | None = None) -> DataFrame:
-    """Lineage, identity helper columns and any payload columns of each export row.
+    """Lineage, a row number, identity helper columns and any payload columns of each export row.
 
     Two projections: the first strips and parses the key values once, the
     second derives ids and payload from them. Payload expressions may use the
@@ -70,7 +71,7 @@ def prepare_rows(raw: DataFrame, payload: dict[str, Column] | None = None) -> Da
     """
     parsed = raw.select("*", *[make().alias(name) for name, make in PARSED.items()])
     columns = {**identity_columns(), **(payload or {})}
-    return parsed.select(*LINEAGE, *[expr.alias(name) for name, expr in columns.items()])
+    return parsed.select(*LINEAGE, F.monotonically_increasing_id().alias("_row"), *[expr.alias(name) for name, expr in columns.items()])
 
 
 def file_violations(prepared: DataFrame) -> DataFrame:
@@ -130,28 +131,26 @@ def keep_identified(prepared: DataFrame, rejected: DataFrame, payload: list[str]
     """Rows kept by the identity rules, with ``event_id`` and the payload columns.
 
     ``rejected`` (one column ``source_file``) lists files left out whole. Both inputs are read
-    more than once, so both should be stored. Rows with a supplied id are not shuffled.
+    more than once, so both should be stored. Rows with a supplied id are not shuffled, and those without one
+    only if the ids that occur more than once are too many to broadcast.
     """
     accepted = prepared.join(rejected, "source_file", "left_anti")
-    supplied = accepted.where(~F.col("_missing")).select(
-        *LINEAGE,
-        F.when(F.col("_supplied") == "-", F.lit(UNKNOWN)).otherwise(F.col("_supplied")).alias("event_id"),
-        *payload,
-    )
+    supplied_id = F.when(F.col("_supplied") == "-", F.lit(UNKNOWN)).otherwise(F.col("_supplied"))
+    supplied = accepted.where(~F.col("_missing")).select(*LINEAGE, supplied_id.alias("event_id"), *payload)
+    unidentified = accepted.where("_missing")
+    winners = store_once(repeated_id_winners(unidentified), "winners")
+    same = F.col("_file").eqNullSafe(F.col("source_file")) & F.col("_id").eqNullSafe(F.col("_synthetic"))
+    chosen = unidentified.join(winners, same, "left").where("_winner is null or _winner = _row")
+    return supplied.unionByName(chosen.select(*LINEAGE, F.col("_synthetic").alias("event_id"), *payload))
+
+
+def repeated_id_winners(rows: DataFrame) -> DataFrame:
+    """The row number (``_winner``) of the best row of each file (``_file``) and synthetic id (``_id``) that several rows have."""
     previous_ok = F.col("_previous_time").isNotNull() & (F.col("_previous_time") <= F.col("_event_time"))
     distance = F.abs(F.col("_event_time") - F.col("_previous_time"))
-    preference = F.struct(
-        F.when(previous_ok, 0).otherwise(1).alias("_rank"),
-        distance.isNull().alias("_no_distance"),
-        distance.alias("_distance"),
-        F.col("source_line"),
-        *[F.col(c) for c in payload],
-    )
-    best = accepted.where("_missing").groupBy("source_file", F.col("_synthetic").alias("event_id")).agg(
-        F.min(preference).alias("_best")
-    )
-    chosen = best.select("source_file", F.col("_best.source_line").alias("source_line"), "event_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
-    return supplied.unionByName(chosen)
+    preference = F.struct(F.when(previous_ok, 0).otherwise(1), distance.isNull(), distance, "source_line", F.col("_row").alias("row"))
+    best = rows.groupBy(F.col("source_file").alias("_file"), F.col("_synthetic").alias("_id")).agg(F.min(preference).alias("_best"), F.count("*").alias("_n"))
+    return best.where("_n > 1").select("_file", "_id", F.col("_best.row").alias("_winner"))
 
 
 def synthetic_event_id_rows(raw: DataFrame) -> DataFrame:
@@ -162,11 +161,11 @@ def synthetic_event_id_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def event_identity(raw: DataFrame) -> DataFrame:
+def event_identity(raw: DataFrame, checks: tuple[str, ...] = ("V3", "V4")) -> DataFrame:
     """Kept rows of each file with their event id.
 
-    A file holding an id-less row without a complete key (V3) or a repeated
-    supplied id (V4) is rejected whole.
+    A file that fails any of ``checks`` (see :func:`file_violations`) is rejected whole: by default one holding
+    an id-less row without a complete key (V3) or a repeated supplied id (V4).
     """
     prepared = store_once(prepare_rows(raw), "identity")
-    return keep_identified(prepared, rejected_files(prepared, ("V3", "V4")), [])
+    return keep_identified(prepared, rejected_files(prepared, checks), [])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import re
+from collections import Counter
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession, Window
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from boxflow import fs
 from boxflow.schema import RAW_COLUMNS
 
+HEADER_READERS = 16
+
 
 class MissingColumnsError(ValueError):
     """An export lacks required columns."""
@@ -69,9 +74,18 @@ def _csv_reader(spark: SparkSession, line_breaks: bool = False) -> DataFrameRead
 
 
 def export_headers(spark: SparkSession, files: list[str], line_breaks: bool = False) -> dict[str, tuple[str, ...]]:
-    """The column names in each file's first line."""
-    reader = _csv_reader(spark, line_breaks).option("header", True)
-    return {file: tuple(reader.csv(_literal(file)).columns) for file in files}
+    """The column names in each file's first line, named as Spark does where they are blank or repeated.
+
+    Only the start of each file is read, many files at a time and without a Spark job, like the listing of the files itself.
+    """
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        return dict(zip(files, pool.map(lambda file: _column_names(fs.first_record(spark, file, line_breaks)), files)))
+
+
+def _column_names(line: str | None) -> tuple[str, ...]:
+    names = next(csv.reader([line or ""], strict=False), [])
+    often = Counter(name.lower() for name in names)
+    return tuple(f"_c{i}" if not name else f"{name}{i}" if often[name.lower()] > 1 else name for i, name in enumerate(names))
 
 
 def _listed(spark: SparkSession, paths: str | list[str]) -> DataFrame:

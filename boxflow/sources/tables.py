@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxflow import fs
 from boxflow.session import new_work_path
 
 
@@ -21,7 +22,9 @@ def store_once(frame: DataFrame, label: str) -> DataFrame:
 
     For rows that several later steps need: each reads only its own columns, a lost executor repeats
     nothing from before, and Spark knows the size, so that it broadcasts what is small and only that.
+    The rows are removed when the application ends.
     """
     path = new_work_path(frame.sparkSession, label)
     frame.write.parquet(path)
+    fs.delete_on_exit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

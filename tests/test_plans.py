@@ -55,3 +55,9 @@ def test_export_rows_are_parsed_once_and_never_gathered_by_file(spark, small_fol
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(passes) == 1 and "/status_log.parquet" not in plan
     assert not re.search(r"hashpartitioning\(source_file#\d+, \d+\)", plan)
+
+
+def test_full_rows_are_not_sorted_to_find_the_best_row_of_an_id(spark, small_folder):
+    """Winners are found on narrow rows before; full rows then only meet the short list of winners."""
+    plan = plan_of(jobs.build_fact(spark, small_folder))
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan and "hashpartitioning" not in plan

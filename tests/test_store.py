@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -21,7 +22,7 @@ from boxflow.operators.classify import changed_rules
 from boxflow.plans.store import MonthStore, replace_dataset, stored_months, write_fact
 from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS
 from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
-from boxflow.sources.raw import scan_raw_csv
+from boxflow.sources.raw import export_headers, scan_raw_csv
 from boxflow.sources.versions import live_record
 from boxflow.streaming.ingest import IngestTargets, current_status, run_ingest
 from boxrows import fact_frame, raw_event, raw_frame, rows_of, rules_frame
@@ -450,6 +451,28 @@ def test_a_folder_tree_goes_in_at_any_depth(spark, small_folder, workdir):
         store.import_folder(root, rules, STAMP)
 
 
+def test_headers_of_many_files_need_no_job_each(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    texts = {
+        "plain.csv": "a,b\n1,2\n",
+        "late.csv": '\n  \n"a, b",,"c ""d"""\n',
+        "twice.csv": "a,b,A\n",
+        "break.csv": '"a\nb",c\n1,2\n',
+        "none.csv": "",
+    }
+    for name, text in texts.items():
+        with open(f"{workdir}/in/{name}", "w", encoding="utf-8") as handle:
+            handle.write(text)
+    with gzip.open(f"{workdir}/in/packed.csv.gz", "wt", encoding="utf-8") as handle:
+        handle.write("\ufeffa,ü\n1,2\n")
+    files = [f"{workdir}/in/{name}" for name in [*texts, "packed.csv.gz"]]
+    spark.sparkContext.setJobGroup("headers", "headers")
+    found = export_headers(spark, files, line_breaks=True)
+    assert list(found) == files
+    assert list(found.values()) == [("a", "b"), ("a, b", "_c1", 'c "d"'), ("a0", "b", "A2"), ("a\nb", "c"), (), ("a", "ü")]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+
+
 def test_an_emptied_store_is_not_restored(spark, workdir):
     store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
     write_fact(fact_frame(spark, [{}]), store.published)
