@@ -15,9 +15,10 @@ from boxflow.llm.frames import durable, keyed_text
 NGRAM_CHARS = (5, 7)
 BUCKET_BITS = 20
 MIN_DOCS = 5
-MAX_FEATURES = 4_000
+OWN_WEIGHTS = 4_000
 MAX_ROWS = 16_000
 SMOOTHING = 1.0
+POWER_STEPS = 20
 
 
 def ngram_buckets(text: str | None, sizes: tuple[int, ...] = NGRAM_CHARS) -> np.ndarray:
@@ -67,22 +68,26 @@ def _labelled_buckets(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
     return rows.select("label", "text").mapInArrow(of_batches, "label int, buckets array<int>")
 
 
-def _fit_weights(rows: list[np.ndarray], labels: np.ndarray, scales: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on features present (scaled), by accelerated gradient descent."""
-    feature = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    scale = scales[feature]
-    n = len(rows)
-    # A bound on the curvature gives a step that always descends.
-    norms = np.bincount(row, scale**2, n) + 1
-    rate = 4 / (norms.mean() * 4 + penalty)
-    weights, intercept = np.zeros(len(scales)), 0.0
+def _fit_weights(row: np.ndarray, feature: np.ndarray, scale: np.ndarray, labels: np.ndarray, size: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
+    """Logistic regression of ``labels`` by accelerated gradient descent.
+
+    ``row``, ``feature`` (below ``size``) and ``scale`` list the features that aren't zero.
+    """
+    n = len(labels)
+    # The steepest curvature, by power iteration, gives a step that descends.
+    way, curvature = np.ones(size), 0.0
+    for _ in range(POWER_STEPS):
+        way /= np.linalg.norm(way) or 1.0
+        way = np.bincount(feature, np.bincount(row, way[feature] * scale, n)[row] * scale, size) / n
+        curvature = np.linalg.norm(way)
+    rate = 1 / ((1.2 * curvature + 1) / 4 + penalty / n)
+    weights, intercept = np.zeros(size), 0.0
     pace, pace_intercept = weights.copy(), 0.0
     for _ in range(steps):
         ahead, ahead_intercept = weights + 0.9 * pace, intercept + 0.9 * pace_intercept
         margin = np.bincount(row, ahead[feature] * scale, n) + ahead_intercept
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / n
-        gradient = np.bincount(feature, error[row] * scale, len(scales)) + penalty * ahead / n
+        gradient = np.bincount(feature, error[row] * scale, size) + penalty * ahead / n
         pace = 0.9 * pace - rate * gradient
         pace_intercept = 0.9 * pace_intercept - rate * error.sum()
         weights, intercept = weights + pace, intercept + pace_intercept
@@ -97,7 +102,7 @@ def fit_toxicity(
     label_col: str = "toxic",
     sizes: tuple[int, ...] = NGRAM_CHARS,
     max_rows: int = MAX_ROWS,
-    max_features: int = MAX_FEATURES,
+    own_weights: int = OWN_WEIGHTS,
     penalty: float = 1.0,
     steps: int = 300,
 ) -> NgramModel:
@@ -105,8 +110,9 @@ def fit_toxicity(
 
     ``labels``: ``id_col`` and ``label_col`` (0 or 1; rows with null in either are left out). At most
     ``max_rows`` labelled rows are used, chosen by a hash of their id. Each n-gram's feature is its
-    presence times the log ratio of its smoothed shares in the two classes; the ``max_features``
-    n-grams that tell the classes apart best take part. Without rows of both classes every text
+    presence times the log ratio of its smoothed shares in the two classes. Every n-gram of at least
+    ``MIN_DOCS`` rows has a weight: the ``own_weights`` that tell the classes apart best one each, and all others,
+    too rare to learn one each from, share one. Without rows of both classes every text
     gets the same score: the share of toxic labels, or 0.
     """
     chosen = (
@@ -121,30 +127,42 @@ def fit_toxicity(
     if not toxic or not clean:
         share = np.clip(toxic / max(1, toxic + clean), 1e-6, 1 - 1e-6)
         return NgramModel(np.empty(0, np.int64), np.empty(0), float(np.log(share / (1 - share))), sizes)
-    ratio = F.log((F.col("hits") + SMOOTHING) / (toxic + 2 * SMOOTHING)) - F.log((F.col("n") - F.col("hits") + SMOOTHING) / (clean + 2 * SMOOTHING))
-    telling = (
+    # Smoothing by the classes' own shares keeps the ratio of n-grams that tell nothing at zero.
+    share = toxic / (toxic + clean)
+    ratio = F.log((F.col("hits") + SMOOTHING * share) / toxic) - F.log((F.col("n") - F.col("hits") + SMOOTHING * (1 - share)) / clean)
+    known = (
         rows.select("label", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
         .where(F.col("n") >= MIN_DOCS)
         .select("bucket", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt("n")).alias("strength"))
         .orderBy(F.desc("strength"), "bucket")
-        .limit(max_features)
         .toPandas()
-    )
-    buckets, ratios = telling["bucket"].to_numpy(np.int64), telling["ratio"].to_numpy(np.float64)
-    number = np.full(1 << BUCKET_BITS, -1, np.int32)
-    number[buckets] = np.arange(len(buckets))
+    )  # one row per bucket at most
+    buckets, ratios = known["bucket"].to_numpy(np.int64), known["ratio"].to_numpy(np.float64)
+    own = min(own_weights, len(buckets))
+    number, rest = np.full(1 << BUCKET_BITS, -1, np.int32), np.zeros(1 << BUCKET_BITS, np.float32)
+    number[buckets[:own]] = np.arange(own)
+    rest[buckets[own:]] = ratios[own:]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = [(f := number[r.values.to_numpy()])[f >= 0] for r in batch.column("buckets")]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(features, pa.list_(pa.int32()))], ["label", "features"])
+            present = [r.values.to_numpy() for r in batch.column("buckets")]
+            features = pa.array([(f := number[b])[f >= 0] for b in present], pa.list_(pa.int32()))
+            others = pa.array([rest[b].sum(dtype=np.float64) for b in present], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), features, others], ["label", "features", "others"])
 
-    sample = rows.mapInArrow(of_batches, "label int, features array<int>").toArrow()
+    sample = rows.mapInArrow(of_batches, "label int, features array<int>, others double").toArrow().combine_chunks()
     features = [r.values.to_numpy() for r in sample.column("features")]
-    weights, intercept = _fit_weights(features, sample.column("label").to_numpy(), ratios, penalty, steps)
-    return NgramModel(buckets, weights * ratios, intercept, sizes)
+    n = len(features)
+    feature = np.concatenate([*features, np.full(n, own)]).astype(np.int64)
+    row = np.concatenate([np.repeat(np.arange(n), [len(f) for f in features]), np.arange(n)])
+    others = sample.column("others").to_numpy()
+    spread = float(np.sqrt(np.mean(others**2))) or 1.0
+    scale = np.concatenate([ratios[feature[:-n]], others / spread])
+    weights, intercept = _fit_weights(row, feature, scale, sample.column("label").to_numpy(), own + 1, penalty, steps)
+    shared = np.full(len(buckets) - own, weights[own] / spread)
+    return NgramModel(buckets, np.concatenate([weights[:own], shared]) * ratios, intercept, sizes)
 
 
 def score_toxicity(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -44,6 +44,18 @@ def test_quality_on_held_out_rows(spark, texts):
     assert text_statistics(texts(spark, [None, "", " "])).select(model.score().alias("score")).where("score between 0 and 1").count() == 3
 
 
+def test_rare_insults_count_without_a_weight_of_their_own(spark):
+    random.seed(13)
+    insults = ["".join(random.choices("bdfgklmnprtvz", k=8)) for _ in range(40)]  # made-up words
+    prose = [" ".join(random.choices(WORDS, k=40)) for _ in range(800)]
+    rows = [(i, f"{t} {insults[i % 40]}" if i < 320 else t, int(i < 320)) for i, t in enumerate(prose)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs, own_weights=5)
+    new = [(i + 40 * clean, prose[i + 700] + f" {insults[i]}" * (not clean)) for i in range(40) for clean in (False, True)]
+    scores = {r.id: r.score for r in score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert all(scores[i] > scores[i + 40] for i in range(40))
+
+
 def test_labels_of_one_class_or_none(spark):
     docs, labels = corpus(spark, list, 9)
     one = labels.where("bad = 0")

@@ -6,12 +6,14 @@ import base64
 import json
 import random
 import struct
+from collections import Counter
+from itertools import combinations
 
 from tokenizers import Tokenizer
 
 from boxflow.llm.bpe import WordBpe, default_tokenizer, encode_texts
 from boxflow.llm.decontaminate import find_benchmark_passages, remove_benchmark_passages
-from boxflow.llm.licences import scan_licences
+from boxflow.llm.licences import NOTICES, Templates, find_notices, known_licences, scan_licences
 from boxflow.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 
 
@@ -80,6 +82,48 @@ def test_licences(spark, texts):
     assert found == {0: [], 1: [], 2: [("MIT", 1, 1)], 3: [("CC-BY-NC-4.0", 0, 2)], 4: [], 5: []}
 
 
+def test_licence_texts_are_found_whole_inside_longer_files():
+    known = known_licences()
+    templates = Templates(known)
+    for name, texts in known.items():
+        for text in texts:
+            lines = text.strip("\n").count("\n")
+            found = find_notices(f"int main;\n/* {text} */\nreturn 0;\n\nAll rights reserved", templates)
+            assert [n.licence for n in found] == [name, "all-rights-reserved"] and found[0].dice > 0.99
+            assert found[0].last - found[0].first >= lines - 2
+    mit = known["MIT"][-1].replace("AUTHORS OR COPYRIGHT HOLDERS", "PORT OF MAKASSAR")
+    assert [n.licence for n in find_notices(f"MIT\n{mit}", templates)] == ["MIT"]
+
+
+def test_licence_versions_are_told_apart():
+    templates = Templates({name: texts for name, texts in NOTICES.items() if name != "GPL-1.0"})
+    notice = "This work is licensed under the GNU General Public License, version {}"
+    assert [[n.licence for n in find_notices(notice.format(v), templates)] for v in (1, 2, 3)] == [[], ["GPL-2.0"], ["GPL-3.0"]]
+    assert not find_notices("Licensed under CC BY 3.0", templates)
+
+
+def test_licences_equal_a_comparison_of_all_windows():
+    """Every window of a text against every template, on made-up words."""
+    random.seed(12)
+    notices = {f"L{i}": ["".join(random.choices("abc", k=random.randint(1, 7)))] for i in range(8)}
+    grams = {name: Counter(zip(t, t[1:])) for name, (t,) in notices.items() if len(t) > 1}
+    templates = Templates({name: [" ".join(t)] for name, (t,) in notices.items()})
+    for _ in range(150):
+        words = random.choices("abcx", k=random.randint(0, 25))
+        matches = []
+        for first, last in combinations(range(len(words)), 2):
+            window = Counter(zip(words[first:last], words[first + 1 : last + 1]))
+            for name, known in grams.items():
+                shared, both = (window & known).total(), last - first + known.total()
+                if 2 * shared / both >= 0.8:
+                    matches.append((-shared * (2 * shared / both), first, name, last))
+        want = []
+        for _, first, name, last in sorted(matches):
+            if all(last < f or first > l for _, f, l in want):
+                want.append((name, first, last))
+        assert [n[:3] for n in find_notices("\n".join(words), templates)] == sorted(want, key=lambda n: n[1])
+
+
 def test_tokens_equal_the_library(spark, texts):
     random.seed(4)
     parts = ["the", "ation", "é", "qu", " ", "  ", "\n", "'s", "I'LL", "12", "!!", "日本", "ß", "İ", "<|endoftext|>", "\0", "\x85", "Σ", "é", "ab" * 40]
