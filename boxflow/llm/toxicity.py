@@ -135,11 +135,12 @@ def fit_toxicity(
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
         .where(F.col("n") >= MIN_DOCS)
-        .select("bucket", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt("n")).alias("strength"))
-        .orderBy(F.desc("strength"), "bucket")
-        .toPandas()
-    )  # one row per bucket at most
-    buckets, ratios = known["bucket"].to_numpy(np.int64), known["ratio"].to_numpy(np.float64)
+        .select("bucket", ratio.cast("float").alias("ratio"), (F.abs(ratio) * F.sqrt("n")).cast("float").alias("strength"))
+        .toArrow()
+    )  # one row of 12 bytes per bucket at most
+    buckets, ratios, strength = (known.column(name).to_numpy() for name in ("bucket", "ratio", "strength"))
+    order = np.lexsort((buckets, -strength))
+    buckets, ratios = buckets[order], ratios[order]
     own = min(own_weights, len(buckets))
     number, rest = np.full(1 << BUCKET_BITS, -1, np.int32), np.zeros(1 << BUCKET_BITS, np.float32)
     number[buckets[:own]] = np.arange(own)
@@ -152,13 +153,11 @@ def fit_toxicity(
             others = pa.array([rest[b].sum(dtype=np.float64) for b in present], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("label"), features, others], ["label", "features", "others"])
 
-    sample = rows.mapInArrow(of_batches, "label int, features array<int>, others double").toArrow().combine_chunks()
-    features = [r.values.to_numpy() for r in sample.column("features")]
-    n = len(features)
-    feature = np.concatenate([*features, np.full(n, own)]).astype(np.int64)
-    row = np.concatenate([np.repeat(np.arange(n), [len(f) for f in features]), np.arange(n)])
-    others = sample.column("others").to_numpy()
-    spread = float(np.sqrt(np.mean(others**2))) or 1.0
+    sample = rows.mapInArrow(of_batches, "label int, features array<int>, others double").toArrow()
+    lists, others = sample.column("features").combine_chunks(), sample.column("others").to_numpy()
+    n, spread = len(others), float(np.sqrt(np.mean(others**2))) or 1.0
+    feature = np.concatenate([lists.flatten().to_numpy(), np.full(n, own)])
+    row = np.concatenate([np.repeat(np.arange(n), lists.value_lengths().to_numpy()), np.arange(n)])
     scale = np.concatenate([ratios[feature[:-n]], others / spread])
     weights, intercept = _fit_weights(row, feature, scale, sample.column("label").to_numpy(), own + 1, penalty, steps)
     shared = np.full(len(buckets) - own, weights[own] / spread)
