@@ -316,6 +316,22 @@ def test_bulk_import_counts_rows_removed_as_repeats(spark, small_folder, workdir
     assert kept == {"SYN-": "bxfu4821390", "H77": "TEST7654321"}
 
 
+def test_bulk_import_without_a_good_file_only_publishes(spark, small_folder, workdir):
+    # Two made-up exports of one month: neither may go in.
+    raw = raw_frame(spark, month_rows(6, 3, "A"), "one.csv").union(raw_frame(spark, month_rows(6, 3, "B"), "two.csv"))
+    exports = (raw, deliveries_of(spark, ["one.csv", "two.csv"]), rules_frame(spark, small_folder))
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+    with pytest.raises(CheckFailed):
+        store.import_months(*exports, ingested_at=STAMP)
+    write_fact(fact_frame(spark, [{"activity_month": "2026-05"}]), store.managed)
+    for _ in range(2):
+        result = store.import_months(*exports, ingested_at=STAMP)
+        assert (result["added_events"], result["total_events"], result["published_events"], result["months"]) == (0, 1, 1, [])
+    with pytest.raises(CheckFailed):
+        store.import_months(*exports, mode="replace", ingested_at=STAMP)
+    assert store.months() == ["2026-05"]
+
+
 def test_importing_again_after_a_delete_works(spark, small_folder, workdir):
     rules = rules_frame(spark, small_folder)
     store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
