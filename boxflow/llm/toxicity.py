@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxflow.llm.frames import durable, keyed_text
+from boxflow.llm.frames import keyed_text
+from boxflow.sources.tables import store_once
 
 NGRAM_CHARS = (5, 7)
 BUCKET_BITS = 20
@@ -56,16 +57,25 @@ class NgramModel:
         return table
 
 
-def _labelled_buckets(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
-    """``label`` and the distinct ``buckets`` of each row."""
+def _bucket_counts(rows: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """In how many rows each ``bucket`` occurs (``n``), and in how many of label 1 (``hits``).
+
+    Each task counts its own rows first, so no more than one number per bucket and task is shuffled.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
-            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                buckets = [np.unique(ngram_buckets(t.as_py(), sizes)).astype(np.int32) for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(buckets, pa.list_(pa.int32()))], ["label", "buckets"])
+            for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
+                buckets = np.unique(ngram_buckets(text.as_py(), sizes))
+                counts[0, buckets] += 1
+                counts[1, buckets] += label
+        found = np.flatnonzero(counts[0])
+        for part in np.split(found, range(100_000, len(found), 100_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, counts[:, part])], ["bucket", "n", "hits"])
 
-    return rows.select("label", "text").mapInArrow(of_batches, "label int, buckets array<int>")
+    counted = rows.select("label", "text").mapInArrow(of_batches, "bucket int, n bigint, hits bigint")
+    return counted.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
 
 
 def _fit_weights(row: np.ndarray, feature: np.ndarray, scale: np.ndarray, labels: np.ndarray, size: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
@@ -121,7 +131,8 @@ def fit_toxicity(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_rows)
     )
-    rows = durable(_labelled_buckets(keyed_text(docs, id_col, text_col).join(F.broadcast(chosen), "id"), sizes))
+    # The texts are kept, not their n-grams, which take many times the room and are quickly found again.
+    rows = store_once(keyed_text(docs, id_col, text_col).join(F.broadcast(chosen), "id").select("label", "text"), "labelled")
     totals = dict(rows.groupBy("label").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
@@ -131,9 +142,7 @@ def fit_toxicity(
     share = toxic / (toxic + clean)
     ratio = F.log((F.col("hits") + SMOOTHING * share) / toxic) - F.log((F.col("n") - F.col("hits") + SMOOTHING * (1 - share)) / clean)
     known = (
-        rows.select("label", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
+        _bucket_counts(rows, sizes)
         .where(F.col("n") >= MIN_DOCS)
         .select("bucket", ratio.cast("float").alias("ratio"), (F.abs(ratio) * F.sqrt("n")).cast("float").alias("strength"))
         .toArrow()
@@ -148,10 +157,14 @@ def fit_toxicity(
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            present = [r.values.to_numpy() for r in batch.column("buckets")]
-            features = pa.array([(f := number[b])[f >= 0] for b in present], pa.list_(pa.int32()))
-            others = pa.array([rest[b].sum(dtype=np.float64) for b in present], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), features, others], ["label", "features", "others"])
+            features, others = [], []
+            for text in batch.column("text"):
+                buckets = np.unique(ngram_buckets(text.as_py(), sizes))
+                numbers = number[buckets]
+                features.append(numbers[numbers >= 0])
+                others.append(rest[buckets].sum(dtype=np.float64))
+            columns = [batch.column("label"), pa.array(features, pa.list_(pa.int32())), pa.array(others, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "features", "others"])
 
     sample = rows.mapInArrow(of_batches, "label int, features array<int>, others double").toArrow()
     lists, others = sample.column("features").combine_chunks(), sample.column("others").to_numpy()

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from boxflow.llm.quality import fit_quality, text_statistics
 from boxflow.llm.rules import quality_rules
 from boxflow.llm.toxicity import fit_toxicity, score_toxicity
+from boxflow.session import shared_folder
 
 WORDS = ["harbour", "crane", "vessel", "quay", "cargo", "berth", "pilot", "anchor", "ledger", "signal", "north", "morning", "the", "of", "and", "to"]
 
@@ -99,3 +102,18 @@ def test_one_large_source_does_not_set_what_is_usual(spark):
     docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(prose + junk)], "doc_id long, text string, lang string, source string")
     judged = quality_rules(docs, max_repeated_percent=100).collect()
     assert {r.id for r in judged if r.kept} == set(range(50))
+
+
+def test_learning_toxicity_stores_no_more_than_the_texts(spark):
+    # Made-up texts of random letters, so that nearly every n-gram is a new one.
+    letters = np.random.default_rng(5).choice(list("abcdefghijklmnopqrstuvwxyz "), (200, 4000))
+    texts = ["".join(row) for row in letters]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, toxic int")
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(shared_folder(spark)).rglob("*") if f.is_file())
+
+    before = stored()
+    fit_toxicity(docs, labels, steps=1)
+    assert stored() - before < 2 * sum(map(len, texts))
