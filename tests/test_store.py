@@ -17,6 +17,7 @@ from boxflow.operators.catalogue import monthly_summary
 from boxflow.operators.matrix import kpi_matrix
 from boxflow.operators.repair import split_repairable
 from boxflow.operators.status import container_status, latest_events
+from boxflow.operators.merge import split_by_id_use
 from boxflow.operators.validate import CheckFailed, DuplicateMonthError, schema_check
 from boxflow.operators.classify import changed_rules
 from boxflow.plans.store import MonthStore, replace_dataset, stored_months, write_fact
@@ -332,6 +333,14 @@ def test_bulk_import_without_a_good_file_only_publishes(spark, small_folder, wor
     assert store.months() == ["2026-05"]
 
 
+def test_only_events_that_share_an_id_are_compared(spark):
+    events = fact_frame(spark, [{"event_id": i} for i in ("A", "B", "B", " ")])
+    missing = events.limit(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) if f.name == "event_id" else f.name for f in FACT_SCHEMA.fields))
+    alone, shared = split_by_id_use(events.union(missing).union(missing))
+    assert sorted(r["event_id"] for r in alone.collect()) == [" ", "A"]
+    assert [r["event_id"] for r in shared.orderBy("event_id").collect()] == [None, None, "B", "B"]
+
+
 def test_importing_again_after_a_delete_works(spark, small_folder, workdir):
     rules = rules_frame(spark, small_folder)
     store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
