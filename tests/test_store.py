@@ -18,13 +18,14 @@ from boxflow.operators.matrix import kpi_matrix
 from boxflow.operators.repair import split_repairable
 from boxflow.operators.status import container_status, latest_events
 from boxflow.operators.merge import split_by_id_use
-from boxflow.operators.validate import CheckFailed, DuplicateMonthError, schema_check
+from boxflow.operators.validate import CheckFailed, DuplicateMonthError, import_check, schema_check
 from boxflow.operators.classify import changed_rules
 from boxflow.plans.store import MonthStore, replace_dataset, stored_months, write_fact
 from boxflow.schema import FACT_SCHEMA, RAW_COLUMNS
 from boxflow.sources.fact import dataset_version, last_refreshed, scan_fact
 from boxflow.sources.raw import export_headers, scan_raw_csv
 from boxflow.sources.versions import live_record
+from boxflow.streaming import ingest
 from boxflow.streaming.ingest import IngestTargets, current_status, run_ingest
 from boxrows import fact_frame, raw_event, raw_frame, rows_of, rules_frame
 
@@ -341,6 +342,18 @@ def test_only_events_that_share_an_id_are_compared(spark):
     assert [r["event_id"] for r in shared.orderBy("event_id").collect()] == [None, None, "B", "B"]
 
 
+def test_files_that_arrive_together_are_judged_in_one_pass(spark, monkeypatch):
+    # Two made-up exports of one month and a file without rows.
+    raw = raw_frame(spark, month_rows(6, 3, "A"), "one.csv").union(raw_frame(spark, month_rows(6, 3, "B"), "two.csv"))
+    deliveries = [r.asDict() for r in deliveries_of(spark, ["one.csv", "two.csv", "none.csv"]).collect()]
+    passes = []
+    monkeypatch.setattr(ingest, "import_check", lambda *args: passes.append(args) or import_check(*args))
+    judged = ingest.judge_files(spark, deliveries, lambda name: raw.where(F.col("source_file") == name))
+    assert len(passes) == 1
+    assert {name: ingest.verdict_now(row, []) for name, row in judged.items()} == {"one.csv": "ok", "two.csv": "ok", "none.csv": "empty"}
+    assert ingest.verdict_now(judged["two.csv"], ["2026-06"]) == "month_stored"
+
+
 def test_importing_again_after_a_delete_works(spark, small_folder, workdir):
     rules = rules_frame(spark, small_folder)
     store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
