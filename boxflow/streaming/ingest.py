@@ -168,7 +168,7 @@ def start_ingest(
     targets: IngestTargets,
     ingested_at: dt.datetime | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = 32,
 ) -> StreamingQuery:
     """Start the ingestion stream over delivery records landing in ``landing``."""
     seed_running(spark, targets)
