@@ -23,7 +23,7 @@ SCAN_LIMITS = {
     "vessel_detail": {"published_events": 1},
     "validate_events": {"status_log": 1},
     "build_fact": {"activity_rules": 1},
-    "import_check": {"status_log": 2, "source_files": 1},
+    "import_check": {"status_log": 1, "source_files": 1},
     "duplicate_event_ids": {"managed_events": 1},
 }
 

@@ -352,6 +352,9 @@ def test_files_that_arrive_together_are_judged_in_one_pass(spark, monkeypatch):
     assert len(passes) == 1
     assert {name: ingest.verdict_now(row, []) for name, row in judged.items()} == {"one.csv": "ok", "two.csv": "ok", "none.csv": "empty"}
     assert ingest.verdict_now(judged["two.csv"], ["2026-06"]) == "month_stored"
+    scans = []
+    together = ingest.judge_files(spark, deliveries, None, lambda names: scans.append(names) or raw.where(F.col("source_file").isin(names)))
+    assert together == judged and scans == [["none.csv", "one.csv", "two.csv"]]
 
 
 def test_importing_again_after_a_delete_works(spark, small_folder, workdir):
