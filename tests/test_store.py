@@ -369,6 +369,26 @@ def test_importing_again_after_a_delete_works(spark, small_folder, workdir):
         store.import_months(*again, ingested_at=STAMP)
 
 
+def test_a_restart_goes_on_from_the_months_already_written(spark, small_folder, workdir, monkeypatch):
+    from boxflow.plans import store as plans
+
+    exports = (raw_frame(spark, month_rows(6, 4, "A"), "2026-06.csv"), deliveries_of(spark, ["2026-06.csv"]), rules_frame(spark, small_folder))
+    store = MonthStore(spark, f"{workdir}/managed", f"{workdir}/published")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(store, "_finish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.import_months(*exports, ["2026-06.csv"], ingested_at=STAMP)
+    assert store.months() == stored_months(spark, store.published) == []
+    for step in ("import_check", "build_fact", "write_months"):
+        monkeypatch.setattr(plans, step, stop)
+    result = store.import_months(*exports, ["2026-06.csv"], ingested_at=STAMP)
+    assert (result["added_events"], result["total_events"], result["published_events"], result["months"]) == (4, 4, 4, ["2026-06"])
+
+
 @pytest.mark.parametrize("mode", ["append", "replace"])
 def test_a_stop_at_any_step_shows_old_or_new_months(spark, small_folder, workdir, monkeypatch, mode):
     from boxflow.plans import store as plans
